@@ -110,7 +110,7 @@ def slot_caption(ts) -> Column:
 
 def seconds_between(later, earlier) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (TIMESTAMP_NTZ), as BIGINT."""
-    return F.timestampdiff("SECOND", _col(earlier), _col(later)).cast("bigint")
+    return F.timestamp_diff("SECOND", _col(earlier), _col(later)).cast("bigint")
 
 
 def local_day_bounds_utc(first_day: dt.date, last_day: dt.date,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from waitlens import session as ws
 from waitlens.functions import time as tf
 from waitlens.operators import aggregates as agg
-from waitlens.operators import catalog, history, snapshot
+from waitlens.operators import catalog, history, quality, sequences, snapshot
 from waitlens.operators.enrich import labelled_readings
 from waitlens.sources import dims
 from waitlens.sources import log as logsrc
@@ -236,3 +236,31 @@ def approx_distinct_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws.prepare(spark)
     return agg.data_availability(_log(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- ordered series and quality
+
+
+def wait_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return sequences.wait_changes(_log(spark, tables_dir))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return sequences.status_transitions(_log(spark, tables_dir))
+
+
+def downtime_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return sequences.downtime_episodes(_log(spark, tables_dir))
+
+
+def late_backfills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return sequences.late_backfills(_log(spark, tables_dir))
+
+
+def repeated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return quality.repeated_readings(_log(spark, tables_dir))
