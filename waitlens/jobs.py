@@ -23,6 +23,7 @@ from waitlens.functions import time as tf
 from waitlens.operators import aggregates as agg
 from waitlens.operators import catalog, history, quality, sequences, snapshot
 from waitlens.operators.enrich import labelled_readings
+from waitlens.plans import board, heatmap, timetable, trend
 from waitlens.sources import dims
 from waitlens.sources import log as logsrc
 
@@ -264,3 +265,99 @@ def late_backfills(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws.prepare(spark)
     return quality.repeated_readings(_log(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def current_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open rides with their current wait, label and band, shortest wait first."""
+    ws.prepare(spark)
+    return board.current_board(_log(spark, tables_dir), _labels(spark, tables_dir))
+
+
+def board_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open count, longest and mean wait of the current board."""
+    ws.prepare(spark)
+    return board.board_kpis(board.current_board(_log(spark, tables_dir), _labels(spark, tables_dir)))
+
+
+def watch_list_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return board.watch_list_board(_log(spark, tables_dir), _lists(spark, tables_dir), _labels(spark, tables_dir))
+
+
+def timetable_report(spark: SparkSession, tables_dir: str, minutes: int = agg.DEFAULT_SLOT_MINUTES) -> DataFrame:
+    ws.prepare(spark)
+    return timetable.timetable_report(_readings(spark, tables_dir), minutes)
+
+
+def slot_footer(spark: SparkSession, tables_dir: str, minutes: int = agg.DEFAULT_SLOT_MINUTES) -> DataFrame:
+    ws.prepare(spark)
+    return timetable.slot_footer(_readings(spark, tables_dir), minutes)
+
+
+def watch_list_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return timetable.watch_list_timetable(_log(spark, tables_dir), _lists(spark, tables_dir),
+                                          _labels(spark, tables_dir))
+
+
+def slot_pivot(spark: SparkSession, tables_dir: str, list_id: int | None = None,
+               day: dt.date | None = None) -> DataFrame:
+    """One selection's timetable for one day as a wide table (default: first list, its latest day)."""
+    ws.prepare(spark)
+    table = watch_list_timetable(spark, tables_dir)
+    if list_id is None:
+        list_id = table.agg(F.min("list_id")).first()[0]
+    table = table.where(F.col("list_id") == F.lit(list_id))
+    if day is None:
+        day = table.agg(F.max("local_date")).first()[0]
+    return timetable.slot_pivot(table.where(F.col("local_date") == F.lit(day)))
+
+
+def heatmap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return heatmap.heatmap_report(_readings(spark, tables_dir))
+
+
+def watch_list_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return heatmap.watch_list_heatmap(_log(spark, tables_dir), _lists(spark, tables_dir), _labels(spark, tables_dir))
+
+
+def hourly_pivot(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
+    """One local day's heatmap as a wide table (default: the latest day with readings)."""
+    ws.prepare(spark)
+    readings = _readings(spark, tables_dir)
+    if day is None:
+        day = readings.agg(F.max("local_date")).first()[0]
+    return heatmap.hourly_pivot(heatmap.heatmap_report(readings.where(F.col("local_date") == F.lit(day))))
+
+
+def watch_list_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    kept = timetable.list_readings(_log(spark, tables_dir), _lists(spark, tables_dir), _labels(spark, tables_dir))
+    return agg.daily_summary(kept, extra_keys=("list_id",))
+
+
+def resample_trend(spark: SparkSession, tables_dir: str, width_seconds: int = 3_600) -> DataFrame:
+    ws.prepare(spark)
+    return trend.resample_trend(_log(spark, tables_dir), _labels(spark, tables_dir), width_seconds)
+
+
+def trend_report(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None,
+                 last_day: dt.date | None = None) -> DataFrame:
+    """Per saved selection, series over local dates first_day..last_day (default: the whole log)."""
+    ws.prepare(spark)
+    log = _log(spark, tables_dir)
+    if first_day is None or last_day is None:
+        period = logged_period(spark, tables_dir)
+        if period is None:
+            return trend.trend_report(log, log, _lists(spark, tables_dir), _labels(spark, tables_dir),
+                                      dt.date(2000, 1, 1), dt.date(2000, 1, 1))
+        first_day = first_day or (period[0] + dt.timedelta(hours=tf.LOCAL_OFFSET_HOURS)).date()
+        last_day = last_day or (period[1] + dt.timedelta(hours=tf.LOCAL_OFFSET_HOURS)).date()
+    period_log = logsrc.scan_local_days(spark, table_path(tables_dir, "wait_log"), first_day, last_day)
+    return trend.trend_report(log, period_log, _lists(spark, tables_dir), _labels(spark, tables_dir),
+                              first_day, last_day)

@@ -244,3 +244,16 @@ SELECT c.local_date, COALESCE(n.rows, 0) AS rows, COALESCE(n.readings, 0) AS rea
             WHEN COALESCE(n.readings, 0) = 0 THEN 'only_null_waits' ELSE 'has_readings' END AS state
 FROM calendar c LEFT JOIN counts n ON n.local_date = c.local_date
 """
+
+WATCH_LIST_SUMMARY_SQL = TYPED_LOG_CTE + """
+, lists AS (SELECT DISTINCT list_id, entity_name FROM watch_lists)
+, stats AS (
+  SELECT w.list_id, r.local_date, r.label, round_even(avg(r.wait_minutes), 1) AS mean_wait,
+         max(r.wait_minutes) AS max_wait, min(r.wait_minutes) AS min_wait, count(*) AS readings
+  FROM readings r JOIN lists w ON w.entity_name = r.entity_name
+  GROUP BY w.list_id, r.local_date, r.label)
+SELECT list_id, local_date,
+       CAST(row_number() OVER (PARTITION BY list_id, local_date ORDER BY mean_wait DESC, label) AS INTEGER) AS position,
+       label, mean_wait, max_wait, min_wait, readings
+FROM stats
+"""
