@@ -23,9 +23,11 @@ from waitlens.functions import time as tf
 from waitlens.operators import aggregates as agg
 from waitlens.operators import catalog, history, quality, sequences, snapshot
 from waitlens.operators.enrich import labelled_readings
-from waitlens.plans import board, heatmap, timetable, trend
+from waitlens.operators import ingest
+from waitlens.plans import board, heatmap, store, timetable, trend
 from waitlens.sources import dims
 from waitlens.sources import log as logsrc
+from waitlens.sources import polls as polls_src
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -361,3 +363,83 @@ def trend_report(spark: SparkSession, tables_dir: str, first_day: dt.date | None
     period_log = logsrc.scan_local_days(spark, table_path(tables_dir, "wait_log"), first_day, last_day)
     return trend.trend_report(log, period_log, _lists(spark, tables_dir), _labels(spark, tables_dir),
                               first_day, last_day)
+
+
+# ---------------------------------------------------------------- landed polls
+
+
+def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return polls_src.read_polls(spark, table_path(tables_dir, "feed_polls"))
+
+
+def payload_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return ingest.payload_source(_polls(spark, tables_dir))
+
+
+def payload_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return ingest.payload_items(_polls(spark, tables_dir))
+
+
+def ingest_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest every landed poll: write the observation rows, per-poll counts and rejects; return the rows."""
+    ws.prepare(spark)
+    out_dir = out_dir or ws.new_run_dir(spark, "ingest")
+    stored = store.ingest_polls(spark, ingest.poll_outcomes(_polls(spark, tables_dir)), out_dir)
+    return stored.select("poll_id", "item_pos", "obs_id", "entity_id", "entity_name", "wait_minutes", "status",
+                         "observed_at")
+
+
+def rejected_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return ingest.rejected_polls(_polls(spark, tables_dir))
+
+
+def poll_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return ingest.poll_counts(_polls(spark, tables_dir))
+
+
+def feed_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws.prepare(spark)
+    return ingest.feed_health_daily(_polls(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def _table_name(prefix: str) -> str:
+    import uuid
+
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the partitioned observation table, load the stored log, create again; return its content."""
+    ws.prepare(spark)
+    location = ws.new_run_dir(spark, "observation_log")
+    return store.load_log(spark, _log(spark, tables_dir), _table_name("observation_log"), location)
+
+
+def append_polls_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored log plus the rows ingested from landed polls, in one partitioned table."""
+    ws.prepare(spark)
+    location = ws.new_run_dir(spark, "observation_log")
+    outcomes = ingest.poll_outcomes(_polls(spark, tables_dir))
+    return store.append_polls_to_log(spark, _log(spark, tables_dir), outcomes, _table_name("observation_log"),
+                                     location)
+
+
+def daily_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every day's timetable, heatmap and summary by local_date; return the summary."""
+    ws.prepare(spark)
+    out_dir = out_dir or ws.new_run_dir(spark, "daily_reports")
+    return store.daily_reports(spark, _readings(spark, tables_dir), out_dir)
+
+
+def dedup_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the log without repeated readings (first stored row kept), partitioned by obs_date."""
+    ws.prepare(spark)
+    out_dir = out_dir or ws.new_run_dir(spark, "clean_log")
+    return store.write_clean_log(spark, quality.dedup_log(_log(spark, tables_dir)), out_dir)
