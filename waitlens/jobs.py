@@ -24,10 +24,13 @@ from waitlens.operators import aggregates as agg
 from waitlens.operators import catalog, history, quality, sequences, snapshot
 from waitlens.operators.enrich import labelled_readings
 from waitlens.operators import ingest
-from waitlens.plans import board, heatmap, store, timetable, trend
+from waitlens.plans import board, clusters, forecast, heatmap, store, timetable, trend
 from waitlens.sources import dims
 from waitlens.sources import log as logsrc
 from waitlens.sources import polls as polls_src
+from waitlens.streaming import aggregates as s_aggs
+from waitlens.streaming import ingest as s_ingest
+from waitlens.streaming import snapshot as s_snapshot
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -443,3 +446,114 @@ def dedup_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     ws.prepare(spark)
     out_dir = out_dir or ws.new_run_dir(spark, "clean_log")
     return store.write_clean_log(spark, quality.dedup_log(_log(spark, tables_dir)), out_dir)
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream job treats a landing location as a file stream, runs until the
+# input is exhausted (availableNow), and returns a reader of its output.  The
+# landing location defaults to the table file itself; point ``landing`` at a
+# folder that files keep landing in for continuous use, and pass
+# ``available_now=False`` to trigger every poll interval instead.
+
+
+def _stream_dirs(spark: SparkSession, name: str, work_dir: str | None) -> str:
+    return work_dir or ws.new_run_dir(spark, name)
+
+
+def _await(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest landed polls as a stream into the observation log (rejects kept apart)."""
+    ws.prepare(spark)
+    work = _stream_dirs(spark, "stream_ingest", work_dir)
+    queries = s_ingest.start_ingest(spark, landing or table_path(tables_dir, "feed_polls"), f"{work}/log",
+                                    f"{work}/rejected", f"{work}/checkpoints", available_now=available_now,
+                                    max_files_per_trigger=max_files_per_trigger)
+    if available_now:
+        _await(queries)
+    return s_ingest.read_ingested(spark, f"{work}/log").drop("obs_date")
+
+
+def stream_poll_counts(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Saved and operating counts per poll, once per poll, as landed responses stream in."""
+    ws.prepare(spark)
+    work = _stream_dirs(spark, "stream_poll_counts", work_dir)
+    q = s_ingest.start_poll_counts(spark, landing or table_path(tables_dir, "feed_polls"), f"{work}/counts",
+                                   f"{work}/checkpoints", available_now=available_now,
+                                   max_files_per_trigger=max_files_per_trigger)
+    if available_now:
+        _await([q])
+    return spark.read.parquet(f"{work}/counts")
+
+
+def stream_latest(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The newest-row snapshot kept current from the log read as a stream."""
+    ws.prepare(spark)
+    work = _stream_dirs(spark, "stream_latest", work_dir)
+    q = s_snapshot.start_snapshot(spark, landing or table_path(tables_dir, "wait_log"), f"{work}/snapshot",
+                                  f"{work}/checkpoints", available_now=available_now,
+                                  max_files_per_trigger=max_files_per_trigger)
+    if available_now:
+        _await([q])
+    return s_snapshot.read_snapshot(spark, f"{work}/snapshot")
+
+
+def stream_current_board(spark: SparkSession, tables_dir: str, landing: str | None = None,
+                         work_dir: str | None = None, available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """The current board, derived from the stream-maintained snapshot."""
+    snap = stream_latest(spark, tables_dir, landing, work_dir, available_now, max_files_per_trigger)
+    return board.board_from_snapshot(snap, _labels(spark, tables_dir))
+
+
+def stream_slot_means(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-day 10-minute slot means kept current from the log read as a stream; late rows merge."""
+    ws.prepare(spark)
+    work = _stream_dirs(spark, "stream_slot_means", work_dir)
+    q = s_aggs.start_slot_sums(spark, landing or table_path(tables_dir, "wait_log"), f"{work}/slot_sums",
+                               f"{work}/checkpoints", _labels(spark, tables_dir), available_now=available_now,
+                               max_files_per_trigger=max_files_per_trigger)
+    if available_now:
+        _await([q])
+    return s_aggs.read_slot_means(spark, f"{work}/slot_sums")
+
+
+def daily_stats_upsert(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The per-day, per-ride statistics table, upserted batch by batch from the log."""
+    ws.prepare(spark)
+    work = _stream_dirs(spark, "daily_stats", work_dir)
+    q = s_aggs.start_daily_stats(spark, landing or table_path(tables_dir, "wait_log"), f"{work}/daily_stats",
+                                 f"{work}/checkpoints", available_now=available_now,
+                                 max_files_per_trigger=max_files_per_trigger)
+    if available_now:
+        _await([q])
+    return s_aggs.read_daily_stats(spark, f"{work}/daily_stats")
+
+
+# ---------------------------------------------------------------- models
+
+
+def wait_forecast(spark: SparkSession, tables_dir: str, holdout_days: int = forecast.DEFAULT_HOLDOUT_DAYS) -> DataFrame:
+    """Seasonal forecast per ride, local date and hour for the last ``holdout_days`` days, scored."""
+    ws.prepare(spark)
+    log = _log(spark, tables_dir)
+    period = logged_period(spark, tables_dir)
+    if period is None:
+        return forecast.wait_forecast(log, dt.date(2000, 1, 1))
+    last_day = (period[1] + dt.timedelta(hours=tf.LOCAL_OFFSET_HOURS)).date()
+    return forecast.wait_forecast(log, last_day - dt.timedelta(days=holdout_days - 1))
+
+
+def profile_clusters(spark: SparkSession, tables_dir: str, k: int = clusters.DEFAULT_CLUSTERS) -> DataFrame:
+    """Rides grouped by the shape of their hourly congestion profile (k-means)."""
+    ws.prepare(spark)
+    return clusters.profile_clusters(_readings(spark, tables_dir), k)

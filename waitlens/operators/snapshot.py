@@ -48,3 +48,9 @@ LAST_SEEN_SQL = TYPED_LOG_CTE + """
 SELECT entity_id, min(observed_at) AS first_observed, max(observed_at) AS last_observed, count(*) AS rows
 FROM log GROUP BY entity_id
 """
+
+LATEST_ROWS_SQL = TYPED_LOG_CTE + """
+, newest AS (SELECT entity_id, max(observed_at) AS observed_at FROM log GROUP BY entity_id)
+SELECT l.obs_id, l.entity_id, l.entity_name, l.wait_minutes, l.status, l.observed_at
+FROM log l JOIN newest n ON l.entity_id = n.entity_id AND l.observed_at = n.observed_at
+"""

@@ -21,7 +21,12 @@ BOARD_ORDER = ["wait_minutes", "label", "entity_id", "obs_id"]
 
 def open_rows(log: DataFrame) -> DataFrame:
     """Newest rows per ride that are OPERATING and report a wait."""
-    return latest_rows(log).where((F.col("status") == OPERATING) & F.col("wait_minutes").isNotNull())
+    return open_in_snapshot(latest_rows(log))
+
+
+def open_in_snapshot(snapshot: DataFrame) -> DataFrame:
+    """Rows of a newest-row snapshot that are OPERATING and report a wait."""
+    return snapshot.where((F.col("status") == OPERATING) & F.col("wait_minutes").isNotNull())
 
 
 def _decorate(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -30,7 +35,12 @@ def _decorate(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def current_board(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Open rides, shortest wait first; tied newest rows of one ride all appear."""
-    board = ranked(_decorate(open_rows(log), labels), BOARD_ORDER)
+    return board_from_snapshot(latest_rows(log), labels)
+
+
+def board_from_snapshot(snapshot: DataFrame, labels: DataFrame) -> DataFrame:
+    """The board of a newest-row snapshot (batch or kept current by a stream)."""
+    board = ranked(_decorate(open_in_snapshot(snapshot), labels), BOARD_ORDER)
     return board.select("position", "obs_id", "entity_id", "label", "wait_minutes", "band")
 
 

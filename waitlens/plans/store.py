@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from waitlens.functions import time as tf
 from waitlens.operators import aggregates as agg
-from waitlens.operators.ingest import observations_from
+from waitlens.operators.ingest import POLL_OUTCOMES_CTE, observations_from
 from waitlens.plans import heatmap, timetable
 from waitlens.sources.log import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
@@ -143,3 +143,21 @@ def ingest_polls(spark: SparkSession, outcomes: DataFrame, out_dir: str) -> Data
     finally:
         outcomes.unpersist()
     return read_partitioned(spark, f"{out_dir}/log", INGESTED_SCHEMA)
+
+
+#: Stored rows, then poll rows keyed past the largest stored obs_id.
+APPEND_POLLS_TO_LOG_SQL = POLL_OUTCOMES_CTE + """
+, stored AS (
+  SELECT obs_id, attraction_id AS entity_id, attraction_name AS entity_name, wait_minutes, status,
+         CAST(fetched_at AS TIMESTAMP) AS observed_at
+  FROM wait_log)
+, base AS (SELECT COALESCE(max(obs_id) + 1, 0) AS b FROM stored)
+SELECT obs_id, entity_id, entity_name, wait_minutes, status, observed_at, CAST(observed_at AS DATE) AS obs_date,
+       'log' AS source
+FROM stored
+UNION ALL
+SELECT (SELECT b FROM base) + (o.poll_id << 20) + f.item_pos, f.entity_id, f.entity_name, f.wait_minutes, f.status,
+       date_trunc('second', o.received_at), CAST(date_trunc('second', o.received_at) AS DATE), 'poll'
+FROM fields f JOIN outcomes o ON o.poll_id = f.poll_id
+WHERE o.reason IS NULL AND f.kept
+"""

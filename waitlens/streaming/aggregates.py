@@ -1,0 +1,145 @@
+"""Per-day aggregates kept current from a stream, late rows included.
+
+Both tables store exact sums, counts, minima and maxima per key, partitioned by
+local date, so a row arriving weeks late merges into its own day's partition
+and the derived means stay exact.  Each micro-batch is pre-aggregated, then
+upserted into the partitions of the days it touched (see
+:mod:`waitlens.streaming.upsert`); a replayed batch is recognised by its id
+and not counted twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from waitlens.functions import bands
+from waitlens.functions import time as tf
+from waitlens.functions.payload import OPERATING
+from waitlens.operators.aggregates import DEFAULT_SLOT_MINUTES
+from waitlens.operators.enrich import labelled_readings
+from waitlens.sources.log import STORED_LOG_SCHEMA, typed_log
+from waitlens.streaming.upsert import read_table, upsert_batch
+
+SLOT_SUMS_SCHEMA = T.StructType([
+    T.StructField("local_date", T.DateType()),
+    T.StructField("slot", T.TimestampNTZType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("wait_sum", T.LongType()),
+    T.StructField("readings", T.LongType()),
+])
+
+DAILY_STATS_SCHEMA = T.StructType([
+    T.StructField("local_date", T.DateType()),
+    T.StructField("entity_id", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("readings", T.LongType()),
+    T.StructField("wait_sum", T.LongType()),
+    T.StructField("min_wait", T.IntegerType()),
+    T.StructField("max_wait", T.IntegerType()),
+    T.StructField("operating_rows", T.LongType()),
+])
+
+
+def slot_sums(readings: DataFrame, minutes: int = DEFAULT_SLOT_MINUTES) -> DataFrame:
+    """Exact sum and count of readings per local date, slot and label."""
+    return (readings.withColumn("slot", tf.floor_to_minutes("local_ts", minutes))
+            .groupBy("local_date", "slot", "label")
+            .agg(F.sum("wait_minutes").cast("bigint").alias("wait_sum"), F.count(F.lit(1)).alias("readings")))
+
+
+def _add_slot_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("local_date", "slot", "label").agg(
+        F.sum("wait_sum").cast("bigint").alias("wait_sum"), F.sum("readings").cast("bigint").alias("readings"))
+
+
+def daily_stats(log: DataFrame, offset_hours: int = tf.LOCAL_OFFSET_HOURS) -> DataFrame:
+    """Exact per local day and ride: rows, readings, wait sum, min, max and operating rows."""
+    return (log.withColumn("local_date", tf.local_date("observed_at", offset_hours))
+            .groupBy("local_date", "entity_id")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count("wait_minutes").alias("readings"),
+                 F.sum("wait_minutes").cast("bigint").alias("wait_sum"),
+                 F.min("wait_minutes").alias("min_wait"),
+                 F.max("wait_minutes").alias("max_wait"),
+                 F.count_if(F.col("status") == OPERATING).alias("operating_rows")))
+
+
+def _add_daily_stats(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("local_date", "entity_id").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("readings").cast("bigint").alias("readings"),
+        F.sum("wait_sum").cast("bigint").alias("wait_sum"),
+        F.min("min_wait").alias("min_wait"),
+        F.max("max_wait").alias("max_wait"),
+        F.sum("operating_rows").cast("bigint").alias("operating_rows"))
+
+
+def upsert_daily_stats(batch_log: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Merge one batch of typed log rows into the per-day statistics table."""
+    upsert_batch(daily_stats(batch_log), batch_id, table_dir, DAILY_STATS_SCHEMA, "local_date", _add_daily_stats)
+
+
+def upsert_slot_sums(batch_log: DataFrame, batch_id: int, table_dir: str, labels: DataFrame,
+                     minutes: int = DEFAULT_SLOT_MINUTES) -> None:
+    """Merge one batch of typed log rows into the slot sums table."""
+    sums = slot_sums(labelled_readings(batch_log, labels), minutes)
+    upsert_batch(sums, batch_id, table_dir, SLOT_SUMS_SCHEMA, "local_date", _add_slot_sums)
+
+
+def _log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(STORED_LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return typed_log(reader.parquet(source_dir))
+
+
+def _start(rows: DataFrame, fn, checkpoint: str, available_now: bool, trigger: str) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def start_daily_stats(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                      available_now: bool = False, trigger: str = "300 seconds",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the per-day statistics table current from stored-log files landing in ``source_dir``."""
+    rows = _log_stream(spark, source_dir, max_files_per_trigger)
+    return _start(rows, lambda df, bid: upsert_daily_stats(df, bid, table_dir),
+                  f"{checkpoint_dir}/daily_stats", available_now, trigger)
+
+
+def start_slot_sums(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, labels: DataFrame,
+                    available_now: bool = False, trigger: str = "300 seconds",
+                    max_files_per_trigger: int | None = None,
+                    minutes: int = DEFAULT_SLOT_MINUTES) -> StreamingQuery:
+    """Keep the slot sums table current from stored-log files landing in ``source_dir``."""
+    rows = _log_stream(spark, source_dir, max_files_per_trigger)
+    return _start(rows, lambda df, bid: upsert_slot_sums(df, bid, table_dir, labels, minutes),
+                  f"{checkpoint_dir}/slot_sums", available_now, trigger)
+
+
+def read_daily_stats(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_table(spark, table_dir, DAILY_STATS_SCHEMA)
+
+
+def read_slot_means(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Slot means (0 decimals, halves to even) and counts from the stored sums."""
+    sums = read_table(spark, table_dir, SLOT_SUMS_SCHEMA)
+    return sums.select("local_date", "slot", "label",
+                       bands.round_half_even(F.col("wait_sum") / F.col("readings"), 0).alias("mean_wait"),
+                       "readings")
+
+
+DAILY_STATS_SQL = """
+WITH log AS (
+  SELECT attraction_id AS entity_id, wait_minutes, status,
+         CAST(CAST(fetched_at AS TIMESTAMP) + INTERVAL 9 HOUR AS DATE) AS local_date
+  FROM wait_log)
+SELECT local_date, entity_id, count(*) AS rows, count(wait_minutes) AS readings,
+       CAST(sum(wait_minutes) AS BIGINT) AS wait_sum, min(wait_minutes) AS min_wait, max(wait_minutes) AS max_wait,
+       count(*) FILTER (WHERE status = 'OPERATING') AS operating_rows
+FROM log GROUP BY local_date, entity_id
+"""

@@ -1,0 +1,67 @@
+"""The newest-observation snapshot (and the board on top of it), kept current from a stream.
+
+The snapshot table holds, for every ride, all rows at its newest time.  It is
+partitioned by a hash bucket of the ride id; each micro-batch rewrites only the
+buckets of the rides it saw, merging stored and new rows with the same
+``rank() == 1`` rule as the batch snapshot.  A row older than a ride's newest
+time changes nothing, a newer one replaces the ride's rows, an equal time adds
+a tied row.  Rows are de-duplicated on obs_id, so replaying a micro-batch is
+harmless.  No watermark is used: late rows are never dropped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from waitlens.operators.snapshot import latest_rows
+from waitlens.sources.log import STORED_LOG_SCHEMA, typed_log
+from waitlens.streaming.upsert import read_table, upsert_batch
+
+#: Hash buckets of the snapshot table (partitions rewritten per batch).
+SNAPSHOT_BUCKETS = 64
+
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("obs_id", T.LongType()),
+    T.StructField("entity_id", T.StringType()),
+    T.StructField("entity_name", T.StringType()),
+    T.StructField("wait_minutes", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("observed_at", T.TimestampNTZType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("entity_id"), F.lit(buckets)).cast("int")
+
+
+def _merge_latest(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows.dropDuplicates(["obs_id"]))
+
+
+def merge_into_snapshot(batch: DataFrame, batch_id: int, snapshot_dir: str, buckets: int = SNAPSHOT_BUCKETS) -> None:
+    """Merge typed log rows of one micro-batch into the snapshot table."""
+    pre = latest_rows(batch.select(*SNAPSHOT_SCHEMA.fieldNames()[:-1])).withColumn("bucket", _bucket(buckets))
+    upsert_batch(pre, batch_id, snapshot_dir, SNAPSHOT_SCHEMA, "bucket", _merge_latest)
+
+
+def start_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: str, checkpoint_dir: str,
+                   available_now: bool = False, trigger: str = "300 seconds",
+                   max_files_per_trigger: int | None = None, buckets: int = SNAPSHOT_BUCKETS) -> StreamingQuery:
+    """Keep the snapshot at ``snapshot_dir`` current from stored-log files landing in ``source_dir``."""
+    reader = spark.readStream.schema(STORED_LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = typed_log(reader.parquet(source_dir))
+    writer = (rows.writeStream.foreachBatch(lambda df, bid: merge_into_snapshot(df, bid, snapshot_dir, buckets))
+              .option("checkpointLocation", f"{checkpoint_dir}/snapshot"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The stored snapshot: all rows at each ride's newest time."""
+    return read_table(spark, snapshot_dir, SNAPSHOT_SCHEMA).drop("bucket")

@@ -1,0 +1,69 @@
+"""Keyed upserts of micro-batches into a partitioned Parquet table.
+
+Each micro-batch touches a few partitions of the target table (a few local
+dates, or a few hash buckets of ride ids).  For those partitions only, the
+stored rows and the batch's rows are merged by key with a caller-supplied
+combine step, the result is checkpointed (so it no longer depends on the files
+it replaces) and written back with dynamic partition overwrite.
+
+Every stored row carries ``applied_batch``, the id of the last micro-batch
+merged into its partition.  When a micro-batch is replayed after a failure,
+partitions that already carry its id are skipped, so additive merges (sums and
+counts) are never applied twice; idempotent merges are safe either way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from waitlens import session as ws
+
+APPLIED_BATCH = "applied_batch"
+
+
+def table_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(APPLIED_BATCH, T.LongType())])
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows (without ``applied_batch``); empty when nothing was written yet."""
+    try:
+        return spark.read.schema(table_schema(schema)).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, schema: T.StructType, partition_col: str,
+                 combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``batch`` (rows of ``schema``) into the table at ``path``.
+
+    ``combine`` receives stored and new rows of the touched partitions together
+    and returns the merged rows (of ``schema``).
+    """
+    spark = batch.sparkSession
+    ws.shared_dir(spark)
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    try:
+        stored = (spark.read.schema(table_schema(schema)).parquet(path)
+                  .where(F.col(partition_col).isin(touched)))
+        done = [r[0] for r in stored.groupBy(partition_col).agg(F.max(APPLIED_BATCH).alias("b"))
+                .where(F.col("b") >= batch_id).collect()]
+    except AnalysisException:
+        stored, done = None, []
+    todo = [p for p in touched if p not in done]
+    if not todo:
+        return
+    fresh = batch.where(F.col(partition_col).isin(todo)).select(*schema.fieldNames())
+    if stored is not None:
+        fresh = stored.where(F.col(partition_col).isin(todo)).select(*schema.fieldNames()).unionByName(fresh)
+    merged = combine(fresh).select(*schema.fieldNames()).withColumn(APPLIED_BATCH, F.lit(batch_id).cast("bigint"))
+    merged = merged.checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
