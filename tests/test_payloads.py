@@ -71,6 +71,8 @@ CASES = [
     ("html", "<html><body>502 Bad Gateway</body></html>", [], "not_json"),
     ("truncated", body(item())[:-5], [], "not_json"),
     ("trailing text", body(item()) + " garbage", [], "not_json"),
+    ("trailing newline", body(item()) + "\r\n", [10], None),
+    ("leading blanks", "\n\t " + body(item()), [10], None),
 ]
 
 

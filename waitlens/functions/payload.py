@@ -20,6 +20,9 @@ MISSING_STATUS = "UNKNOWN"
 #: Status that counts as open.
 OPERATING = "OPERATING"
 
+#: Characters JSON allows between tokens.
+JSON_WHITESPACE = " \t\n\r"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,13 +36,13 @@ def parse_body(body) -> Column:
     non-blank character closes what the first one opened.
     """
     b = _col(body)
-    head = F.regexp_extract(F.substring(b, 1, 64), r"^\s*(\S)", 1)
-    tail = F.regexp_extract(F.substring(b, -64, 64), r"(\S)\s*$", 1)
+    blanks = F.lit(JSON_WHITESPACE)
+    head = F.substring(F.ltrim(F.substring(b, 1, 64), blanks), 1, 1)
+    tail = F.substring(F.rtrim(F.substring(b, -64, 64), blanks), -1, 1)
     closes = (F.when(head == "{", tail == "}")
               .when(head == "[", tail == "]")
               .otherwise(F.lit(True)))
-    parsed = F.try_parse_json(b)
-    return F.when(parsed.isNotNull() & closes, parsed)
+    return F.when(closes, F.try_parse_json(b))
 
 
 def field(v, path: str) -> Column:

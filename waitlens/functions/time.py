@@ -40,8 +40,12 @@ def _col(c) -> Column:
 
 
 def parse_fetched_at(text) -> Column:
-    """Stored poll time text to a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.to_timestamp_ntz(_col(text), F.lit(FETCHED_AT_FORMAT))
+    """Stored poll time text to a UTC wall-clock TIMESTAMP_NTZ; unreadable text gives NULL.
+
+    The stored layout is ISO 8601 with a space, which a plain cast reads
+    several times faster than a pattern-based parser.
+    """
+    return _col(text).try_cast("timestamp_ntz")
 
 
 def shift_hours(ts, hours: int) -> Column:
@@ -89,6 +93,13 @@ def floor_to_width(ts, width_seconds: int) -> Column:
         F.lit(0), F.lit(0), F.lit(0), floored.cast("decimal(18,6)"))
 
 
+def epoch_seconds(ts) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ wall clock, as BIGINT (no time zone)."""
+    t = _col(ts)
+    days = F.datediff(date_of(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86_400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def floor_to_minutes(ts, minutes: int) -> Column:
     """Floor a timestamp to an N-minute slot aligned to midnight."""
     return floor_to_width(ts, minutes * 60)

@@ -372,7 +372,7 @@ def trend_report(spark: SparkSession, tables_dir: str, first_day: dt.date | None
 
 
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return polls_src.read_polls(spark, table_path(tables_dir, "feed_polls"))
+    return polls_src.spread(polls_src.read_polls(spark, table_path(tables_dir, "feed_polls")))
 
 
 def payload_source(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,37 +54,44 @@ def _size(arr):
 
 
 def decode(polls: DataFrame) -> DataFrame:
-    """Per landed row: parse flags, item count, outcome reason and compact kept items."""
-    v = pf.parse_body("body")
-    d = polls.withColumn("_v", v)
-    live = pf.field("_v", "liveData")
-    items = pf.live_data("_v")
-    d = d.withColumn("_items", items).withColumn("_live", live)
-    kept = F.filter(F.transform("_items", lambda x, i: F.struct(i.alias("pos"), x.alias("item"))),
-                    lambda s: _kept_item(s["item"]))
-    broken_field = F.exists(kept, lambda s: pf.is_absent_or_null(s["item"], "id")
-                            | pf.is_absent_or_null(s["item"], "name"))
-    null_status = F.exists(kept, lambda s: pf.is_json_null(s["item"], "status"))
-    compact = F.transform(kept, lambda s: F.struct(
-        s["pos"].alias("item_pos"),
-        pf.text(s["item"], "id").alias("entity_id"),
-        pf.text(s["item"], "name").alias("entity_name"),
-        pf.standby_wait(s["item"]).alias("wait_minutes"),
-        pf.item_status(s["item"]).alias("status")))
-    reason = (F.when(F.col("body").isNull(), F.lit("fetch_failed"))
-              .when(F.col("_v").isNull(), F.lit("not_json"))
-              .when(F.col("_live").isNotNull() & (F.is_variant_null("_live") | F.col("_items").isNull()),
-                    F.lit("live_data_null"))
-              .when(F.coalesce(broken_field, F.lit(False)), F.lit("missing_field"))
-              .when(F.coalesce(null_status, F.lit(False)), F.lit("status_null"))
-              .when(F.coalesce(_size(kept), F.lit(0)) == 0, F.lit(EMPTY_REASON)))
-    return d.select(
-        "poll_id", "feed_id", "received_at", "landed_at", "http_status",
-        F.col("body").isNotNull().alias("has_body"),
-        F.col("_v").isNotNull().alias("is_json"),
+    """Per landed row: parse flags, item count, outcome reason and compact kept items.
+
+    Each step is its own projection, so the body is parsed once and the kept
+    items are filtered once however many checks read them.
+    """
+    parsed = polls.select("poll_id", "feed_id", "received_at", "landed_at", "http_status",
+                          F.col("body").isNotNull().alias("has_body"), pf.parse_body("body").alias("_v"))
+    listed = parsed.select("poll_id", "feed_id", "received_at", "landed_at", "http_status", "has_body",
+                           F.col("_v").isNotNull().alias("is_json"),
+                           pf.field("_v", "liveData").alias("_live"), pf.live_data("_v").alias("_items"))
+    kept = listed.select(
+        "*", F.filter(F.transform("_items", lambda x, i: F.struct(i.alias("pos"), x.alias("item"))),
+                      lambda s: _kept_item(s["item"])).alias("_kept"))
+    checked = kept.select(
+        "poll_id", "feed_id", "received_at", "landed_at", "http_status", "has_body", "is_json",
+        (F.col("_live").isNotNull() & (F.is_variant_null("_live") | F.col("_items").isNull())).alias("_bad_live"),
         _size("_items").alias("_n_items"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), compact).alias("items"))
+        F.coalesce(_size("_kept"), F.lit(0)).alias("_n_kept"),
+        F.coalesce(F.exists("_kept", lambda s: pf.is_absent_or_null(s["item"], "id")
+                            | pf.is_absent_or_null(s["item"], "name")), F.lit(False)).alias("_broken"),
+        F.coalesce(F.exists("_kept", lambda s: pf.is_json_null(s["item"], "status")), F.lit(False))
+        .alias("_null_status"),
+        F.transform("_kept", lambda s: F.struct(
+            s["pos"].alias("item_pos"),
+            pf.text(s["item"], "id").alias("entity_id"),
+            pf.text(s["item"], "name").alias("entity_name"),
+            pf.standby_wait(s["item"]).alias("wait_minutes"),
+            pf.item_status(s["item"]).alias("status"))).alias("_compact"))
+    reason = (F.when(~F.col("has_body"), F.lit("fetch_failed"))
+              .when(~F.col("is_json"), F.lit("not_json"))
+              .when(F.col("_bad_live"), F.lit("live_data_null"))
+              .when(F.col("_broken"), F.lit("missing_field"))
+              .when(F.col("_null_status"), F.lit("status_null"))
+              .when(F.col("_n_kept") == 0, F.lit(EMPTY_REASON)))
+    return checked.select(
+        "poll_id", "feed_id", "received_at", "landed_at", "http_status", "has_body", "is_json", "_n_items",
+        reason.alias("reason"), "_compact").select(
+        "*", F.when(F.col("reason").isNull(), F.col("_compact")).alias("items")).drop("_compact")
 
 
 def poll_outcomes(polls: DataFrame) -> DataFrame:

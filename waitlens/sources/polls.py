@@ -40,3 +40,16 @@ def stream_polls(spark: SparkSession, path: str, max_files_per_trigger: int | No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def spread(polls: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread landed rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Decoding a response is CPU-heavy while its row is small on disk, so a few
+    large row groups would leave most cores idle.  Inputs that already have
+    enough partitions (many landed files) are returned unchanged.
+    """
+    wanted = min_partitions or polls.sparkSession.sparkContext.defaultParallelism
+    if polls.rdd.getNumPartitions() >= wanted:
+        return polls
+    return polls.repartition(wanted)
