@@ -2,18 +2,19 @@
 
 Long form (one row per (day, label, hour) cell) is the primary output.  A day's
 hour axis holds only hours with at least one reading; it is collected per day
-(at most 24 values) and exploded per label, so the grid never comes from a join
-of two large sides.
+(at most 24 values) and each label's cells per (day, label) (at most 24), then
+exploded, so the grid never comes from a join of two large sides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.functions import bands
 from waitlens.operators.enrich import TYPED_LOG_CTE
 from waitlens.plans.timetable import list_labels, list_readings
+from waitlens.sources.dims import bounded_broadcast
 
 
 def _cell_means(readings: DataFrame, keys: list) -> DataFrame:
@@ -21,25 +22,31 @@ def _cell_means(readings: DataFrame, keys: list) -> DataFrame:
         bands.round_half_even(F.avg("wait_minutes"), 1).alias("mean_wait"))
 
 
+def _label_cells(means: DataFrame, keys: list) -> DataFrame:
+    """Per (keys, label): the group's hours with readings (at most 24) and the label's hour -> mean map."""
+    hours = F.array_sort(F.collect_set("hour").over(Window.partitionBy(*keys)))
+    return (means.withColumn("_hours", hours)
+            .groupBy(*keys, "label")
+            .agg(F.first("_hours").alias("_hours"),
+                 F.map_from_entries(F.collect_list(F.struct("hour", "mean_wait"))).alias("_cells")))
+
+
 def heatmap_report(readings: DataFrame) -> DataFrame:
     """Every local day: labels with readings x hours with readings, mean wait or NULL."""
-    keys = ["local_date"]
-    means = _cell_means(readings, keys)
-    hours = means.groupBy(*keys).agg(F.collect_set("hour").alias("_hours"))
-    rows = means.select(*keys, "label").distinct()
-    grid = rows.join(hours, keys).select(*keys, "label", F.explode("_hours").alias("hour"))
-    return grid.join(means, [*keys, "label", "hour"], "left").select("local_date", "label", "hour", "mean_wait")
+    cells = _label_cells(_cell_means(readings, ["local_date"]), ["local_date"])
+    return cells.select("local_date", "label", F.explode("_hours").alias("hour"), "_cells").select(
+        "local_date", "label", "hour", F.element_at("_cells", F.col("hour")).alias("mean_wait"))
 
 
 def watch_list_heatmap(log: DataFrame, watch_lists: DataFrame, labels: DataFrame) -> DataFrame:
     """Per saved selection and local day: a row for every label of the list, empty ones included."""
     keys = ["list_id", "local_date"]
-    means = _cell_means(list_readings(log, watch_lists, labels), keys)
-    hours = means.groupBy(*keys).agg(F.collect_set("hour").alias("_hours"))
-    rows = list_labels(watch_lists, labels).select("list_id", "label")
-    grid = hours.join(rows, "list_id").select(*keys, "label", F.explode("_hours").alias("hour"))
-    return grid.join(means, [*keys, "label", "hour"], "left").select(
-        "list_id", "local_date", "label", "hour", "mean_wait")
+    cells = _label_cells(_cell_means(list_readings(log, watch_lists, labels), keys), keys)
+    days = cells.select(*keys, "_hours").dropDuplicates(keys)
+    rows = bounded_broadcast(list_labels(watch_lists, labels).select("list_id", "label"))
+    grid = days.join(rows, "list_id").join(cells.drop("_hours"), [*keys, "label"], "left")
+    return grid.select(*keys, "label", F.explode("_hours").alias("hour"), "_cells").select(
+        "list_id", "local_date", "label", "hour", F.element_at("_cells", F.col("hour")).alias("mean_wait"))
 
 
 def hourly_pivot(day_heatmap: DataFrame) -> DataFrame:

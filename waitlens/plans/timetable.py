@@ -2,10 +2,12 @@
 
 Long form is the primary output: one row per (day, slot, label) cell plus one
 footer row per (day, label).  The slot axis of a day runs every M minutes from
-its first to its last populated slot; it is generated per (day, label) from the
-day's bounds, so no join multiplies two large sides.  :func:`slot_pivot` turns
-one day into the wide matrix for display; only its column list (the labels of
-one selection) is collected.
+its first to its last populated slot over all labels.  It is produced in one
+pass over the slot means: each populated cell emits itself and the empty slots
+up to its label's next populated cell, so no join multiplies slots by labels
+and the means are computed once.  :func:`slot_pivot` turns one day into the
+wide matrix for display; only its column list (the labels of one selection) is
+collected.
 """
 
 from __future__ import annotations
@@ -22,49 +24,57 @@ from waitlens.sources.dims import bounded_broadcast
 
 FOOTER_CAPTION = "footer"
 
+CELL_TYPE = "array<struct<slot:timestamp_ntz,is_footer:boolean,mean_wait:double>>"
+
 
 def _step(minutes: int):
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes), F.lit(0))
 
 
-def dense_cells(means: DataFrame, keys: list, minutes: int) -> DataFrame:
-    """Cells for every slot between each day's first and last populated slot.
+def gap_filled_cells(means: DataFrame, keys: list, minutes: int) -> DataFrame:
+    """Dense cells and one footer per (keys, label) from slot means, in one pass.
 
-    ``means`` has ``keys`` + ``slot, label, mean_wait``; the result has one row
-    per (keys, label, slot) with NULL where the label has no readings.
+    ``means`` has ``keys`` + ``slot, label, mean_wait``.  Each populated cell
+    emits itself and the empty slots up to the label's next populated cell; the
+    label's first cell also emits those back to the group's first slot, its
+    last cell those up to the group's last slot and the label's footer (the
+    rounded mean of its cells).  Window partitions are one group (a day) or one
+    (day, label) series, bounded by the slots of a day.
     """
-    bounds = means.groupBy(*keys).agg(F.min("slot").alias("_lo"), F.max("slot").alias("_hi"))
-    columns = means.select(*keys, "label").distinct()
-    grid = columns.join(bounds, keys).select(
-        *keys, "label", F.explode(F.sequence("_lo", "_hi", _step(minutes))).alias("slot"))
-    return grid.join(means.select(*keys, "label", "slot", "mean_wait"), [*keys, "label", "slot"], "left")
-
-
-def footers(means: DataFrame, keys: list) -> DataFrame:
-    """Per (keys, label): the mean of the rounded slot means, rounded again."""
-    return means.groupBy(*keys, "label").agg(bands.round_half_even(F.avg("mean_wait"), 0).alias("mean_wait"))
+    group = Window.partitionBy(*keys)
+    series = Window.partitionBy(*keys, "label")
+    ordered = series.orderBy("slot")
+    step = _step(minutes)
+    w = (means.withColumn("_lo", F.min("slot").over(group))
+              .withColumn("_hi", F.max("slot").over(group))
+              .withColumn("_next", F.lead("slot").over(ordered))
+              .withColumn("_first", F.row_number().over(ordered) == 1)
+              .withColumn("_foot", bands.round_half_even(F.avg("mean_wait").over(series), 0)))
+    start = F.when(F.col("_first"), F.col("_lo")).otherwise(F.col("slot"))
+    stop = F.when(F.col("_next").isNull(), F.col("_hi")).otherwise(F.col("_next") - step)
+    cells = F.transform(F.sequence(start, stop, step), lambda t: F.struct(
+        t.alias("slot"), F.lit(False).alias("is_footer"),
+        F.when(t == F.col("slot"), F.col("mean_wait")).alias("mean_wait")))
+    footer = F.when(F.col("_next").isNull(), F.array(F.struct(
+        F.lit(None).cast("timestamp_ntz").alias("slot"), F.lit(True).alias("is_footer"),
+        F.col("_foot").alias("mean_wait")))).otherwise(F.array().cast(CELL_TYPE))
+    return w.select(*keys, "label", F.explode(F.concat(cells, footer)).alias("c")).select(*keys, "label", "c.*")
 
 
 def timetable_report(readings: DataFrame, minutes: int = DEFAULT_SLOT_MINUTES) -> DataFrame:
     """Every local day's timetable in long form, with levels, captions and cell text."""
-    means = slot_means(readings, minutes)
-    cells = dense_cells(means, ["local_date"], minutes).select(
-        "local_date", "slot", "label", F.lit(False).alias("is_footer"), "mean_wait",
-        tf.slot_caption("slot").alias("caption"))
-    foot = footers(means, ["local_date"]).select(
-        "local_date", F.lit(None).cast("timestamp_ntz").alias("slot"), "label", F.lit(True).alias("is_footer"),
-        "mean_wait", F.lit(FOOTER_CAPTION).alias("caption"))
-    table = cells.unionByName(foot)
+    table = gap_filled_cells(slot_means(readings, minutes), ["local_date"], minutes)
+    caption = F.when(F.col("is_footer"), F.lit(FOOTER_CAPTION)).otherwise(tf.slot_caption("slot"))
     return table.select("local_date", "slot", "label", "is_footer", "mean_wait",
-                        bands.congestion_level("mean_wait").alias("level"), "caption",
+                        bands.congestion_level("mean_wait").alias("level"), caption.alias("caption"),
                         bands.cell_text("mean_wait").alias("cell_text"))
 
 
 def slot_footer(readings: DataFrame, minutes: int = DEFAULT_SLOT_MINUTES) -> DataFrame:
     """Per local day and label, the footer figure and its congestion level."""
-    foot = footers(slot_means(readings, minutes), ["local_date"])
-    return foot.select("local_date", "label", F.col("mean_wait").alias("footer"),
-                       bands.congestion_level("mean_wait").alias("level"))
+    foot = slot_means(readings, minutes).groupBy("local_date", "label").agg(
+        bands.round_half_even(F.avg("mean_wait"), 0).alias("footer"))
+    return foot.withColumn("level", bands.congestion_level("footer"))
 
 
 def list_readings(log: DataFrame, watch_lists: DataFrame, labels: DataFrame) -> DataFrame:
@@ -87,24 +97,24 @@ def list_labels(watch_lists: DataFrame, labels: DataFrame) -> DataFrame:
 
 def watch_list_timetable(log: DataFrame, watch_lists: DataFrame, labels: DataFrame,
                          minutes: int = DEFAULT_SLOT_MINUTES) -> DataFrame:
-    """Per saved selection and local day: the timetable of its rides, columns in selection order."""
+    """Per saved selection and local day: the timetable of its rides, columns in selection order.
+
+    ``column_pos`` numbers the day's labels by the smallest list position among
+    each label's names; the order table is one row per (list, label), so it is
+    broadcast when small.
+    """
     keys = ["list_id", "local_date"]
     slotted = list_readings(log, watch_lists, labels).withColumn(
         "slot", tf.floor_to_minutes("local_ts", minutes))
     means = slotted.groupBy(*keys, "slot", "label").agg(
         bands.round_half_even(F.avg("wait_minutes"), 0).alias("mean_wait"))
-    order = list_labels(watch_lists, labels)
-    present = means.select(*keys, "label").distinct().join(order, ["list_id", "label"], "left")
-    column_pos = present.withColumn(
-        "column_pos",
-        F.row_number().over(Window.partitionBy(*keys).orderBy("first_position", "label")).cast("int")
-    ).select(*keys, "label", "column_pos")
-    cells = dense_cells(means, keys, minutes).select(*keys, "slot", "label", F.lit(False).alias("is_footer"),
-                                                     "mean_wait")
-    foot = footers(means, keys).select(*keys, F.lit(None).cast("timestamp_ntz").alias("slot"), "label",
-                                       F.lit(True).alias("is_footer"), "mean_wait")
-    table = cells.unionByName(foot).join(column_pos, [*keys, "label"], "inner")
-    return table.select("list_id", "local_date", "slot", "label", "column_pos", "is_footer", "mean_wait")
+    order = bounded_broadcast(list_labels(watch_lists, labels))
+    table = gap_filled_cells(means, keys, minutes).join(order, ["list_id", "label"], "left")
+    by_order = Window.partitionBy(*keys).orderBy("first_position", "label")
+    heads = (table.where(F.col("is_footer")).select(*keys, "label", "first_position")
+             .withColumn("column_pos", F.row_number().over(by_order).cast("int")).drop("first_position"))
+    return table.join(heads, [*keys, "label"], "inner").select(
+        "list_id", "local_date", "slot", "label", "column_pos", "is_footer", "mean_wait")
 
 
 def slot_pivot(list_timetable: DataFrame) -> DataFrame:

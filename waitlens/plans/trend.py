@@ -2,15 +2,15 @@
 
 A series runs from its first to its last bucket holding any row (a NULL wait
 extends the range but adds no value); empty buckets inside it are NULL, never
-interpolated.  Buckets align to local midnight.  The bucket axis is generated
-per series with ``sequence``, so its size follows the series' time span.
+interpolated.  Buckets align to local midnight.  Empty buckets are generated
+from the populated bucket before them, so each generated array spans one gap.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.functions import bands
@@ -31,13 +31,20 @@ def resample(rows: DataFrame, keys: list, width_seconds: int) -> DataFrame:
     """Mean of non-NULL waits (1 decimal) per ``keys`` and bucket, gaps inside each series as NULL.
 
     ``rows`` carries ``keys``, ``local_ts`` and ``wait_minutes`` (NULL allowed).
+    Each populated bucket emits itself and the empty buckets up to the series'
+    next populated bucket, found with ``lead`` over the series' populated
+    buckets (at most the span divided by the width), so the means are computed
+    once and never joined back.
     """
-    bucketed = rows.withColumn("bucket_start", tf.floor_to_width("local_ts", width_seconds))
-    means = bucketed.groupBy(*keys, "bucket_start").agg(
-        bands.round_half_even(F.avg("wait_minutes"), 1).alias("mean_wait"))
-    spans = means.groupBy(*keys).agg(F.min("bucket_start").alias("_lo"), F.max("bucket_start").alias("_hi"))
-    axis = spans.select(*keys, F.explode(F.sequence("_lo", "_hi", _step(width_seconds))).alias("bucket_start"))
-    return axis.join(means, [*keys, "bucket_start"], "left")
+    step = _step(width_seconds)
+    means = (rows.withColumn("bucket_start", tf.floor_to_width("local_ts", width_seconds))
+             .groupBy(*keys, "bucket_start")
+             .agg(bands.round_half_even(F.avg("wait_minutes"), 1).alias("mean_wait")))
+    means = means.withColumn("_next", F.lead("bucket_start").over(Window.partitionBy(*keys).orderBy("bucket_start")))
+    stop = F.when(F.col("_next").isNull(), F.col("bucket_start")).otherwise(F.col("_next") - step)
+    filled = F.transform(F.sequence(F.col("bucket_start"), stop, step), lambda t: F.struct(
+        t.alias("bucket_start"), F.when(t == F.col("bucket_start"), F.col("mean_wait")).alias("mean_wait")))
+    return means.select(*keys, F.explode(filled).alias("b")).select(*keys, "b.*")
 
 
 def resample_trend(log: DataFrame, labels: DataFrame, width_seconds: int = 3_600) -> DataFrame:
