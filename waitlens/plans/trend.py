@@ -27,24 +27,41 @@ def _step(seconds: int):
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds).cast("decimal(18,6)"))
 
 
-def resample(rows: DataFrame, keys: list, width_seconds: int) -> DataFrame:
-    """Mean of non-NULL waits (1 decimal) per ``keys`` and bucket, gaps inside each series as NULL.
+def fill_gaps(means: DataFrame, keys: list, width_seconds: int) -> DataFrame:
+    """Add NULL buckets between the populated buckets of each series.
 
-    ``rows`` carries ``keys``, ``local_ts`` and ``wait_minutes`` (NULL allowed).
-    Each populated bucket emits itself and the empty buckets up to the series'
-    next populated bucket, found with ``lead`` over the series' populated
-    buckets (at most the span divided by the width), so the means are computed
-    once and never joined back.
+    ``means`` has ``keys``, ``bucket_start`` and ``mean_wait``.  Each populated
+    bucket emits itself and the empty buckets up to the series' next populated
+    bucket, found with ``lead`` over the series' populated buckets (at most the
+    span divided by the width), so the means are never joined back.
     """
     step = _step(width_seconds)
-    means = (rows.withColumn("bucket_start", tf.floor_to_width("local_ts", width_seconds))
-             .groupBy(*keys, "bucket_start")
-             .agg(bands.round_half_even(F.avg("wait_minutes"), 1).alias("mean_wait")))
-    means = means.withColumn("_next", F.lead("bucket_start").over(Window.partitionBy(*keys).orderBy("bucket_start")))
+    w = means.withColumn("_next", F.lead("bucket_start").over(Window.partitionBy(*keys).orderBy("bucket_start")))
     stop = F.when(F.col("_next").isNull(), F.col("bucket_start")).otherwise(F.col("_next") - step)
     filled = F.transform(F.sequence(F.col("bucket_start"), stop, step), lambda t: F.struct(
         t.alias("bucket_start"), F.when(t == F.col("bucket_start"), F.col("mean_wait")).alias("mean_wait")))
-    return means.select(*keys, F.explode(filled).alias("b")).select(*keys, "b.*")
+    return w.select(*keys, F.explode(filled).alias("b")).select(*keys, "b.*")
+
+
+def bucket_sums(rows: DataFrame, keys: list, width_seconds: int) -> DataFrame:
+    """Exact sum and count of non-NULL waits per ``keys`` and bucket; buckets of NULL waits only are kept."""
+    return (rows.withColumn("bucket_start", tf.floor_to_width("local_ts", width_seconds))
+            .groupBy(*keys, "bucket_start")
+            .agg(F.sum("wait_minutes").cast("bigint").alias("_sum"), F.count("wait_minutes").alias("_n")))
+
+
+def _mean_of_sums(total, count):
+    return bands.round_half_even(F.when(count > 0, total / count), 1).alias("mean_wait")
+
+
+def resample(rows: DataFrame, keys: list, width_seconds: int) -> DataFrame:
+    """Mean of non-NULL waits (1 decimal) per ``keys`` and bucket, gaps inside each series as NULL.
+
+    ``rows`` carries ``keys``, ``local_ts`` and ``wait_minutes`` (NULL allowed).
+    """
+    sums = bucket_sums(rows, keys, width_seconds)
+    means = sums.select(*keys, "bucket_start", _mean_of_sums(F.col("_sum"), F.col("_n")))
+    return fill_gaps(means, keys, width_seconds)
 
 
 def resample_trend(log: DataFrame, labels: DataFrame, width_seconds: int = 3_600) -> DataFrame:
@@ -63,21 +80,27 @@ def trend_report(log: DataFrame, period_log: DataFrame, watch_lists: DataFrame,
     each id's series name: the label of its smallest name); ``period_log`` is
     the log restricted to the period (see ``scan_local_days``).  The width
     follows the period's length; up to one day the readings pass through.
+
+    Bucketed trends sum and count the period's readings per ride and bucket
+    first, so only that small table meets the per-list id table; readings of a
+    ride listed several times are not copied before aggregation.
     """
     days = (last_day - first_day).days + 1
     width, caption = tf.choose_granularity(days)
     ids = watched_ids(log, watch_lists)
     series = with_labels(canonical_names(log), labels, name_col="canonical_name", out_col="series") \
         .select("entity_id", "series")
-    rows = (with_local_time(period_log.select("entity_id", "wait_minutes", "observed_at", "obs_id"))
-            .join(ids, "entity_id", "inner")
-            .join(series, "entity_id", "inner"))
+    local = with_local_time(period_log.select("entity_id", "wait_minutes", "observed_at"))
     if width is None:
-        out = rows.select("list_id", "series", F.col("local_ts").alias("bucket_start"),
-                          F.col("wait_minutes").cast("double").alias("mean_wait"))
+        out = (local.join(ids, "entity_id", "inner").join(series, "entity_id", "inner")
+               .select("list_id", "series", F.col("local_ts").alias("bucket_start"),
+                       F.col("wait_minutes").cast("double").alias("mean_wait")))
     else:
-        out = resample(rows, ["list_id", "series"], width).select("list_id", "series", "bucket_start", "mean_wait")
-    return out.withColumn("granularity", F.lit(caption))
+        sums = bucket_sums(local, ["entity_id"], width).join(ids, "entity_id", "inner").join(series, "entity_id")
+        means = sums.groupBy("list_id", "series", "bucket_start").agg(
+            _mean_of_sums(F.sum("_sum"), F.sum("_n")))
+        out = fill_gaps(means, ["list_id", "series"], width)
+    return out.select("list_id", "series", "bucket_start", "mean_wait").withColumn("granularity", F.lit(caption))
 
 
 RESAMPLE_TREND_SQL = TYPED_LOG_CTE + """
