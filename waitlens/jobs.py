@@ -557,3 +557,8 @@ def profile_clusters(spark: SparkSession, tables_dir: str, k: int = clusters.DEF
     """Rides grouped by the shape of their hourly congestion profile (k-means)."""
     ws.prepare(spark)
     return clusters.profile_clusters(_readings(spark, tables_dir), k)
+
+
+def forecast_scores(spark: SparkSession, tables_dir: str, holdout_days: int = forecast.DEFAULT_HOLDOUT_DAYS) -> DataFrame:
+    """Per ride, mean absolute and root-mean-square error of the seasonal forecast on the held-out days."""
+    return forecast.forecast_scores(wait_forecast(spark, tables_dir, holdout_days))
