@@ -153,3 +153,38 @@ def test_data_availability_states(spark):
     assert out[dt.date(2024, 1, 17)] == (1, 0, "only_null_waits")
     assert out[dt.date(2024, 1, 16)][2] == "has_readings"
     assert dt.date(2024, 1, 14) in out and len(out) == 4
+
+
+def test_resolve_selection_switches(spark):
+    order = catalog.selection_order(fx.log(spark), fx.tiers(spark), fx.labels(spark))
+    default = [r.entity_name for r in catalog.resolve_selection(order).orderBy("position").collect()]
+    assert default == ["Beta", "Gamma"]
+    everything = catalog.resolve_selection(order, select_all=True).orderBy("position").collect()
+    assert [r.entity_name for r in everything] == ["Beta", "Gamma", "Delta", "Alpha"]
+    assert [r.position for r in everything] == [1, 2, 3, 4]
+    mixed = catalog.resolve_selection(order, tiers_on={"planned": False}, names_on={"Alpha": True})
+    assert [r.entity_name for r in mixed.orderBy("position").collect()] == ["Beta", "Alpha"]
+
+
+def test_selection_filter_empty_keeps_all(spark):
+    log = fx.log(spark)
+    assert catalog.selection_filter(log, None).count() == 12
+    assert catalog.selection_filter(log, fx.watch_list(spark, []).select("entity_name")).count() == 12
+    picked = catalog.selection_filter(log, fx.watch_list(spark, ["Beta", "Beta", "Omega"]))
+    assert sorted(r.obs_id for r in picked.collect()) == [5, 8, 10]
+
+
+def test_priority_names(spark):
+    assert sorted(r.entity_name for r in catalog.priority_names(fx.tiers(spark)).collect()) == ["Beta", "Gamma",
+                                                                                               "Omega"]
+
+
+def test_minute_caption(spark):
+    df = spark.sql("SELECT timestamp_ntz'2024-01-15 09:07:59' AS t")
+    assert df.select(tf.minute_caption("t").alias("c")).first().c == "2024-01-15 09:07"
+
+
+def test_select_all_off_keeps_only_switched_names(spark):
+    order = catalog.selection_order(fx.log(spark), fx.tiers(spark), fx.labels(spark))
+    out = catalog.resolve_selection(order, select_all=False, tiers_on={"ep": True}, names_on={"Alpha": True})
+    assert [r.entity_name for r in out.orderBy("position").collect()] == ["Beta", "Alpha"]

@@ -119,6 +119,12 @@ def slot_caption(ts) -> Column:
                     F.lpad(F.minute(t).cast("string"), 2, "0"))
 
 
+def minute_caption(ts) -> Column:
+    """``yyyy-MM-dd HH:mm`` caption of a timestamp (report time to the minute)."""
+    t = _col(ts)
+    return F.concat(date_of(t).cast("string"), F.lit(" "), slot_caption(t))
+
+
 def seconds_between(later, earlier) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (TIMESTAMP_NTZ), as BIGINT."""
     return F.timestamp_diff("SECOND", _col(earlier), _col(later)).cast("bigint")

@@ -172,3 +172,42 @@ SELECT CAST(row_number() OVER (ORDER BY group_rank, entity_name) AS INTEGER) AS
        entity_name, group_rank, tier, group_rank <= 3 AS default_selected
 FROM grouped
 """
+
+
+def priority_names(tiers: DataFrame) -> DataFrame:
+    """Distinct names of all priority tiers."""
+    return tiers.select("entity_name").distinct()
+
+
+def resolve_selection(order: DataFrame, select_all: bool | None = None, tiers_on: dict | None = None,
+                      names_on: dict | None = None) -> DataFrame:
+    """The selected names, in display order, from the defaults and the user's switches.
+
+    ``order`` is :func:`selection_order`.  A name is selected by its own switch
+    in ``names_on`` if given, else by its tier's switch in ``tiers_on`` (keyed
+    by tier text), else by ``select_all``, else by its default (tiered names).
+    Returns ``entity_name, position`` renumbered 1.. over the selected names.
+    """
+    def switch_map(values: dict | None, key: str):
+        if not values:
+            return F.lit(None).cast("boolean")
+        pairs = [x for k, v in values.items() for x in (F.lit(k), F.lit(bool(v)))]
+        return F.element_at(F.create_map(*pairs), F.col(key))
+
+    decided = F.coalesce(switch_map(names_on, "entity_name"),
+                         F.when(F.col("tier").isNotNull(), switch_map(tiers_on, "tier")),
+                         F.lit(select_all).cast("boolean"),
+                         F.col("default_selected"))
+    chosen = order.where(decided)
+    return ranked(chosen, ["position"]).select("entity_name", "position")
+
+
+def selection_filter(rows: DataFrame, selection: DataFrame | None, name_col: str = "entity_name") -> DataFrame:
+    """Rows whose feed name is selected; an empty or missing selection keeps every row.
+
+    The emptiness test reads at most one row of the selection.
+    """
+    if selection is None or selection.isEmpty():
+        return rows
+    names = bounded_broadcast(selection.select(F.col("entity_name").alias("_selected")).distinct())
+    return rows.join(names, rows[name_col] == names["_selected"], "left_semi")
