@@ -14,7 +14,7 @@ from waitlens.functions import time as tf
 from waitlens.sources.dims import bounded_broadcast
 
 #: DuckDB statement of the typed log and the labelled readings, shared by the
-#: reference statements of the reports.
+#: DuckDB statements that state what each report returns.
 TYPED_LOG_CTE = """
 WITH log AS (
   SELECT obs_id, attraction_id AS entity_id, attraction_name AS entity_name, wait_minutes, status,
