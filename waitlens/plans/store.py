@@ -161,3 +161,17 @@ SELECT (SELECT b FROM base) + (o.poll_id << 20) + f.item_pos, f.entity_id, f.ent
 FROM fields f JOIN outcomes o ON o.poll_id = f.poll_id
 WHERE o.reason IS NULL AND f.kept
 """
+
+
+def scan_table_local_days(spark: SparkSession, path: str, first_day, last_day,
+                          offset_hours: int = tf.LOCAL_OFFSET_HOURS) -> DataFrame:
+    """Rows of a stored observation table (partitioned by obs_date) on local dates first_day..last_day.
+
+    The UTC bounds of the local days are applied to ``observed_at`` and the UTC
+    dates they span to ``obs_date``, so only those partitions are listed and read.
+    """
+    start, end = tf.local_day_bounds_utc(first_day, last_day, offset_hours)
+    rows = spark.read.schema(OBSERVATION_SCHEMA).parquet(path)
+    return rows.where(F.col("obs_date").between(F.lit(start.date()), F.lit(end.date()))
+                      & (F.col("observed_at") >= F.lit(start).cast("timestamp_ntz"))
+                      & (F.col("observed_at") < F.lit(end).cast("timestamp_ntz"))).select(*OBSERVATION_COLUMNS)
