@@ -101,11 +101,10 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
     per_poll = d.groupBy("poll_id").agg(
         F.min_by(first, F.col("landed_at")).alias("p"),
         F.count(F.lit(1)).alias("deliveries"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max(tf.seconds_between("landed_at", "received_at")).alias("max_landing_delay_s"))
+        F.min("landed_at").alias("first_landed_at"))
     return per_poll.select(
         "poll_id", "p.feed_id", "p.received_at", "p.http_status", "deliveries", "first_landed_at",
-        "max_landing_delay_s", "p.has_body", "p.is_json",
+        "p.has_body", "p.is_json",
         F.when(F.col("p.is_json"), F.col("p._n_items")).cast("int").alias("item_count"),
         "p.reason",
         F.coalesce(F.col("p.reason").isin(*REJECT_REASONS), F.lit(False)).alias("rejected"),
@@ -181,7 +180,11 @@ def poll_counts(polls: DataFrame) -> DataFrame:
 
 
 def feed_health_daily(polls: DataFrame, offset_hours: int = tf.LOCAL_OFFSET_HOURS) -> DataFrame:
-    """Daily polling health per feed: counts over distinct polls, landing delay and longest gap."""
+    """Daily polling health per feed: counts over distinct polls, landing delay and longest gap.
+
+    Counts use each poll once (its first landed copy); the landing delay and
+    the gaps between polls use every landed row, read without its body.
+    """
     out = poll_outcomes(polls).withColumn("local_date", tf.local_date("received_at", offset_hours))
     counts = out.groupBy("feed_id", "local_date").agg(
         F.count(F.lit(1)).alias("polls"),
@@ -189,16 +192,19 @@ def feed_health_daily(polls: DataFrame, offset_hours: int = tf.LOCAL_OFFSET_HOUR
         F.count_if(F.col("has_body") & ~F.col("is_json")).alias("not_json"),
         F.count_if(F.col("rejected")).alias("rejected"),
         F.count_if(F.col("reason") == EMPTY_REASON).alias("empty"),
-        F.count_if(F.col("deliveries") > 1).alias("redelivered"),
-        F.max("max_landing_delay_s").alias("max_landing_delay_s"))
-    times = out.select("feed_id", "local_date", "received_at").distinct()
+        F.count_if(F.col("deliveries") > 1).alias("redelivered"))
+    landed = polls.select("feed_id", "received_at", "landed_at",
+                          tf.local_date("received_at", offset_hours).alias("local_date"))
+    delays = landed.groupBy("feed_id", "local_date").agg(
+        F.max(tf.seconds_between("landed_at", "received_at")).alias("max_landing_delay_s"))
+    times = landed.select("feed_id", "local_date", "received_at").distinct()
     w = Window.partitionBy("feed_id", "local_date").orderBy("received_at")
     gaps = (times.withColumn("_gap", tf.seconds_between("received_at", F.lag("received_at").over(w)))
             .groupBy("feed_id", "local_date").agg(F.max("_gap").alias("max_gap_s")))
-    return counts.join(gaps, ["feed_id", "local_date"], "left").select(
-        "feed_id", "local_date", "polls", "failed", "not_json", "rejected", "empty", "redelivered",
-        F.col("max_landing_delay_s").cast("bigint").alias("max_landing_delay_s"),
-        F.col("max_gap_s").cast("bigint").alias("max_gap_s"))
+    return (counts.join(delays, ["feed_id", "local_date"], "left").join(gaps, ["feed_id", "local_date"], "left")
+            .select("feed_id", "local_date", "polls", "failed", "not_json", "rejected", "empty", "redelivered",
+                    F.col("max_landing_delay_s").cast("bigint").alias("max_landing_delay_s"),
+                    F.col("max_gap_s").cast("bigint").alias("max_gap_s")))
 
 
 #: DuckDB statement of the first landed copy of each poll, its decoded items and its outcome.
@@ -303,7 +309,8 @@ FEED_HEALTH_DAILY_SQL = POLL_OUTCOMES_CTE + """
   SELECT feed_id, local_date, max(date_diff('second', prev_at, received_at)) AS max_gap_s
   FROM (SELECT feed_id, local_date, received_at,
                lag(received_at) OVER (PARTITION BY feed_id, local_date ORDER BY received_at) AS prev_at
-        FROM (SELECT DISTINCT feed_id, local_date, received_at FROM days))
+        FROM (SELECT DISTINCT feed_id, CAST(received_at + INTERVAL 9 HOUR AS DATE) AS local_date, received_at
+              FROM feed_polls))
   GROUP BY ALL)
 SELECT d.feed_id, d.local_date, count(*) AS polls,
        count(*) FILTER (WHERE NOT has_body) AS failed,
