@@ -19,7 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -34,9 +33,13 @@ def build_session(master: str | None = None, app_name: str = "waitlens", conf: d
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that change results (UTC) or robustness on an existing session."""
+    """Pin the session time zone to UTC.
+
+    waitlens' own expressions do not depend on it; the pin keeps anything a
+    caller adds on top consistent.  Partition overwrites are requested per write,
+    so the session's overwrite mode is left alone.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 
