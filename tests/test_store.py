@@ -27,9 +27,9 @@ def test_create_twice_keeps_rows_and_append_keeps_repeats(spark, tmp_path):
 def test_rerun_replaces_only_covered_days(spark, tmp_path):
     out_dir = str(tmp_path / "reports")
     readings = labelled_readings(fx.log(spark), fx.no_labels(spark))
-    first = store.daily_reports(spark, readings, out_dir)
-    again = store.daily_reports(spark, readings, out_dir)
-    assert normalise(first.collect()) == normalise(again.collect())
+    first = store.daily_reports(spark, readings, out_dir).collect()
+    again = store.daily_reports(spark, readings, out_dir).collect()
+    assert normalise(first) == normalise(again)
     one_day = readings.where(F.col("local_date") == fx.DAY).where(F.col("entity_id") == "a")
     after = store.daily_reports(spark, one_day, out_dir)
     days = {r.local_date: r for r in after.collect() if r.local_date != fx.DAY}
