@@ -118,3 +118,15 @@ def test_payload_items_keep_every_type(spark):
     got = [(r.item_pos, r.entity_id, r.entity_type, r.status, r.status_missing)
            for r in ingest.payload_items(polls).orderBy("item_pos").collect()]
     assert got == [(0, "a", "ATTRACTION", "OPERATING", False), (1, None, "RESTAURANT", None, False)]
+
+
+def test_json_lines_landing_reads_like_parquet(spark, tmp_path):
+    path = str(tmp_path / "landed")
+    rows = [(1, "feed", RECEIVED, RECEIVED, 200, body(item())), (2, "feed", RECEIVED, RECEIVED, None, None)]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.json(path)
+    from waitlens.sources.polls import read_polls_json
+
+    polls = read_polls_json(spark, path)
+    assert polls.schema == ENVELOPE_SCHEMA
+    got = {r.poll_id: r.reason for r in ingest.poll_outcomes(polls).collect()}
+    assert got == {1: None, 2: "fetch_failed"}

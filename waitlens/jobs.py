@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from waitlens import session as ws
 from waitlens.functions import time as tf
 from waitlens.operators import aggregates as agg
-from waitlens.operators import catalog, history, quality, sequences, snapshot
+from waitlens.operators import catalog, history, ingest, quality, sequences, snapshot
 from waitlens.operators.enrich import labelled_readings
-from waitlens.operators import ingest
 from waitlens.plans import board, clusters, forecast, heatmap, store, timetable, trend
 from waitlens.sources import dims
 from waitlens.sources import log as logsrc

@@ -40,9 +40,6 @@ ITEM_POS_BITS = 20
 REJECT_REASONS = ("fetch_failed", "not_json", "live_data_null", "missing_field", "status_null")
 EMPTY_REASON = "empty"
 
-OBSERVATION_FIELDS = ("item_pos", "entity_id", "entity_name", "wait_minutes", "status")
-
-
 def _kept_item(item):
     return pf.is_observed_type(item)
 

@@ -25,9 +25,6 @@ from waitlens.sources.log import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 #: Column telling stored-log rows ('log') from rows ingested from polls ('poll').
 SOURCE_COLUMN = "source"
 
-LOG_TABLE_SCHEMA = T.StructType(OBSERVATION_SCHEMA.fields + [T.StructField(SOURCE_COLUMN, T.StringType())])
-
-
 def create_log_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the observation table if it does not exist; an existing table keeps its rows."""
     spark.sql(f"""
