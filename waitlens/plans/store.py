@@ -36,13 +36,18 @@ def create_log_table(spark: SparkSession, table: str, location: str) -> None:
         LOCATION '{location}'""")
 
 
+#: Order of rows inside written files: by date, ride and time, so each row group
+#: covers few rides and Parquet statistics can skip the rest on single-ride reads.
+CLUSTER_COLUMNS = ("entity_id", "observed_at")
+
+
 def append_to_log(spark: SparkSession, rows: DataFrame, table: str, source: str) -> None:
     """Append typed observation rows (without deduplication) in one committed insert."""
-    columns = [c for c in spark.table(table).columns]
+    columns = spark.table(table).columns
     out = rows.withColumn(SOURCE_COLUMN, F.lit(source))
     if "obs_date" not in rows.columns:
         out = out.withColumn("obs_date", tf.date_of("observed_at"))
-    out.select(*columns).write.insertInto(table)
+    out.select(*columns).sortWithinPartitions("obs_date", *CLUSTER_COLUMNS).write.insertInto(table)
 
 
 def read_log_table(spark: SparkSession, table: str) -> DataFrame:
@@ -74,8 +79,13 @@ def append_polls_to_log(spark: SparkSession, typed: DataFrame, outcomes: DataFra
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows are ordered within each task by the partition column and, where
+    present, by ride and time (see ``CLUSTER_COLUMNS``).
+    """
+    order = [partition_col, *[c for c in CLUSTER_COLUMNS if c in df.columns]]
+    (df.sortWithinPartitions(*order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).parquet(path))
 
 
