@@ -64,6 +64,18 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     assert normalise(sagg.read_daily_stats(spark, table).collect()) == normalise(sagg.daily_stats(log).collect())
 
 
+def test_half_written_version_is_ignored_and_replayed(spark, scratch):
+    log, table = fx.log(spark), f"{scratch}/daily"
+    first, second = log.where(F.col("obs_id") <= 6), log.where(F.col("obs_id") > 6)
+    sagg.upsert_daily_stats(first, 0, table)
+    # A crash left rows of the second batch behind before the version was committed.
+    partial = sagg.daily_stats(second).limit(1).withColumn("version", F.lit(1).cast("bigint"))
+    partial.write.mode("append").partitionBy("local_date", "version").parquet(table)
+    assert normalise(sagg.read_daily_stats(spark, table).collect()) == normalise(sagg.daily_stats(first).collect())
+    sagg.upsert_daily_stats(second, 1, table)
+    assert normalise(sagg.read_daily_stats(spark, table).collect()) == normalise(sagg.daily_stats(log).collect())
+
+
 def test_stream_ingest_equals_batch_with_late_and_repeated_polls(spark, scratch):
     # made-up responses; poll 2 lands twice, poll 4 lands hours late, poll 3 is undecodable
     t0 = dt.datetime(2024, 1, 15, 0, 0, 0)
@@ -89,15 +101,11 @@ def test_stream_ingest_equals_batch_with_late_and_repeated_polls(spark, scratch)
                F.col("landed_at") > F.lit(cut[1])]]
     for parts in rounds:
         _land(polls, landing, parts)
-        qs = sing.start_ingest(spark, landing, f"{work}/log", f"{work}/rej", f"{work}/ck", available_now=True,
-                               max_files_per_trigger=1)
-        qs.append(sing.start_poll_counts(spark, landing, f"{work}/counts", f"{work}/ck", available_now=True,
-                                         max_files_per_trigger=1))
-        _drain(qs)
-    got = sing.read_ingested(spark, f"{work}/log").drop("obs_date")
+        _drain([sing.start_ingest(spark, landing, f"{work}/polls", f"{work}/ck", available_now=True, max_files_per_trigger=1)])
+    got = sing.read_ingested(spark, f"{work}/polls").drop("obs_date")
     assert normalise(got.collect()) == normalise(ingest.ingest_payloads(polls).collect())
-    rej = spark.read.parquet(f"{work}/rej")
-    want_rej = ingest.rejected_polls(polls).where(F.col("rejected"))
+    rej = sing.read_rejected(spark, f"{work}/polls")
+    want_rej = ingest.rejected_polls(polls).where(F.col("rejected")).drop("rejected")
     assert normalise(rej.collect()) == normalise(want_rej.collect())
-    counts = spark.read.parquet(f"{work}/counts")
+    counts = sing.read_counts(spark, f"{work}/polls")
     assert normalise(counts.collect()) == normalise(ingest.poll_counts(polls).collect())

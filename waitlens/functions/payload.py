@@ -20,9 +20,6 @@ MISSING_STATUS = "UNKNOWN"
 #: Status that counts as open.
 OPERATING = "OPERATING"
 
-#: Characters JSON allows between tokens.
-JSON_WHITESPACE = " \t\n\r"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,18 +28,16 @@ def _col(c) -> Column:
 def parse_body(body) -> Column:
     """The body as a VARIANT when it is one valid JSON document, else NULL.
 
-    ``try_parse_json`` stops after the first complete value, so text that trails
-    a closed object or array is also rejected by checking that the last
-    non-blank character closes what the first one opened.
+    ``try_parse_json`` stops after the first complete value.  So the body is parsed
+    as the first of two array elements, the other being its own hash: whatever
+    trails the document, or closes it early, keeps the hash from being the second.
+    Of a repeated key the last value counts (``spark.sql.variant.allowDuplicateKeys``).
     """
     b = _col(body)
-    blanks = F.lit(JSON_WHITESPACE)
-    head = F.substring(F.ltrim(F.substring(b, 1, 64), blanks), 1, 1)
-    tail = F.substring(F.rtrim(F.substring(b, -64, 64), blanks), -1, 1)
-    closes = (F.when(head == "{", tail == "}")
-              .when(head == "[", tail == "]")
-              .otherwise(F.lit(True)))
-    return F.when(closes, F.try_parse_json(b))
+    mark = F.xxhash64(b)
+    pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(","), mark, F.lit("]")))
+    whole = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def field(v, path: str) -> Column:

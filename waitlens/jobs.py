@@ -139,6 +139,19 @@ def selection_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.selection_order(_log(spark, tables_dir), _tiers(spark, tables_dir), _labels(spark, tables_dir))
 
 
+#: Switches of the standard selection: no runner-up rides, but two names by themselves.
+STANDARD_TIERS = {"runner_up": False}
+STANDARD_NAMES = {"Character Greeting": True, "Captain\u2019s Voyage": True}
+
+
+def resolve_selection(spark: SparkSession, tables_dir: str, select_all: bool | None = None,
+                      tiers_on: dict | None = STANDARD_TIERS, names_on: dict | None = STANDARD_NAMES) -> DataFrame:
+    """The rides that reports show under the given switches, with their labels, in display order."""
+    chosen = catalog.resolve_selection(selection_order(spark, tables_dir), select_all, tiers_on, names_on)
+    return chosen.join(_labels(spark, tables_dir), "entity_name", "left").select(
+        "position", "entity_name", F.coalesce("label", "entity_name").alias("label"))
+
+
 # ---------------------------------------------------------------- history
 
 
@@ -283,7 +296,7 @@ def current_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 def board_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open count, longest and mean wait of the current board."""
     ws.prepare(spark)
-    return board.board_kpis(board.current_board(_log(spark, tables_dir), _labels(spark, tables_dir)))
+    return board.board_kpis(board.open_rows(_log(spark, tables_dir)))
 
 
 def watch_list_board(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,30 +478,36 @@ def _await(queries) -> None:
         q.awaitTermination()
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
-                  available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest landed polls as a stream into the observation log (rejects kept apart)."""
+def _ingested(spark: SparkSession, tables_dir: str, landing: str | None, work_dir: str | None, available_now: bool,
+              max_files_per_trigger: int | None) -> str:
+    """Run streaming ingestion and return the folder of its tables."""
     ws.prepare(spark)
     work = _stream_dirs(spark, "stream_ingest", work_dir)
-    queries = s_ingest.start_ingest(spark, landing or table_path(tables_dir, "feed_polls"), f"{work}/log",
-                                    f"{work}/rejected", f"{work}/checkpoints", available_now=available_now,
-                                    max_files_per_trigger=max_files_per_trigger)
+    query = s_ingest.start_ingest(spark, landing or table_path(tables_dir, "feed_polls"), f"{work}/tables",
+                                  f"{work}/checkpoints", available_now=available_now,
+                                  max_files_per_trigger=max_files_per_trigger)
     if available_now:
-        _await(queries)
-    return s_ingest.read_ingested(spark, f"{work}/log").drop("obs_date")
+        _await([query])
+    return f"{work}/tables"
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest landed polls as a stream into the observation log (rejects kept apart)."""
+    tables = _ingested(spark, tables_dir, landing, work_dir, available_now, max_files_per_trigger)
+    return s_ingest.read_ingested(spark, tables).drop("obs_date")
+
+
+def stream_rejected_polls(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rejected polls and their reasons, once per poll, as landed responses stream in."""
+    return s_ingest.read_rejected(spark, _ingested(spark, tables_dir, landing, work_dir, available_now, max_files_per_trigger))
 
 
 def stream_poll_counts(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Saved and operating counts per poll, once per poll, as landed responses stream in."""
-    ws.prepare(spark)
-    work = _stream_dirs(spark, "stream_poll_counts", work_dir)
-    q = s_ingest.start_poll_counts(spark, landing or table_path(tables_dir, "feed_polls"), f"{work}/counts",
-                                   f"{work}/checkpoints", available_now=available_now,
-                                   max_files_per_trigger=max_files_per_trigger)
-    if available_now:
-        _await([q])
-    return spark.read.parquet(f"{work}/counts")
+    return s_ingest.read_counts(spark, _ingested(spark, tables_dir, landing, work_dir, available_now, max_files_per_trigger))
 
 
 def stream_latest(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,

@@ -126,11 +126,19 @@ def payload_items(polls: DataFrame) -> DataFrame:
         pf.text(x, "status").alias("status"),
         pf.field(x, "status").isNull().alias("status_missing"),
         pf.standby_wait(x).alias("standby_wait")))
-    first = d.where(F.col("_items").isNotNull()).select("poll_id", "landed_at", audit.alias("items")) \
-        .groupBy("poll_id").agg(F.min_by("items", F.col("landed_at")).alias("items"))
+    # The first landed copy counts even if it cannot be decoded; it then has no items.
+    first = d.select("poll_id", "landed_at", F.struct(audit.alias("items")).alias("copy")) \
+        .groupBy("poll_id").agg(F.min_by("copy", F.col("landed_at")).alias("copy")).select("poll_id", "copy.items")
     return first.select("poll_id", F.explode("items").alias("it")).select("poll_id", "it.*")
 
 
+def row_key(poll_id, item_pos):
+    """obs_id of an item; an error for polls or items beyond the numbers that fit."""
+    fits = poll_id.between(0, (1 << (63 - ITEM_POS_BITS)) - 1) & (item_pos < (1 << ITEM_POS_BITS))
+    key = (F.shiftleft(poll_id, ITEM_POS_BITS) + item_pos).cast("bigint")
+    return F.when(fits, key).otherwise(F.raise_error(F.concat(F.lit("no row key for item "), item_pos, F.lit(" of poll "), poll_id)))
+
+
 def observations_from(outcomes: DataFrame) -> DataFrame:
     """Observation rows of accepted polls (``outcomes`` as from :func:`poll_outcomes`)."""
     rows = outcomes.where(F.col("reason").isNull()).select(
@@ -138,7 +146,7 @@ def observations_from(outcomes: DataFrame) -> DataFrame:
     return rows.select(
         "poll_id",
         F.col("it.item_pos").cast("int").alias("item_pos"),
-        (F.shiftleft(F.col("poll_id"), ITEM_POS_BITS) + F.col("it.item_pos")).cast("bigint").alias("obs_id"),
+        row_key(F.col("poll_id"), F.col("it.item_pos")).alias("obs_id"),
         F.col("it.entity_id").alias("entity_id"),
         F.col("it.entity_name").alias("entity_name"),
         F.col("it.wait_minutes").alias("wait_minutes"),

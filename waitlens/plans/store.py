@@ -2,8 +2,9 @@
 
 The log is a Parquet table partitioned by ``obs_date`` (UTC date), so period
 reports read only the partitions they cover.  Appends go through Spark's
-output committer: the rows of one insert (one poll, or one batch of polls)
-become visible together or not at all, and an append never deduplicates.
+output committer: a failed insert leaves no rows behind, though a reader that
+looks while files move into place can see part of one.  An append to the table
+never deduplicates.
 
 Daily reports are written partitioned by ``local_date`` with dynamic partition
 overwrite, so rerunning a report for some days replaces those days and leaves
@@ -12,15 +13,16 @@ the others alone.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waitlens.functions import time as tf
 from waitlens.operators import aggregates as agg
-from waitlens.operators.ingest import POLL_OUTCOMES_CTE, observations_from
+from waitlens.operators.ingest import POLL_OUTCOMES_CTE, counts_from, observations_from, rejected_from
 from waitlens.plans import heatmap, timetable
-from waitlens.sources.log import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
+from waitlens.sources.log import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, read_or_empty
 
 #: Column telling stored-log rows ('log') from rows ingested from polls ('poll').
 SOURCE_COLUMN = "source"
@@ -121,6 +123,8 @@ FROM wait_log
 """
 
 
+POLL_KEY_SCHEMA = T.StructType([T.StructField("poll_id", T.LongType())])
+
 #: Layout of observation rows written by poll ingestion (the log columns plus their poll key).
 INGESTED_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -129,27 +133,37 @@ INGESTED_SCHEMA = T.StructType([
 ])
 
 
+def append_new_polls(rows: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Append the rows of polls that the table at ``path`` does not hold yet."""
+    held = read_or_empty(rows.sparkSession, path, POLL_KEY_SCHEMA).distinct()
+    fresh = rows.join(held, "poll_id", "left_anti").select(*rows.columns)
+    if partition_col is None:
+        fresh.write.mode("append").parquet(path)
+        return
+    order = [partition_col, *[c for c in CLUSTER_COLUMNS if c in rows.columns]]
+    (fresh.hint("rebalance", partition_col).sortWithinPartitions(*order)
+     .write.mode("append").partitionBy(partition_col).parquet(path))
+
+
 def ingest_polls(spark: SparkSession, outcomes: DataFrame, out_dir: str) -> DataFrame:
-    """Write accepted rows to ``out_dir/log`` (by obs_date), per-poll counts and rejected polls.
+    """Append accepted rows to ``out_dir/log`` (by obs_date), rejected polls and, last, per-poll counts.
 
     ``outcomes`` is :func:`waitlens.operators.ingest.poll_outcomes` of the
     landed polls; it is kept in memory (spilling to disk) while the three
-    outputs are written, so responses are decoded once.  Rerunning over the
-    same polls rewrites the same partitions with the same rows and keys.
+    outputs are written, so responses are decoded once.  Polls with a count are
+    done, and a later copy of them adds nothing.  After a run that stopped halfway,
+    the next one over the same polls adds what is missing.
     """
-    from pyspark import StorageLevel
-
-    from waitlens.operators.ingest import counts_from, rejected_from
-
-    outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
+    done = read_or_empty(spark, f"{out_dir}/poll_counts", POLL_KEY_SCHEMA).distinct()
+    outcomes = outcomes.join(done, "poll_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = observations_from(outcomes).withColumn("obs_date", tf.date_of("observed_at"))
-        write_partitioned(rows.select(*INGESTED_SCHEMA.fieldNames()), f"{out_dir}/log", "obs_date")
-        counts_from(outcomes).write.mode("overwrite").parquet(f"{out_dir}/poll_counts")
-        rejected_from(outcomes).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+        append_new_polls(rows.select(*INGESTED_SCHEMA.fieldNames()), f"{out_dir}/log", "obs_date")
+        append_new_polls(rejected_from(outcomes), f"{out_dir}/rejected")
+        append_new_polls(counts_from(outcomes), f"{out_dir}/poll_counts")
     finally:
         outcomes.unpersist()
-    return read_partitioned(spark, f"{out_dir}/log", INGESTED_SCHEMA)
+    return read_or_empty(spark, f"{out_dir}/log", INGESTED_SCHEMA)
 
 
 #: Stored rows, then poll rows keyed past the largest stored obs_id.

@@ -117,19 +117,34 @@ def watch_list_timetable(log: DataFrame, watch_lists: DataFrame, labels: DataFra
         "list_id", "local_date", "slot", "label", "column_pos", "is_footer", "mean_wait")
 
 
+def column_names(labels: list[str], taken: tuple[str, ...]) -> list[str]:
+    """The labels, with a number added where a name is taken already in any case."""
+    used, names = {name.lower() for name in taken}, []
+    for label in labels:
+        name, n = label, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{label} ({n})"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def slot_pivot(list_timetable: DataFrame) -> DataFrame:
     """One list's day of :func:`watch_list_timetable` as a wide table.
 
     ``list_timetable`` must hold a single (list_id, local_date).  Columns are
     ``slot``, ``caption`` and one column per label in selection order; labels
     without readings that day are absent; the footer is the last row (slot NULL).
+    Labels that differ only in case get a number, as column names ignore case.
     """
-    columns = [r["label"] for r in list_timetable.select("label", "column_pos").distinct()
-               .orderBy("column_pos").collect()]
-    wide = (list_timetable.groupBy("slot", "is_footer").pivot("label", columns).agg(F.first("mean_wait")))
+    columns = list_timetable.select("column_pos", "label").distinct().orderBy("column_pos").collect()
+    places = [r["column_pos"] for r in columns]
+    wide = list_timetable.groupBy("slot", "is_footer").pivot("column_pos", places).agg(F.first("mean_wait"))
     wide = wide.withColumn("caption", F.when(F.col("is_footer"), F.lit(FOOTER_CAPTION))
                            .otherwise(tf.slot_caption("slot")))
-    return wide.select("slot", "caption", *[F.col(f"`{c}`") for c in columns]).orderBy(
+    names = column_names([r["label"] for r in columns], ("slot", "caption"))
+    return wide.select("slot", "caption", *[F.col(f"`{p}`") for p in places]).toDF("slot", "caption", *names).orderBy(
         F.col("slot").asc_nulls_last())
 
 

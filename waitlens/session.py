@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -33,13 +34,14 @@ def build_session(master: str | None = None, app_name: str = "waitlens", conf: d
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and let feed responses repeat a key.
 
     waitlens' own expressions do not depend on it; the pin keeps anything a
     caller adds on top consistent.  Partition overwrites are requested per write,
     so the session's overwrite mode is left alone.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -57,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running waitlens jobs")
     folder = tempfile.mkdtemp(prefix="waitlens-")
     sc.setCheckpointDir(folder)

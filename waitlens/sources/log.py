@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +68,14 @@ def typed_log(stored: DataFrame) -> DataFrame:
     )
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet rows at ``path``; empty when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def restrict_stored_period(stored: DataFrame, start: dt.datetime | None = None,
                            end: dt.datetime | None = None, end_inclusive: bool = True) -> DataFrame:
     """Keep stored rows with start <= fetched_at <= end (or < end), compared on the text.
@@ -79,7 +88,8 @@ def restrict_stored_period(stored: DataFrame, start: dt.datetime | None = None,
         cond = cond & (F.col("fetched_at") >= F.lit(tf.as_text_bound(start)))
     if end is not None:
         bound = F.lit(tf.as_text_bound(end))
-        cond = cond & ((F.col("fetched_at") <= bound) if end_inclusive else (F.col("fetched_at") < bound))
+        # The text has whole seconds: with a fraction in the end, its own second is still inside.
+        cond = cond & ((F.col("fetched_at") <= bound) if end_inclusive or end.microsecond else (F.col("fetched_at") < bound))
     return stored.where(cond)
 
 

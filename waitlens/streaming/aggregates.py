@@ -122,12 +122,12 @@ def start_slot_sums(spark: SparkSession, source_dir: str, table_dir: str, checkp
 
 
 def read_daily_stats(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, DAILY_STATS_SCHEMA)
+    return read_table(spark, table_dir, DAILY_STATS_SCHEMA, "local_date")
 
 
 def read_slot_means(spark: SparkSession, table_dir: str) -> DataFrame:
     """Slot means (0 decimals, halves to even) and counts from the stored sums."""
-    sums = read_table(spark, table_dir, SLOT_SUMS_SCHEMA)
+    sums = read_table(spark, table_dir, SLOT_SUMS_SCHEMA, "local_date")
     return sums.select("local_date", "slot", "label",
                        bands.round_half_even(F.col("wait_sum") / F.col("readings"), 0).alias("mean_wait"),
                        "readings")

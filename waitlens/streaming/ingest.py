@@ -1,148 +1,51 @@
 """Continuous ingestion of landed polls into the observation log.
 
-Landed responses are read as a file stream with the fixed envelope schema and
-decoded row by row (no shuffle) into compact per-item rows.  A small stateful
-operator keyed by ``poll_id`` then emits, the first time a poll is seen, the
-rows of its earliest-landed copy in that micro-batch, and remembers the poll, so
-a poll landed again later adds nothing.  There is no watermark: a poll landing
-hours or days late is still ingested, at the price of remembering every poll id
-(one flag each, in the state store).
-
-Accepted rows go to a file sink partitioned by obs_date and rejected polls
-(with their reason) to a second file sink; per-poll counts can run as a third
-query.  File
-sinks commit each micro-batch through their metadata log, so a reader of the
-sink folder never sees part of a batch (and so never part of a poll), and a
-restarted query resumes from its checkpoint without loss or duplicates.
+Landed responses are read as a file stream.  Each micro-batch is judged like a
+batch of polls (the earliest-landed copy of each poll counts) and appended to
+three tables: observation rows by date, polls without rows, and per-poll counts.
+A poll is done once its count is written, so a copy that lands later adds
+nothing, however late, and a batch replayed after a crash adds what was missing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from waitlens.functions import time as tf
-from waitlens.functions.payload import OPERATING
-from waitlens.operators import ingest
-from waitlens.plans.store import INGESTED_SCHEMA
+from waitlens.operators.ingest import poll_outcomes
+from waitlens.plans.store import INGESTED_SCHEMA, ingest_polls
+from waitlens.sources.log import read_or_empty
 from waitlens.sources.polls import stream_polls
 
 #: The collector's poll interval, used as the default trigger.
 POLL_INTERVAL = "300 seconds"
 
 
-#: Flat per-item rows of one landed copy of a poll (poll-level fields repeated on each
-#: row; a poll without kept items has one row with NULL item fields).
-FLAT_SCHEMA = T.StructType([
-    T.StructField("poll_id", T.LongType()),
-    T.StructField("landed_at", T.TimestampNTZType()),
-    T.StructField("feed_id", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("http_status", T.IntegerType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("rejected", T.BooleanType()),
-    T.StructField("item_pos", T.IntegerType()),
-    T.StructField("entity_id", T.StringType()),
-    T.StructField("entity_name", T.StringType()),
-    T.StructField("wait_minutes", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-])
-
-#: The chosen copy's rows, with the poll's counts and a flag on exactly one row per poll.
-CHOSEN_SCHEMA = T.StructType(FLAT_SCHEMA.fields + [
-    T.StructField("saved", T.LongType()),
-    T.StructField("operating", T.LongType()),
-    T.StructField("poll_row", T.BooleanType()),
-])
-
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-OBSERVATION_ITEM_FIELDS = ("item_pos", "entity_id", "entity_name", "wait_minutes", "status")
-
-
-def first_copy_once(key, frames, state):
-    """Emit the earliest-landed copy of a poll the first time the poll is seen; later copies add nothing."""
-    import pandas as pd
-
-    if state.exists:
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    first = pdf[pdf["landed_at"] == pdf["landed_at"].min()]
-    first = first[first["landed_at"].notna()].drop_duplicates(subset=["item_pos"], keep="first")
-    kept = first["item_pos"].notna() & first["reason"].isna()
-    rejected = bool(first["rejected"].iloc[0])
-    out = first.copy()
-    out["saved"] = 0 if rejected else int(kept.sum())
-    out["operating"] = 0 if rejected else int((kept & (first["status"] == OPERATING)).sum())
-    out["poll_row"] = [True] + [False] * (len(out) - 1)
-    state.update((True,))
-    yield out[[f.name for f in CHOSEN_SCHEMA.fields]]
-
-
-def stream_chosen(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of the first-landed copy of each poll, once per poll_id, from a landing folder stream."""
-    decoded = ingest.decode(stream_polls(spark, landing_dir, max_files_per_trigger))
-    flat = decoded.select(
-        "poll_id", "landed_at", "feed_id", "received_at", "http_status", "reason",
-        F.coalesce(F.col("reason").isin(*ingest.REJECT_REASONS), F.lit(False)).alias("rejected"),
-        F.explode_outer("items").alias("it"))
-    flat = flat.select(*[c for c in FLAT_SCHEMA.fieldNames() if c not in OBSERVATION_ITEM_FIELDS],
-                       *[F.col(f"it.{c}").alias(c) for c in OBSERVATION_ITEM_FIELDS])
-    return flat.groupBy("poll_id").applyInPandasWithState(
-        first_copy_once, CHOSEN_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def chosen_rows(chosen: DataFrame) -> DataFrame:
-    """Observation rows (with obs_date) of accepted polls."""
-    rows = chosen.where(F.col("reason").isNull() & F.col("item_pos").isNotNull())
-    observed_at = tf.truncate_to_second("received_at")
-    return rows.select(
-        "poll_id", F.col("item_pos").cast("int").alias("item_pos"),
-        (F.shiftleft(F.col("poll_id"), ingest.ITEM_POS_BITS) + F.col("item_pos")).cast("bigint").alias("obs_id"),
-        "entity_id", "entity_name", "wait_minutes", "status", observed_at.alias("observed_at"),
-        tf.date_of(observed_at).alias("obs_date"))
+def start_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                 available_now: bool = False, trigger: str = POLL_INTERVAL,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start ingestion into ``out_dir/log``, ``out_dir/rejected`` and ``out_dir/poll_counts``."""
 
+    def ingest(batch: DataFrame, _: int) -> None:
+        ingest_polls(batch.sparkSession, poll_outcomes(batch), out_dir)
 
-def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, trigger: str,
-           partition_col: str | None = None, name: str | None = None) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint))
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    if name:
-        writer = writer.queryName(name)
+    polls = stream_polls(spark, landing_dir, max_files_per_trigger)
+    writer = (polls.writeStream.foreachBatch(ingest)
+              .option("checkpointLocation", f"{checkpoint_dir}/ingest"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
-def start_ingest(spark: SparkSession, landing_dir: str, log_dir: str, rejects_dir: str, checkpoint_dir: str,
-                 available_now: bool = False, trigger: str = POLL_INTERVAL,
-                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Start the two ingestion queries: accepted rows into ``log_dir``, rejects into ``rejects_dir``."""
-    chosen = stream_chosen(spark, landing_dir, max_files_per_trigger)
-    rows = chosen_rows(chosen).select(*INGESTED_SCHEMA.fieldNames())
-    rejects = chosen.where(F.col("poll_row") & F.col("rejected")).select(
-        "poll_id", "feed_id", "received_at", "http_status", "reason", "rejected")
-    return [
-        _start(rows, log_dir, f"{checkpoint_dir}/log", available_now, trigger, "obs_date"),
-        _start(rejects, rejects_dir, f"{checkpoint_dir}/rejected", available_now, trigger),
-    ]
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Observation rows of all accepted polls."""
+    return read_or_empty(spark, f"{out_dir}/log", INGESTED_SCHEMA).select(*INGESTED_SCHEMA.fieldNames())
 
 
-def start_poll_counts(spark: SparkSession, landing_dir: str, counts_dir: str, checkpoint_dir: str,
-                      available_now: bool = False, trigger: str = POLL_INTERVAL,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the query that writes saved and operating counts once per poll."""
-    chosen = stream_chosen(spark, landing_dir, max_files_per_trigger)
-    counts = chosen.where(F.col("poll_row")).select(
-        "poll_id", "feed_id", tf.truncate_to_second("received_at").alias("observed_at"),
-        (~F.col("rejected")).alias("accepted"), "saved", "operating")
-    return _start(counts, counts_dir, f"{checkpoint_dir}/poll_counts", available_now, trigger)
+def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected polls with the reason; polls that were merely empty are left out."""
+    return spark.read.parquet(f"{out_dir}/rejected").where("rejected").drop("rejected")
 
 
-def read_ingested(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Committed rows of the ingestion sink."""
-    return spark.read.schema(INGESTED_SCHEMA).parquet(log_dir).select(*INGESTED_SCHEMA.fieldNames())
+def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Saved and operating counts of every poll."""
+    return spark.read.parquet(f"{out_dir}/poll_counts")

@@ -64,4 +64,4 @@ def start_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: str, chec
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The stored snapshot: all rows at each ride's newest time."""
-    return read_table(spark, snapshot_dir, SNAPSHOT_SCHEMA).drop("bucket")
+    return read_table(spark, snapshot_dir, SNAPSHOT_SCHEMA, "bucket").drop("bucket")

@@ -1,41 +1,52 @@
-"""Keyed upserts of micro-batches into a partitioned Parquet table.
+"""Keyed upserts of micro-batches into a partitioned, versioned Parquet table.
 
 Each micro-batch touches a few partitions of the target table (a few local
 dates, or a few hash buckets of ride ids).  For those partitions only, the
-stored rows and the batch's rows are merged by key with a caller-supplied
-combine step, the result is checkpointed (so it no longer depends on the files
-it replaces) and written back with dynamic partition overwrite.
-
-Every stored row carries ``applied_batch``, the id of the last micro-batch
-merged into its partition.  When a micro-batch is replayed after a failure,
-partitions that already carry its id are skipped, so additive merges (sums and
-counts) are never applied twice; idempotent merges are safe either way.
+newest stored rows and the batch's rows are merged by key with a
+caller-supplied combine step and written as a new version, in a folder of its own
+below the partition.  Nothing that is stored is changed or removed.
+
+A version counts once its number is in the table's commit list, which is written
+last.  After a crash the half-written version is never read, and the replayed
+batch merges into the same rows as before.  The commit list also names the query
+and batch of each version, so a batch that was committed is not merged again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waitlens import session as ws
+from waitlens.sources.log import read_or_empty
+
+VERSION = "version"
+COMMITS_SCHEMA = T.StructType([
+    T.StructField(VERSION, T.LongType()),
+    T.StructField("query_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 
-APPLIED_BATCH = "applied_batch"
+def read_commits(spark: SparkSession, path: str) -> DataFrame:
+    """One row per committed version; the leading underscore hides the list from readers of the table."""
+    return read_or_empty(spark, f"{path}/_commits", COMMITS_SCHEMA)
 
 
-def table_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(APPLIED_BATCH, T.LongType())])
+def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All stored rows with their version, those of uncommitted versions included."""
+    return read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())]))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored rows (without ``applied_batch``); empty when nothing was written yet."""
-    try:
-        return spark.read.schema(table_schema(schema)).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def read_table(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
+    """The rows of each partition's newest committed version."""
+    rows = read_versions(spark, path, schema)
+    newest = (rows.select(partition_col, VERSION).distinct()
+              .join(read_commits(spark, path).select(VERSION).distinct(), VERSION)
+              .groupBy(partition_col).agg(F.max(VERSION).alias(VERSION)))
+    return rows.join(newest, [partition_col, VERSION]).select(*schema.fieldNames())
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, path: str, schema: T.StructType, partition_col: str,
@@ -43,27 +54,23 @@ def upsert_batch(batch: DataFrame, batch_id: int, path: str, schema: T.StructTyp
     """Merge ``batch`` (rows of ``schema``) into the table at ``path``.
 
     ``combine`` receives stored and new rows of the touched partitions together
-    and returns the merged rows (of ``schema``).
+    and returns the merged rows (of ``schema``).  Inside a stream the batch is
+    known by its query and number, so a new query's batches always count.
     """
     spark = batch.sparkSession
-    ws.shared_dir(spark)
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    commits = read_commits(spark, path)
+    if not commits.where((F.col("query_id") == query_id) & (F.col("batch_id") == batch_id)).isEmpty():
+        return
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return
-    try:
-        stored = (spark.read.schema(table_schema(schema)).parquet(path)
-                  .where(F.col(partition_col).isin(touched)))
-        done = [r[0] for r in stored.groupBy(partition_col).agg(F.max(APPLIED_BATCH).alias("b"))
-                .where(F.col("b") >= batch_id).collect()]
-    except AnalysisException:
-        stored, done = None, []
-    todo = [p for p in touched if p not in done]
-    if not todo:
-        return
-    fresh = batch.where(F.col(partition_col).isin(todo)).select(*schema.fieldNames())
-    if stored is not None:
-        fresh = stored.where(F.col(partition_col).isin(todo)).select(*schema.fieldNames()).unionByName(fresh)
-    merged = combine(fresh).select(*schema.fieldNames()).withColumn(APPLIED_BATCH, F.lit(batch_id).cast("bigint"))
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    # A number that no folder has, not even one that a crash left behind.
+    last = read_versions(spark, path, schema).agg(F.max(VERSION)).first()[0]
+    version = 0 if last is None else last + 1
+    stored = read_table(spark, path, schema, partition_col).where(F.col(partition_col).isin(touched))
+    merged = combine(stored.unionByName(batch.select(*schema.fieldNames()))).select(*schema.fieldNames())
+    (merged.withColumn(VERSION, F.lit(version).cast("bigint"))
+     .write.mode("append").partitionBy(partition_col, VERSION).parquet(path))
+    commit = spark.createDataFrame([(version, query_id, batch_id)], COMMITS_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
