@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from waitlens.session import new_run_dir
 
 #: Text bytes that a Python step handles at once; it bounds a worker's memory.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 12 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Parquet table of the folder, read in batches whose size in bytes is bounded."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: T.StructType | str) -> DataFrame:
+    """``mapInArrow`` over batches that are bounded in bytes as well as rows."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` below the shared folder and return the written table.
 

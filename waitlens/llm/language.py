@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waitlens.llm.common import text_slices
+from waitlens.llm.common import map_batches, text_slices
 
 #: Answer for texts that are null or have no letter.
 UNDETERMINED = "und"
@@ -42,22 +42,20 @@ class Model(NamedTuple):
     temperature: float
 
 
-def word_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams of the words, bounded by spaces, and the word that each belongs to."""
+def word_ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, buckets of the words' n-grams and the word that each belongs to; spaces bound a word."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(words), " ", "")
-    sizes = pc.utf8_length(padded).to_numpy(zero_copy_only=False).astype(np.int64)
-    points = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64)
-    word = np.repeat(np.arange(len(words)), sizes)
-    ends = np.repeat(np.cumsum(sizes), sizes)
-    at, value = np.arange(len(points)), np.zeros(len(points), np.uint64)
-    buckets, owners = [], []
+    sizes = pc.utf8_length(padded).to_numpy(zero_copy_only=False).astype(np.int32)
+    points = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), "<u4")
+    word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    left = np.repeat(np.cumsum(sizes, dtype=np.int32), sizes) - np.arange(len(points), dtype=np.int32)
+    value = np.zeros(len(points), np.uint64)
     for n in range(1, LONGEST + 1):
-        fits = at + n <= ends
-        value = value * np.uint64(0x9E3779B97F4A7C15) + points[np.minimum(at + n - 1, len(points) - 1)] + np.uint64(n)
-        spread = value[fits] * np.uint64(0xD6E8FEB86659FD93)
-        buckets.append((spread >> np.uint64(46)).astype(np.int64))
-        owners.append(word[fits])
-    return np.concatenate(buckets), np.concatenate(owners)
+        value *= np.uint64(0x9E3779B97F4A7C15)
+        value[:len(points) - n + 1] += points[n - 1:]
+        value += np.uint64(n)
+        fits = left >= n
+        yield (value[fits] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(46)).astype(np.int32), word[fits]
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -72,7 +70,7 @@ def train(texts: list[str], labels: list[str]) -> Model:
     languages = sorted(set(labels))
     truth = np.searchsorted(languages, labels)
     words, codes, owner = split_words(pa.array(texts, pa.string()))
-    buckets, word = word_ngrams(words)
+    buckets, word = map(np.concatenate, zip(*word_ngrams(words), strict=True))
     order = np.argsort(word, kind="stable")
     buckets, bounds = buckets[order], np.searchsorted(word[order], np.arange(len(words) + 1))
     rows = []
@@ -121,13 +119,15 @@ def train(texts: list[str], labels: list[str]) -> Model:
 def predict(model: Model, texts: pa.Array) -> tuple[list[str], np.ndarray]:
     """Language and calibrated probability of each text."""
     words, codes, owner = split_words(texts)
-    buckets, word = word_ngrams(words)
-    sizes = np.bincount(word, minlength=len(words))
+    sizes, own = np.zeros(len(words)), np.zeros((len(model.languages), len(words)))
+    for buckets, word in word_ngrams(words):
+        sizes += np.bincount(word, minlength=len(words))
+        for k in range(len(own)):
+            own[k] += np.bincount(word, weights=model.weights[buckets, k], minlength=len(words))
     scores = np.zeros((len(texts), len(model.languages)))
     total = np.maximum(np.bincount(owner, weights=sizes[codes], minlength=len(texts)), 1)
     for k in range(len(model.languages)):
-        own = np.bincount(word, weights=model.weights[buckets, k], minlength=len(words))
-        scores[:, k] = TEXT_WEIGHT * np.bincount(owner, weights=own[codes], minlength=len(texts)) / total + model.intercepts[k]
+        scores[:, k] = TEXT_WEIGHT * np.bincount(owner, weights=own[k][codes], minlength=len(texts)) / total + model.intercepts[k]
     scores = np.exp((scores - scores.max(axis=1, keepdims=True)) / model.temperature)
     scores /= scores.sum(axis=1, keepdims=True)
     lettered = pc.match_substring_regex(pc.fill_null(texts, ""), r"\p{L}").to_numpy(zero_copy_only=False)
@@ -162,7 +162,7 @@ def identified(docs: DataFrame, text: Column, model: Model | None) -> DataFrame:
     docs = docs.withColumn("language", text).select(*[c for c in docs.columns if c != "language"], "language")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "language", most=12 << 20):
+        for batch in text_slices(batches, "language", most=3 << 20):
             texts = batch.column("language")
             languages, scores = predict(model, texts) if model else ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
             answer = pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], names=["lang", "score"])
@@ -170,4 +170,4 @@ def identified(docs: DataFrame, text: Column, model: Model | None) -> DataFrame:
 
     schema = T.StructType([*docs.schema.fields[:-1], T.StructField("language", T.StructType([
         T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())]))])
-    return docs.mapInArrow(run, schema)
+    return map_batches(docs, run, schema)

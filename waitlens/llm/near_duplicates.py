@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitlens.llm.common import stored, sums_between, text_slices
+from waitlens.llm.common import map_batches, stored, sums_between, text_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -127,7 +127,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, number of distinct shingles, keys) of each non-null text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=8 << 20):
+        for batch in text_slices(batches, most=4 << 20):
             shingles, counts, new = labelled_shingles(batch.column("text"))
             distinct = sums_between(new, np.concatenate(([0], np.cumsum(counts))))
             keys = order_keys(shingles, counts).view(np.int64)
@@ -136,7 +136,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                                              names=["doc_id", "text_key", "n_shingles", "keys"])
 
     keyed = docs.where(F.col("text").isNotNull()).select("doc_id", F.md5(F.col("text").cast("binary")).alias("text_key"), "text")
-    return keyed.mapInArrow(run, "doc_id long, text_key string, n_shingles long, keys array<long>")
+    return map_batches(keyed, run, "doc_id long, text_key string, n_shingles long, keys array<long>")
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -158,7 +158,8 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    both = pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b")
+    return map_batches(both, run, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:

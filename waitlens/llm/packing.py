@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitlens.llm.common import text_slices
+from waitlens.llm.common import map_batches, text_slices
 from waitlens.llm.token_files import encoder
 
 #: Pieces that share a length are numbered in groups of about this many.
@@ -49,8 +49,8 @@ def token_pieces(docs: DataFrame, doc_id: Column, text: Column, tokenizer: str,
                  pa.array(piece * size), pa.array(length), tokens],
                 names=["doc_id", "piece", "start", "length", "tokens"])
 
-    return docs.select(doc_id.cast("long").alias("doc_id"), text.alias("text")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, tokens binary")
+    return map_batches(
+        docs.select(doc_id.cast("long").alias("doc_id"), text.alias("text")), cut, "doc_id long, piece int, start long, length long, tokens binary")
 
 
 def exact_fill(counts: np.ndarray, gap: int) -> list[int] | None:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waitlens.llm.common import text_slices
+from waitlens.llm.common import map_batches, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 #: Labels of words: none, or one of KINDS.
@@ -296,7 +296,7 @@ def find_personal_data(docs: DataFrame, field: Field, text: str = "text") -> Dat
     docs = docs.select(*[docs[c] for c in names], F.coalesce(docs[text], F.lit("")).alias("__body"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "__body", most=6 << 20):
+        for batch in text_slices(batches, "__body", most=3 << 20):
             texts = [t.replace("\0", "\1") for t in batch.column("__body").to_pylist()]
             joined = "\0".join(texts)
             bounds = np.cumsum([0, *(len(t) + 1 for t in texts)]).tolist()
@@ -314,7 +314,7 @@ def find_personal_data(docs: DataFrame, field: Field, text: str = "text") -> Dat
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*names, "basic_spans", "personal_spans"])
 
     schema = T.StructType([*docs.schema.fields[:-1], T.StructField("basic_spans", SPANS), T.StructField("personal_spans", SPANS)])
-    return docs.mapInArrow(run, schema)
+    return map_batches(docs, run, schema)
 
 
 def masked(text: Column, spans: Column) -> Column:

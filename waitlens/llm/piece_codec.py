@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from waitlens.llm.common import gather_ranges, sums_between, text_slices
+from waitlens.llm.common import gather_ranges, map_batches, sums_between, text_slices
 
 SPACE = "▁"
 NO_PAIR = np.int32(2**31 - 1)
@@ -159,7 +159,7 @@ def encode_pieces(docs: DataFrame, doc_id: Column, text: Column, model: str) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=6 << 20):
             own = encoder(model)
             ids, sizes, words, offsets = own.encode(batch.column("text"))
             codes = words.indices.to_numpy(zero_copy_only=False)
@@ -181,5 +181,5 @@ def encode_pieces(docs: DataFrame, doc_id: Column, text: Column, model: str) ->
                      pa.array(joined, pa.string()), pa.array(own.model.decode(lists), pa.string())],
                     names=["doc_id", "n_tokens", "ids", "decoded"])
 
-    return docs.select(doc_id.cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(
-        run, "doc_id long, n_tokens long, ids string, decoded string")
+    return map_batches(
+        docs.select(doc_id.cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")), run, "doc_id long, n_tokens long, ids string, decoded string")

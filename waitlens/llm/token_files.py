@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitlens.llm.common import gather_ranges, stored, text_slices
+from waitlens.llm.common import gather_ranges, map_batches, stored, text_slices
 from waitlens.llm.subwords import SubwordEncoder
 
 BLOCK = 512
@@ -119,7 +119,7 @@ def write_token_files(docs: DataFrame, doc_id: Column, text: Column, tokenizer:
                     "n_ids": n_ids, "block_index": index, "packed": packed}], schema=SEGMENT_SCHEMA)
                 segment, position, first = segment + 1, position + n_ids, last
 
-    return stored(ordered.mapInArrow(pack, SEGMENTS), "token-files")
+    return stored(map_batches(ordered, pack, SEGMENTS), "token-files")
 
 
 SEGMENT_SCHEMA = pa.schema([
@@ -151,6 +151,6 @@ def read_token_files(segments: DataFrame) -> DataFrame:
                      pa.array(one["shard_start"].as_py() + bounds[:-1]), tokens],
                     names=["shard", "doc_id", "shard_start", "tokens"])
 
-    rows = segments.mapInArrow(unpack, "shard int, doc_id long, shard_start long, tokens binary")
+    rows = map_batches(segments, unpack, "shard int, doc_id long, shard_start long, tokens binary")
     return rows.join(F.broadcast(starts), "shard").select(
         "doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "tokens")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlens.llm.common import map_batches
 from waitlens.session import new_run_dir
 
 #: Smallest payload for which equal copies become revisit records.
@@ -114,7 +115,7 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(sorted(rows, key=sort_key), schema=INDEX_SCHEMA)
 
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
-    return files.mapInArrow(run, INDEX)
+    return map_batches(files, run, INDEX)
 
 
 def merge_runs(runs: list[list[dict]]) -> Iterator[dict]:
