@@ -52,7 +52,7 @@ def word_ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     value = np.zeros(len(points), np.uint64)
     for n in range(1, LONGEST + 1):
         value *= np.uint64(0x9E3779B97F4A7C15)
-        value[:len(points) - n + 1] += points[n - 1:]
+        value[:max(len(points) - n + 1, 0)] += points[n - 1:]
         value += np.uint64(n)
         fits = left >= n
         yield (value[fits] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(46)).astype(np.int32), word[fits]

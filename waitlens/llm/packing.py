@@ -102,17 +102,18 @@ def plan_sequences(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]
     by_room: dict[int, list[tuple[list[int], int]]] = {}
     for length, count in left:
         while count:
-            room = min((r for r in by_room if r >= length), default=None)
-            lengths, copies = by_room[room].pop() if room is not None else ([], count)
-            if room is not None and not by_room[room]:
-                del by_room[room]
-            room = size if room is None else room
-            taken = min(copies, count)
-            if copies > taken:
-                by_room.setdefault(room, []).append((lengths, copies - taken))
-            if room >= length:
-                by_room.setdefault(room - length, []).append(([*lengths, length], taken))
-            count -= taken
+            room = min((r for r in by_room if r >= length), default=size)
+            lengths, copies = by_room[room].pop() if by_room.get(room) else ([], count)
+            opened = not lengths
+            if not by_room.get(room):
+                by_room.pop(room, None)
+            # Equal pieces go on filling the same sequence, so fill as many alike as there are pieces for.
+            each = min(room // length, count)
+            filled = min(copies, count // each)
+            if copies > filled and not opened:
+                by_room.setdefault(room, []).append((lengths, copies - filled))
+            by_room.setdefault(room - each * length, []).append(([*lengths, *[length] * each], filled))
+            count -= each * filled
     return plan + [group for groups in by_room.values() for group in groups]
 
 
