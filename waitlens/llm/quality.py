@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.llm.common import stored
+from waitlens.sources.dims import bounded_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -122,8 +123,8 @@ def concentrated_estimates(vectors: DataFrame, keys: list[str]) -> DataFrame:
     """Mean, factored covariance and scale of every group with enough rows.
 
     It starts from medians and quartiles, then repeats: take the core share nearest
-    to the estimate, and estimate anew from it.  Each round's estimates are a small
-    written table, so the planner knows their size when it joins them.
+    to the estimate, and estimate anew from it.  Each round's estimates are a
+    written table with a row per group, broadcast if its number of rows allows.
     """
     size = range(len(LEAST_SPREAD))
     quartiles = [F.percentile_approx(f"x_{i}", [0.25, 0.5, 0.75]).alias(f"q_{i}") for i in size]
@@ -133,14 +134,14 @@ def concentrated_estimates(vectors: DataFrame, keys: list[str]) -> DataFrame:
                             *[(spread[i] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)])
     for _ in range(ROUNDS):
         estimate = stored(factored(estimate), "estimates")
-        measured = vectors.join(estimate, keys).withColumn("distance", squared_distance())
+        measured = vectors.join(bounded_broadcast(estimate), keys).withColumn("distance", squared_distance())
         core = stored(measured.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit")), "core-limits")
-        inner = measured.join(core, keys).where("distance <= limit")
+        inner = measured.join(bounded_broadcast(core), keys).where("distance <= limit")
         means = [F.avg(f"x_{i}").alias(f"m_{i}") for i in size]
         products = [F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i in size for j in range(i + 1)]
         estimate = inner.groupBy(*keys).agg(*means, *products)
     estimate = stored(factored(estimate), "estimates")
-    measured = vectors.join(estimate, keys).withColumn("distance", squared_distance())
+    measured = vectors.join(bounded_broadcast(estimate), keys).withColumn("distance", squared_distance())
     # The core is tighter than its group: scale by the median that normal vectors would have.
     scale = measured.groupBy(*keys).agg(F.greatest(F.percentile_approx("distance", 0.5) / USUAL_MEDIAN, F.lit(1.0)).alias("scale"))
     return stored(estimate.join(scale, keys), "estimates")
@@ -168,7 +169,7 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str
     vector = [x.alias(f"x_{i}") for i, x in enumerate(statistics("quality.counts"))]
     rows = body.select(F.struct(*keep).alias("row") if keep else F.struct(F.lit(1)).alias("row"), "quality", failed.alias("failed"),
                        F.col("quality.lang_key"), F.col("quality.source_key"), *vector)
-    rows = rows.join(estimates, ["lang_key", "source_key"], "left")
+    rows = rows.join(bounded_broadcast(estimates), ["lang_key", "source_key"], "left")
     distance = squared_distance() / F.col("scale")
     verdict = F.struct("quality.counts.*", F.col("failed").alias("base_failed"), distance.alias("distance"),
                        (~F.col("failed") & (F.coalesce(distance, F.lit(0.0)) <= CUTOFF)).alias("kept"))
