@@ -430,11 +430,14 @@ def _table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
-def load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the partitioned observation table, load the stored log, create again; return its content."""
+def load_log(spark: SparkSession, tables_dir: str, table: str | None = None, location: str | None = None) -> DataFrame:
+    """Create the partitioned observation table if absent, append the stored log, create again; return its content.
+
+    The default is a new table in the shared folder.
+    """
     ws.prepare(spark)
-    location = ws.new_run_dir(spark, "observation_log")
-    return store.load_log(spark, _log(spark, tables_dir), _table_name("observation_log"), location)
+    location = location or ws.new_run_dir(spark, "observation_log")
+    return store.load_log(spark, _log(spark, tables_dir), table or _table_name("observation_log"), location)
 
 
 def append_polls_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -567,8 +570,8 @@ def wait_forecast(spark: SparkSession, tables_dir: str, holdout_days: int = fore
     period = logged_period(spark, tables_dir)
     if period is None:
         return forecast.wait_forecast(log, dt.date(2000, 1, 1))
-    last_day = (period[1] + dt.timedelta(hours=tf.LOCAL_OFFSET_HOURS)).date()
-    return forecast.wait_forecast(log, last_day - dt.timedelta(days=holdout_days - 1))
+    first_day, last_day = ((t + dt.timedelta(hours=tf.LOCAL_OFFSET_HOURS)).date() for t in period)
+    return forecast.wait_forecast(log, forecast.first_held_out_day(first_day, last_day, holdout_days))
 
 
 def profile_clusters(spark: SparkSession, tables_dir: str, k: int = clusters.DEFAULT_CLUSTERS) -> DataFrame:

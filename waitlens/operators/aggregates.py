@@ -26,7 +26,7 @@ DEFAULT_SLOT_MINUTES = 10
 PERCENTILE_ACCURACY = 10_000
 
 #: Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 
 
 def _stats(digits: int):

@@ -7,7 +7,8 @@ where the finer cell has too few readings.  Learning is three partial
 aggregations; forecasting is a join of small keyed tables, so it scales with
 the log like any report.
 
-The last ``holdout_days`` local days of the log are held out: the model learns
+The last ``holdout_days`` local days of the log, but no more than half of its
+days, are held out: the model learns
 from the days before them, forecasts every (ride, day, hour) of the held-out
 days, and is scored against the mean reading actually observed in that hour.
 """
@@ -29,6 +30,12 @@ MIN_CELL_READINGS = 3
 DEFAULT_HOLDOUT_DAYS = 14
 
 
+def first_held_out_day(first_day: dt.date, last_day: dt.date, holdout_days: int = DEFAULT_HOLDOUT_DAYS) -> dt.date:
+    """Start of the held-out days of a log; a log of a single day is all held out."""
+    logged = (last_day - first_day).days + 1
+    return last_day - dt.timedelta(days=max(1, min(holdout_days, logged // 2)) - 1)
+
+
 def learn_profiles(train: DataFrame) -> dict[str, DataFrame]:
     """The three profile levels learnt from training readings (with local time)."""
     wd = tf.iso_weekday("local_date").cast("int").alias("weekday")
