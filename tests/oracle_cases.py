@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from waitlens import jobs
 from waitlens.operators import aggregates, catalog, history, ingest, quality, sequences, snapshot
-from waitlens.plans import board, heatmap, store, timetable, trend
+from waitlens.plans import board, crowds, heatmap, store, timetable, trend
 
 CASES = {
     "typed_scan": (jobs.typed_scan, history.TYPED_SCAN_SQL),
@@ -59,4 +59,9 @@ CASES = {
     "load_log": (jobs.load_log, store.LOAD_LOG_SQL),
     "append_polls_to_log": (jobs.append_polls_to_log, store.APPEND_POLLS_TO_LOG_SQL),
     "daily_reports": (jobs.daily_reports, aggregates.SUMMARY_REPORT_SQL),
+    "wait_volatility_daily": (jobs.wait_volatility_daily, sequences.WAIT_VOLATILITY_DAILY_SQL),
+    "wait_outliers": (jobs.wait_outliers, quality.WAIT_OUTLIERS_SQL),
+    "stale_settings_names": (jobs.stale_settings_names, catalog.STALE_SETTINGS_NAMES_SQL),
+    "park_crowd_calendar": (jobs.park_crowd_calendar, crowds.PARK_CROWD_CALENDAR_SQL),
+    "nightly_refresh": (jobs.nightly_refresh, store.NIGHTLY_REFRESH_SQL),
 }

@@ -104,6 +104,28 @@ def test_status_transitions_shuffle_the_log_once(spark):
     assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_volatility_counts_changes_within_a_day(spark):
+    assert {tuple(r) for r in sequences.wait_volatility_daily(fx.log(spark)).collect()} == {
+        ("a", SUNDAY, 0, 1), ("a", MONDAY, 14, 4), ("b", MONDAY, 105, 3), ("d", TUESDAY, 0, 1)}
+
+
+def test_implausible_waits_exceed_the_quartiles_of_their_hour(spark):
+    # Ride a at 9 o'clock: 10, 15, 19 and 999, so the quartiles are 10 and 19.
+    log = fx.log(spark, [(13, "a", "Alpha", 999, "OPERATING", "2024-01-15 00:40:00")])
+    found = quality.with_wait_limits(log)
+    assert found.count() == 13
+    assert rows(found.where("outlier"), "obs_id", "upper_limit") == [(13, 69)]
+
+
+def test_stale_names_get_suggestions(spark):
+    log = fx.log(spark, [(13, "a", "Alpha II", 5, "OPERATING", "2024-01-16 00:00:00")])
+    lists = fx.watch_list(spark, ["Alpha", "\uff22eta \u2122", "Alpha"])
+    found = catalog.stale_settings_names(log, fx.tiers(spark), fx.labels(spark), lists)
+    assert {tuple(r) for r in found.collect()} == {
+        ("Alpha", "Alpha II", "rename", False, False, 1), ("\uff22eta \u2122", "Beta", "spelling", False, False, 1),
+        ("Omega", None, None, True, False, 0)}
+
+
 def test_held_out_days_leave_something_to_learn_from():
     first = dt.date(2024, 1, 1)
     for logged, held in ((91, 14), (28, 14), (14, 7), (3, 1), (1, 1)):

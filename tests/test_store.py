@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import fixtures as fx
 from oracle import normalise
+from waitlens import jobs
 from waitlens.operators import aggregates as agg
 from waitlens.operators.enrich import labelled_readings
 from waitlens.plans import store
@@ -37,3 +38,21 @@ def test_rerun_replaces_only_covered_days(spark, tmp_path):
     assert after.where(F.col("local_date") == fx.DAY).count() == 1
     full = agg.daily_summary(readings).where(F.col("local_date") != fx.DAY)
     assert normalise(after.where(F.col("local_date") != fx.DAY).collect()) == normalise(full.collect())
+
+
+def test_repeated_refresh_adds_nothing(spark, data_root, tmp_path):
+    out_dir = str(tmp_path / "refresh")
+    first = normalise(jobs.nightly_refresh(spark, f"{data_root}/odd", out_dir).collect())
+    held = spark.read.parquet(f"{out_dir}/log").count()
+    assert normalise(jobs.nightly_refresh(spark, f"{data_root}/odd", out_dir).collect()) == first
+    assert first and spark.read.parquet(f"{out_dir}/log").count() == held
+
+
+def test_outliers_and_clean_log_hold_every_row_once(spark, data_root, tmp_path):
+    out_dir = str(tmp_path / "split")
+    outliers = jobs.wait_outliers(spark, f"{data_root}/sf0.01", out_dir)
+    kept = spark.read.parquet(f"{out_dir}/log").select("obs_id")
+    assert outliers.count() > 0
+    every = jobs.typed_scan(spark, f"{data_root}/sf0.01").select("obs_id")
+    together = kept.union(outliers.select("obs_id"))
+    assert together.count() == every.count() and together.exceptAll(every).isEmpty()

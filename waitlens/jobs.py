@@ -23,7 +23,7 @@ from waitlens.functions import time as tf
 from waitlens.operators import aggregates as agg
 from waitlens.operators import catalog, history, ingest, quality, sequences, snapshot
 from waitlens.operators.enrich import labelled_readings
-from waitlens.plans import board, clusters, forecast, heatmap, store, timetable, trend
+from waitlens.plans import board, clusters, crowds, forecast, heatmap, store, timetable, trend
 from waitlens.sources import dims
 from waitlens.sources import log as logsrc
 from waitlens.sources import polls as polls_src
@@ -583,3 +583,39 @@ def profile_clusters(spark: SparkSession, tables_dir: str, k: int = clusters.DEF
 def forecast_scores(spark: SparkSession, tables_dir: str, holdout_days: int = forecast.DEFAULT_HOLDOUT_DAYS) -> DataFrame:
     """Per ride, mean absolute and root-mean-square error of the seasonal forecast on the held-out days."""
     return forecast.forecast_scores(wait_forecast(spark, tables_dir, holdout_days))
+
+
+# ---------------------------------------------------------------- upkeep and planning
+
+
+def wait_volatility_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each ride's wait went up and down on each local day, to spot erratic queues."""
+    ws.prepare(spark)
+    return sequences.wait_volatility_daily(_log(spark, tables_dir))
+
+
+def wait_outliers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move implausible waits from the log to a quarantine table and return them."""
+    ws.prepare(spark)
+    found = store.split_outliers(spark, quality.with_wait_limits(_log(spark, tables_dir)), out_dir or ws.new_run_dir(spark, "wait_outliers"))
+    return found.select("obs_id", "entity_id", "entity_name", "observed_at", "wait_minutes", "upper_limit")
+
+
+def stale_settings_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names in tiers, labels and saved selections that no ride carries any more, with replacements."""
+    ws.prepare(spark)
+    return catalog.stale_settings_names(_log(spark, tables_dir), _tiers(spark, tables_dir), _labels(spark, tables_dir),
+                                        _lists(spark, tables_dir))
+
+
+def park_crowd_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How crowded each park was on every local day, compared with its usual waits."""
+    ws.prepare(spark)
+    return crowds.park_crowd_calendar(_log(spark, tables_dir), _polls(spark, tables_dir))
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take in the landed polls and renew the summary of every local day that they touch."""
+    ws.prepare(spark)
+    return store.nightly_refresh(spark, _log(spark, tables_dir), _polls(spark, tables_dir), _labels(spark, tables_dir),
+                                 out_dir or ws.new_run_dir(spark, "nightly_refresh"))

@@ -9,10 +9,11 @@ windows work on a table the size of the catalog, not of the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.operators.enrich import TYPED_LOG_CTE, label_table, ranked
+from waitlens.operators.snapshot import latest_rows
 from waitlens.sources.dims import bounded_broadcast
 
 #: Group rank of names in no tier: labelled names first, then the rest.
@@ -211,3 +212,65 @@ def selection_filter(rows: DataFrame, selection: DataFrame | None, name_col: str
         return rows
     names = bounded_broadcast(selection.select(F.col("entity_name").alias("_selected")).distinct())
     return rows.join(names, rows[name_col] == names["_selected"], "left_semi")
+
+
+#: Full-width signs and the curly apostrophe, and the plain signs that they read like.
+WIDE_SIGNS = "".join(map(chr, range(0xFF01, 0xFF5F))) + "’"
+PLAIN_SIGNS = "".join(map(chr, range(0x21, 0x7F))) + "'"
+
+
+def reading_form(name: str) -> Column:
+    """A name without trademark signs, white space, case, and differences of width or apostrophe."""
+    return F.lower(F.regexp_replace(F.translate(name, WIDE_SIGNS, PLAIN_SIGNS), "(?U)[\\s™]", ""))
+
+
+def stale_settings_names(log: DataFrame, tiers: DataFrame, labels: DataFrame, watch_lists: DataFrame) -> DataFrame:
+    """Names in the settings that no ride's newest rows carry, with the current names to use instead.
+
+    A ride that once had the name suggests its current names ('rename'); failing that,
+    current names that read alike do ('spelling').  A name without a suggestion has one row.
+    """
+    no_list, yes, no = F.lit(None).cast("bigint").alias("list_id"), F.lit(True), F.lit(False)
+    settings = tiers.select("entity_name", yes.alias("t"), no.alias("l"), no_list).union(
+        labels.select("entity_name", no, yes, no_list)).union(watch_lists.select("entity_name", no, no, "list_id"))
+    settings = settings.groupBy("entity_name").agg(
+        F.max("t").alias("in_tiers"), F.max("l").alias("in_labels"), F.countDistinct("list_id").alias("lists"))
+    current = latest_rows(log.select("entity_id", "entity_name", "observed_at")).select(
+        "entity_id", F.col("entity_name").alias("suggested_name")).distinct()
+    names = current.select("suggested_name").distinct()
+    stale = settings.join(names, F.col("entity_name") == F.col("suggested_name"), "left_anti")
+    renamed = stale.select("entity_name").join(catalog_pairs(log), "entity_name").join(current, "entity_id").select(
+        "entity_name", "suggested_name", F.lit("rename").alias("reason")).distinct()
+    alike = stale.join(renamed, "entity_name", "left_anti").select("entity_name", reading_form("entity_name").alias("form")).join(
+        names.withColumn("form", reading_form("suggested_name")), "form").select(
+        "entity_name", "suggested_name", F.lit("spelling").alias("reason"))
+    return stale.join(renamed.union(alike), "entity_name", "left").select(
+        "entity_name", "suggested_name", "reason", "in_tiers", "in_labels", "lists")
+
+
+STALE_SETTINGS_NAMES_SQL = TYPED_LOG_CTE + f"""
+, current AS (
+  SELECT DISTINCT entity_id, entity_name AS name FROM (
+    SELECT *, rank() OVER (PARTITION BY entity_id ORDER BY observed_at DESC) AS age FROM log) WHERE age = 1)
+, forms AS (
+  SELECT name, lower(regexp_replace(translate(name, '{WIDE_SIGNS}', '{PLAIN_SIGNS.replace("'", "''")}'),
+                                    '[\\s\\pZ™]', '', 'g')) AS form
+  FROM (SELECT name FROM current UNION SELECT entity_name FROM tier_lists UNION SELECT entity_name FROM name_labels
+        UNION SELECT entity_name FROM watch_lists))
+, stale AS (
+  SELECT name AS entity_name FROM (SELECT entity_name AS name FROM tier_lists UNION SELECT entity_name FROM name_labels
+                                   UNION SELECT entity_name FROM watch_lists)
+  WHERE name NOT IN (SELECT name FROM current))
+, renamed AS (
+  SELECT DISTINCT s.entity_name, c.name AS suggested_name, 'rename' AS reason
+  FROM stale s JOIN log l ON l.entity_name = s.entity_name JOIN current c ON c.entity_id = l.entity_id)
+, alike AS (
+  SELECT DISTINCT s.entity_name, c.name, 'spelling'
+  FROM stale s JOIN forms f ON f.name = s.entity_name JOIN forms g ON g.form = f.form JOIN current c ON c.name = g.name
+  WHERE s.entity_name NOT IN (SELECT entity_name FROM renamed))
+SELECT s.entity_name, g.suggested_name, g.reason,
+       s.entity_name IN (SELECT entity_name FROM tier_lists) AS in_tiers,
+       s.entity_name IN (SELECT entity_name FROM name_labels) AS in_labels,
+       (SELECT count(DISTINCT w.list_id) FROM watch_lists w WHERE w.entity_name = s.entity_name) AS lists
+FROM stale s LEFT JOIN (SELECT * FROM renamed UNION ALL SELECT * FROM alike) g ON g.entity_name = s.entity_name
+"""

@@ -20,8 +20,10 @@ from pyspark.sql import types as T
 
 from waitlens.functions import time as tf
 from waitlens.operators import aggregates as agg
-from waitlens.operators.ingest import POLL_OUTCOMES_CTE, counts_from, observations_from, rejected_from
+from waitlens.operators.enrich import labelled_readings
+from waitlens.operators.ingest import POLL_OUTCOMES_CTE, counts_from, observations_from, poll_outcomes, rejected_from
 from waitlens.plans import heatmap, timetable
+from waitlens.sources.dims import bounded_broadcast
 from waitlens.sources.log import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, read_or_empty
 
 #: Column telling stored-log rows ('log') from rows ingested from polls ('poll').
@@ -196,3 +198,52 @@ def scan_table_local_days(spark: SparkSession, path: str, first_day, last_day,
     return rows.where(F.col("obs_date").between(F.lit(start.date()), F.lit(end.date()))
                       & (F.col("observed_at") >= F.lit(start).cast("timestamp_ntz"))
                       & (F.col("observed_at") < F.lit(end).cast("timestamp_ntz"))).select(*OBSERVATION_COLUMNS)
+
+
+def split_outliers(spark: SparkSession, marked: DataFrame, out_dir: str) -> DataFrame:
+    """Write implausible waits to ``out_dir/quarantine`` and all other rows to ``out_dir/log``; return the former.
+
+    ``marked`` is :func:`waitlens.operators.quality.with_wait_limits` of a log.  Both tables are
+    partitioned by UTC date, and the folder must not hold them yet.
+    """
+    columns = [*OBSERVATION_COLUMNS, "upper_limit"]
+    for name, rows in (("quarantine", marked.where("outlier").select(*columns)),
+                       ("log", marked.where("not outlier").select(*OBSERVATION_COLUMNS))):
+        (rows.hint("rebalance", "obs_date").sortWithinPartitions("obs_date", *CLUSTER_COLUMNS)
+         .write.partitionBy("obs_date").parquet(f"{out_dir}/{name}"))
+    schema = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField("upper_limit", T.LongType())])
+    return read_partitioned(spark, f"{out_dir}/quarantine", schema)
+
+
+def nightly_refresh(spark: SparkSession, older: DataFrame, polls: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
+    """Ingest landed polls into the tables below ``out_dir`` and renew the summaries of the days they touch.
+
+    The stored log is ``older``, a typed log that stays as it is, and the rows of
+    all polls ingested so far.  Touched days are those of ``polls`` whether or not an
+    earlier run already took them in, so a run can be repeated after a crash.
+    """
+    ingested = ingest_polls(spark, poll_outcomes(polls), out_dir)
+    day = tf.local_date("observed_at").alias("local_date")
+    touched = bounded_broadcast(ingested.join(polls.select("poll_id").distinct(), "poll_id", "left_semi").select(day).distinct())
+    log = older.select(*OBSERVATION_COLUMNS).union(ingested.select(*OBSERVATION_COLUMNS))
+    summary = agg.daily_summary(labelled_readings(log, labels).join(touched, "local_date", "left_semi"))
+    write_partitioned(summary, f"{out_dir}/summary", "local_date")
+    return read_partitioned(spark, f"{out_dir}/summary", summary.schema).join(touched, "local_date", "left_semi")
+
+
+NIGHTLY_REFRESH_SQL = POLL_OUTCOMES_CTE + """
+, fresh AS (
+  SELECT f.entity_name, f.wait_minutes, date_trunc('second', o.received_at) AS observed_at
+  FROM fields f JOIN outcomes o ON o.poll_id = f.poll_id WHERE o.reason IS NULL AND f.kept)
+, combined AS (
+  SELECT * FROM fresh UNION ALL SELECT attraction_name, wait_minutes, CAST(fetched_at AS TIMESTAMP) FROM wait_log)
+, stats AS (
+  SELECT CAST(c.observed_at + INTERVAL 9 HOUR AS DATE) AS local_date, COALESCE(l.label, c.entity_name) AS label,
+         round_even(avg(c.wait_minutes), 1) AS mean_wait, max(c.wait_minutes) AS max_wait,
+         min(c.wait_minutes) AS min_wait, count(*) AS readings
+  FROM combined c LEFT JOIN name_labels l ON l.entity_name = c.entity_name
+  WHERE c.wait_minutes IS NOT NULL GROUP BY ALL)
+SELECT local_date, CAST(row_number() OVER (PARTITION BY local_date ORDER BY mean_wait DESC, label) AS INTEGER) AS position,
+       label, mean_wait, max_wait, min_wait, readings
+FROM stats WHERE local_date IN (SELECT CAST(observed_at + INTERVAL 9 HOUR AS DATE) FROM fresh)
+"""
