@@ -3,9 +3,13 @@
 A document's shingles are its runs of five words, each labelled with how often it
 has come before.  Every hash table picks the four shingles with the smallest hash
 and keys the document by them in text order, so documents meet if they share much
-text in the same order.  In each bucket all members are compared with a few hubs,
-never with each other; the hubs of a second pass are the documents that the first
-pass linked most, which finds the original among many edited copies.
+text in the same order.  In each bucket all members are first compared with a few
+hubs; the hubs of a second pass are the documents that the first pass linked most,
+which finds the original among many edited copies.
+
+The hubs join most of a bucket cheaply, but not texts that share a template and are
+alike only in pairs.  Members of buckets that still hold several classes meet again by
+their rarest shingles: similar texts always have one of these in common.
 """
 
 from __future__ import annotations
@@ -28,6 +32,12 @@ SIMILARITY = 0.8
 TABLES, PICKED = 32, 4
 #: Shingles that a table looks at per document before it picks the smallest; fewer than PICKED of them are rarer than 1e-9.
 EXPECTED = 28
+#: Shingles in more texts than this are ordered by that number; the rest count as equally rare.
+COMMON = 16
+#: Common shingles that a task holds at most.
+MOST_COMMON = 1 << 20
+#: Bits that rule out most dissimilar pairs of short texts before their texts are fetched.
+PARITIES = 256
 MULTIPLIERS = np.random.default_rng(20).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -162,6 +172,81 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_batches(both, run, "a long, b long")
 
 
+def parities(shingles: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
+    """PARITIES bits a text, as 64-bit integers: whether an odd number of its shingles fall on the bit.
+
+    Every bit in which two sets differ stands for at least one shingle that only one of them has.
+    """
+    odd = np.bincount(doc * PARITIES + (shingles >> np.uint64(40)).astype(np.int64) % PARITIES, minlength=n_docs * PARITIES) % 2
+    return np.packbits(odd.astype(bool).reshape(n_docs, PARITIES), axis=1).view(np.int64)
+
+
+def rarest_shingles(shingles: np.ndarray, doc: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rarest shingles of each text, of which it shares one with every similar text.
+
+    Returns their places, the size of their text's set, and how many of the set come no
+    earlier when it is ordered by ``holders``.  A similar text shares SIMILARITY of the
+    set at least, so the first shared shingle has as many at or after it.
+    """
+    order = np.lexsort((shingles, holders, doc))
+    sizes = np.bincount(doc)
+    size = sizes[doc[order]]
+    left = size - np.arange(len(doc)) + (np.cumsum(sizes) - sizes)[doc[order]]
+    early = left >= SIMILARITY * size - 1e-6
+    return order[early], size[early], left[early]
+
+
+def pairs_by_rare_shingles(texts: DataFrame, n_shingles: int) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (node, class, text) from different classes that can be similar, and all that are.
+
+    ``n_shingles`` is the number of shingles in all texts.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, most=4 << 20):
+            found, times = np.unique(labelled_shingles(batch.column("text"))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["shingle", "holders"])
+
+    least = max(COMMON, n_shingles // MOST_COMMON)
+    common = map_batches(texts.select("text"), count, "shingle long, holders long").groupBy("shingle").agg(
+        F.sum("holders").alias("holders")).where(F.col("holders") > least).toArrow().sort_by("shingle")
+    known, times = (np.append(common[name].to_numpy(), last) for name, last in (("shingle", np.iinfo(np.int64).max), ("holders", 0)))
+
+    bit_names = [f"bits_{i}" for i in range(PARITIES // 64)]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, most=4 << 20):
+            shingles, counts, new = labelled_shingles(batch.column("text"))
+            doc, signed = np.repeat(np.arange(len(counts)), counts), shingles.view(np.int64)
+            at = np.searchsorted(known, signed)
+            holders = np.where(known[at] == signed, times[at], 0)
+            # Texts that repeat shingles are also compared by their distinct ones.
+            repeats = np.bincount(doc[~new], minlength=len(counts)) > 0
+            for rows in (np.arange(len(doc)), np.flatnonzero(new & repeats[doc])):
+                places, size, left = rarest_shingles(shingles[rows], doc[rows], holders[rows])
+                own = pa.array(doc[rows][places])
+                bits = parities(shingles[rows], doc[rows], len(counts))[doc[rows][places]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(signed[rows][places]), batch.column("node").take(own), batch.column("class").take(own), pa.array(size), pa.array(left),
+                     *map(pa.array, bits.T.copy())], names=["shingle", "node", "class", "size", "left", *bit_names])
+
+    schema = ", ".join(f"{name} long" for name in ("shingle", "node", "class", "size", "left", *bit_names))
+    rare = stored(map_batches(texts.select("node", "class", "text"), pick, schema), "rare-shingles")
+    # Most holders of a shingle are often in one class already: members of that class never meet each other.
+    main = rare.groupBy("shingle", "class").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "class"))["class"].alias("main"), F.count("*").alias("classes")).where("classes > 1").drop("classes")
+    rare = stored(rare.join(main, "shingle").withColumn("outside", F.col("class") != F.col("main")).drop("main"), "shared-shingles")
+    # The smaller set of a similar pair shares even more of itself, so fewer of its shingles need a look.
+    small = rare.where((1 + SIMILARITY) * F.col("left") >= 2 * SIMILARITY * F.col("size") - 1e-6).alias("s")
+    large = rare.withColumn("meets", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))))).alias("l")
+    enough = (1 + SIMILARITY) * F.least("s.left", "l.left") >= SIMILARITY * (F.col("s.size") + F.col("l.size")) - 1e-6
+    differ = sum((F.bit_count(F.col(f"s.{name}").bitwiseXOR(F.col(f"l.{name}"))) for name in bit_names), F.lit(0))
+    enough &= (1 + SIMILARITY) * differ <= (1 - SIMILARITY) * (F.col("s.size") + F.col("l.size")) + 1e-6
+    met = small.join(large, (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.outside") == F.col("l.meets")) & enough
+                     & (F.col("s.class") != F.col("l.class")) & (F.col("s.size") <= F.col("l.size")))
+    return met.select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node that each linked node can reach.
 
@@ -214,7 +299,21 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     ranked = crowded.join(ends, "node").select("node", "n_shingles", "key", "degree")
     central = ranked.groupBy("key").agg(F.max(F.struct("degree", "node", "n_shingles")).alias("central"))
     again = with_hub(crowded.join(central, "key"), "central").join(tried, ["a", "b"], "left_anti")
+    again = stored(again, "pairs")
     links = links.union(stored(verified(again, texts), "links"))
-    classes = distinct.join(components(links), "node", "left").select("text_key", F.coalesce("component", "node").alias("class_id"))
+    joined = components(links)
+
+    # Buckets of two are settled; larger ones may hold similar texts that no hub resembles.
+    classed = crowded.where("members > 2").select("key", "node", "n_shingles").join(joined, "node", "left").select(
+        "key", "node", "n_shingles", F.coalesce("component", "node").alias("class"))
+    mixed_keys = classed.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first <> last").select("key")
+    unsettled = stored(classed.join(mixed_keys, "key", "left_semi").select("node", "class", "n_shingles").distinct(), "unsettled")
+    n_shingles = unsettled.agg(F.sum("n_shingles")).first()[0]
+    if n_shingles:
+        met = pairs_by_rare_shingles(unsettled.join(texts.withColumnRenamed("doc_id", "node"), "node"), n_shingles)
+        more = stored(verified(stored(met.join(tried.union(again), ["a", "b"], "left_anti"), "pairs"), texts), "links")
+        if not more.isEmpty():
+            joined = components(links.union(more))
+    classes = distinct.join(joined, "node", "left").select("text_key", F.coalesce("component", "node").alias("class_id"))
     own = rows.where("text is null").select("doc_id", F.col("doc_id").alias("class_id"))
     return sketched.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "class_id").union(own)
