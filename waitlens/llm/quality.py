@@ -3,7 +3,8 @@
 Counts of each document become a vector of transformed statistics.  For every
 language and source, the minimum covariance determinant method finds the mean and
 covariance of the most concentrated three quarters of the vectors; documents far
-from it are rejected.  Everything is a DataFrame expression.
+from it are rejected.  Groups too small for that are judged by an estimate over their
+language, or over all documents.  Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ LEAST_SPREAD = (0.02, 0.15, 0.25, 1.0)
 ROUNDS = 3
 #: Share of a group's documents on which its estimate rests.
 CORE_SHARE = 0.75
-#: Documents that a group needs for an estimate; smaller groups reject none.
+#: Documents that an estimate needs; smaller groups are judged by that of their language or of all documents.
 LEAST_GROUP = 40
 #: Squared distance beyond which a document is rejected; normal vectors pass it about once in 10**11.
 CUTOFF = 56.0
@@ -147,14 +148,34 @@ def concentrated_estimates(vectors: DataFrame, keys: list[str]) -> DataFrame:
     return stored(estimate.join(scale, keys), "estimates")
 
 
+def with_pools(groups: DataFrame) -> DataFrame:
+    """Groups (lang_key, source_key, n) with the level of the estimate that judges them, and the levels they count in.
+
+    Level 2 is the group itself, 1 its language, 0 all documents.  Only estimates that some group needs are made.
+    """
+    languages = stored(groups.groupBy("lang_key").agg(F.sum("n").alias("n_lang"), F.min("n").alias("n_least")), "languages")
+    rare_language = not languages.where(F.col("n_lang") < LEAST_GROUP).isEmpty()
+    large, enough = F.col("n") >= LEAST_GROUP, F.col("n_lang") >= LEAST_GROUP
+    counts_in = F.array(F.when(large, 2), F.when(enough & (F.col("n_least") < LEAST_GROUP), 1), F.lit(0 if rare_language else None).cast("int"))
+    return stored(groups.join(languages, "lang_key").select(
+        "lang_key", "source_key", F.when(large, 2).when(enough, 1).otherwise(0).alias("level"), F.array_compact(counts_in).alias("counts_in")), "pools")
+
+
+def pool_keys(level: Column) -> list[Column]:
+    """The keys of the estimate at ``level``: what it pools is empty."""
+    return [level.alias("level"), F.when(level >= 1, F.col("lang_key")).otherwise("").alias("pool_lang"),
+            F.when(level == 2, F.col("source_key")).otherwise("").alias("pool_source")]
+
+
 def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
            keep: list[str] | None = None) -> DataFrame:
     """Columns ``keep`` of ``docs`` (all of them by default) and ``quality``, a struct with the verdict.
 
     ``quality`` holds the counts, ``base_failed`` (too few words, or too many of them
     repeated), ``distance`` and ``kept``.  Null languages or sources form groups of
-    their own, as does the empty string with them.  Groups below LEAST_GROUP rows
-    reject nothing beyond the fixed rules.  An empty table gives an empty result.
+    their own, as does the empty string with them.  Only a table with fewer than
+    LEAST_GROUP documents that pass the fixed rules is judged by those rules alone.
+    An empty table gives an empty result.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "quality"]
     body = docs.select(*[docs[c] for c in keep], F.struct(
@@ -163,13 +184,15 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str
     body = stored(body, "quality-counts")
     n_words, repeated = F.col("quality.counts.n_words"), F.col("quality.counts.n_repeat_words")
     failed = (n_words < 20) | (100 * repeated > 30 * n_words)
-    vectors = body.select(F.col("quality.lang_key").alias("lang_key"), F.col("quality.source_key").alias("source_key"),
-                          *[x.alias(f"x_{i}") for i, x in enumerate(statistics("quality.counts"))], failed.alias("failed"))
-    estimates = concentrated_estimates(vectors.where(~F.col("failed")).drop("failed"), ["lang_key", "source_key"])
+    keys = [F.col("quality.lang_key").alias("lang_key"), F.col("quality.source_key").alias("source_key")]
     vector = [x.alias(f"x_{i}") for i, x in enumerate(statistics("quality.counts"))]
-    rows = body.select(F.struct(*keep).alias("row") if keep else F.struct(F.lit(1)).alias("row"), "quality", failed.alias("failed"),
-                       F.col("quality.lang_key"), F.col("quality.source_key"), *vector)
-    rows = rows.join(bounded_broadcast(estimates), ["lang_key", "source_key"], "left")
+    pools = bounded_broadcast(with_pools(body.groupBy(*keys).agg(F.count_if(~failed).alias("n"))))
+    vectors = body.where(~failed).select(*keys, *vector).join(pools, ["lang_key", "source_key"]).withColumn("counts_in", F.explode("counts_in"))
+    vectors = vectors.select(*pool_keys(F.col("counts_in")), *[f"x_{i}" for i in range(len(vector))])
+    estimates = concentrated_estimates(vectors, ["level", "pool_lang", "pool_source"])
+    rows = body.select(F.struct(*keep).alias("row") if keep else F.struct(F.lit(1)).alias("row"), "quality", failed.alias("failed"), *keys, *vector)
+    rows = rows.join(pools, ["lang_key", "source_key"]).select("row", "quality", "failed", *pool_keys(F.col("level")), *[f"x_{i}" for i in range(len(vector))])
+    rows = rows.join(bounded_broadcast(estimates), ["level", "pool_lang", "pool_source"], "left")
     distance = squared_distance() / F.col("scale")
     verdict = F.struct("quality.counts.*", F.col("failed").alias("base_failed"), distance.alias("distance"),
                        (~F.col("failed") & (F.coalesce(distance, F.lit(0.0)) <= CUTOFF)).alias("kept"))
