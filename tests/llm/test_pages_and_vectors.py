@@ -54,3 +54,20 @@ def test_nearest_vectors_recall_ties_and_odd_rows(spark):
         assert all(abs(scores[i] - score) < 1e-9 for i, score in near) and len(near) == 10
     assert hits >= 0.9 * 10 * len(found)
     assert nearest_vectors.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_long_vectors_do_not_hide_others_and_few_are_all_found(spark):
+    values = np.random.default_rng(8).normal(size=(4000, 64))
+    values[7] *= 100
+    rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(10_000 + i, v[:5].tolist()) for i, v in enumerate(values[:15])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found: dict[int, set] = {}
+    for row in nearest_vectors.nearest_vectors(table, F.col("vec_id") % 100 == 0, k=20).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    assert found.pop(10_000) == set(range(10_001, 10_015))
+    shares = []
+    for query, near in found.items():
+        scores = values @ values[query]
+        scores[query] = -np.inf
+        shares.append(len(near & set(np.argsort(-scores)[:20].tolist())) / 20)
+    assert len(shares) == 40 and min(shares) >= 0.7 and np.mean(shares) >= 0.95

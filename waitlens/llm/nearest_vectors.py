@@ -1,7 +1,7 @@
 """Nearest vectors by largest inner product, with multiprobe cross-polytope hashing.
 
-Every vector gets one more component that makes all lengths equal, so the largest
-inner product is the smallest angle.  Each table turns the vectors with fast
+Every vector gets one more component that makes all lengths in its band of similar
+lengths equal, so there the largest inner product is the smallest angle.  Each table turns the vectors with fast
 Hadamard transforms and random signs, and files a vector under the signed axis it
 lies closest to.  A query visits the axes it leans to most in each table; whatever
 it finds there is ranked by the exact inner product.
@@ -26,6 +26,10 @@ TABLES = 4
 #: hardest case, is above 0.95.
 VISITED = 0.26
 BLOCK, QUERY_BLOCK = 16_384, 1_024
+#: A band's longest vector is at most so many times as long as its shortest.
+BAND = 1.25
+#: Bands of a block with at most so many vectors are ranked whole: few but long vectors are near many queries at a wide angle.
+SMALL_BAND = 1_024
 
 
 def turned(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -43,22 +47,34 @@ def turned(vectors: np.ndarray, table: int) -> np.ndarray:
     return vectors
 
 
-def lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
+def length_bands(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the greatest length in its band and the number of vectors there."""
+    peak = np.abs(vectors).max(axis=1)
+    logs = np.log(peak) + np.log(np.square(vectors / peak[:, None]).sum(axis=1)) / 2
+    # The small shift keeps rounding from parting vectors of equal length.
+    _, band, sizes = np.unique(np.floor((logs.max() - logs) / np.log(BAND) + 1e-6), return_inverse=True, return_counts=True)
+    longest = np.full(len(sizes), -np.inf)
+    np.maximum.at(longest, band, logs)
+    return np.exp(longest)[band], sizes[band]
+
+
+def lengthened(vectors: np.ndarray, longest: np.ndarray) -> np.ndarray:
     """Unit vectors whose extra component makes up for the missing length, padded to a power of two."""
     width = 1 << int(vectors.shape[1]).bit_length()
     out = np.zeros((len(vectors), width))
-    out[:, :vectors.shape[1]] = vectors / longest
+    out[:, :vectors.shape[1]] = vectors / longest[:, None]
     out[:, vectors.shape[1]] = np.sqrt(np.maximum(0.0, 1.0 - (out ** 2).sum(axis=1)))
     return out
 
 
-def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, longest: float,
+def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                      k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each query's k best of the vectors it finds in the block's tables: its id, their ids and inner products."""
-    found = np.zeros((len(queries), len(vectors)), bool)
+    longest, band_sizes = length_bands(vectors)
+    found = np.tile(band_sizes <= SMALL_BAND, (len(queries), 1))
     filed, asked = lengthened(vectors, longest), np.zeros((len(queries), 1 << int(vectors.shape[1]).bit_length()))
     asked[:, :vectors.shape[1]] = queries
-    for table in range(TABLES):
+    for table in range(TABLES if (band_sizes > SMALL_BAND).any() else 0):
         leaning = turned(filed, table)
         axis = np.abs(leaning).argmax(axis=1)
         bucket = 2 * axis + (leaning[np.arange(len(axis)), axis] < 0)
@@ -108,21 +124,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, vector_id: str = "vec_
     rows = vectors.select(vectors[vector_id].cast("long").alias("id"), values.alias("vector"), is_query.alias("asks"),
                           F.size(values).alias("width")).where(vectors[vector_id].isNotNull() & vectors[vector].isNotNull() & sound)
     rows = stored(rows, "vectors")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    widths = rows.groupBy("width").agg(F.sqrt(F.max(square)).alias("longest"), F.count("*").alias("n")).collect()
+    widths = rows.groupBy("width").agg(F.count("*").alias("n")).collect()
     found = None
-    for width, longest, n in widths:
+    for width, n in widths:
         own = rows.where(F.col("width") == width)
         filed = in_blocks(own.repartition(max(1, -(-n // BLOCK))), BLOCK, "filed")
         asked = in_blocks(own.where("asks"), QUERY_BLOCK, "asked")
 
-        def search(batches: Iterator[pa.RecordBatch], width: int = width, longest: float = longest) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
                     one = {name: batch.column(name)[row] for name in batch.schema.names}
                     ids, asking = (one[name].values.to_numpy() for name in ("filed_ids", "asked_ids"))
                     there, queries = (np.frombuffer(one[name].as_py(), "<f8").reshape(-1, width) for name in ("filed_values", "asked_values"))
-                    for query, near, scores in nearest_in_block(queries, asking, there, ids, longest, k):
+                    for query, near, scores in nearest_in_block(queries, asking, there, ids, k):
                         yield pa.RecordBatch.from_arrays([pa.repeat(query, len(near)), pa.array(near), pa.array(scores)],
                                                          names=["query_id", "vec_id", "score"])
 
