@@ -110,7 +110,10 @@ def train(texts: list[str], labels: list[str]) -> Model:
     def loss(temperature: float) -> float:
         scaled = scores / temperature
         top = scaled.max(axis=1)
-        return float((np.log(np.exp(scaled - top[:, None]).sum(axis=1)) + top - scaled[np.arange(len(held)), truth[held]]).mean())
+        # A small doubt about the labels keeps a model without errors on these rows from being sure of everything.
+        doubt = 1 / (len(held) + 2)
+        expected = (1 - doubt) * scaled[np.arange(len(held)), truth[held]] + doubt * scaled.mean(axis=1)
+        return float((np.log(np.exp(scaled - top[:, None]).sum(axis=1)) + top - expected).mean())
 
     temperature = min(np.geomspace(0.05, 20, 121).tolist(), key=loss)
     return Model(languages, (w[:-1] * idf[:, None]).astype(np.float32), w[-1], temperature)
