@@ -38,9 +38,15 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates; rows without an id stay."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each class of near-duplicates: that with the smallest id, or any if there are several.
+
+    Rows are numbered first, as ids may repeat or lack.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+    classes = near_duplicates.near_duplicate_classes(rows, "row_number").toDF("row_number", "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"].alias("row_number")
+    kept = classes.join(rows.select("row_number", "doc_id"), "row_number").groupBy("class_id").agg(first)
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,3 +17,13 @@ def test_language_stage_drops_unknown_languages_only(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()} == set(range(180))
     unlabelled = docs.where("lang is null")
     assert [r.doc_id for r in corpus_pipeline.keep_known_language(spark, unlabelled, "").collect()] == [1000]
+
+
+def test_one_row_of_each_class_stays(spark):
+    # Texts made up for the test; ids 1 and 3 repeat, once with the same text and once with another.
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b", "c"))
+    rows = [(1, first), (1, first), (3, first + " end"), (3, second), (4, third), (2, third), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, first), (2, third), (3, second)]
