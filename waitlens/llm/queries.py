@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.llm import (
-    language, near_duplicates, nearest_vectors, packing, personal_data, piece_codec, quality, secrets, token_files, web_archive)
+    centroid_clusters, hard_negatives, language, near_duplicates, nearest_vectors, packing, personal_data, piece_codec, quality, secrets,
+    source_mixing, token_files, web_archive)
 from waitlens.llm.common import read_table, stored
 
 #: Tokens in a packed training sequence.
@@ -115,3 +116,22 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = personal_data.fit(personal_data.labelled_lines(docs))
     found = personal_data.find_personal_data(docs, model)
     return span_digest(found, F.col("basic_spans"), F.col("personal_spans"), personal_data.KINDS)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector carries the next label, as a known share of wrong labels."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0, label)
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector with 64 components, after ten rounds from eight centroids."""
+    return centroid_clusters.centroid_clusters(read_table(spark, tables_dir, "embeddings"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document."""
+    sized, schedule = source_mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+    taken = schedule.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    return sized.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
