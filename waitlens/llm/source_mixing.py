@@ -23,7 +23,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block.
 BLOCK_WORDS = 256
 #: Rows of one source that a task puts in order at once.
-SEGMENT_ROWS = 1 << 15
+SEGMENT_ROWS = 1 << 13
 #: A source's words appear at most so many times.
 MOST_PASSES = 3
 
@@ -108,6 +108,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), doc_id: str
     pieces = (passes.withColumn("block", F.explode(blocks))
               .withColumn("from", F.greatest("first", F.col("block") * block_words))
               .withColumn("to", F.least("end", (F.col("block") + 1) * block_words)))
-    schedule = pieces.join(slots_in_order(targets, block_words), ["source_number", "block"]).select(
+    # Slots come from a table of one row per source, which tempts the planner to broadcast them; they grow with the corpus.
+    schedule = pieces.join(slots_in_order(targets, block_words).hint("merge"), ["source_number", "block"]).select(
         "slot", "row", "pass", (F.col("from") - F.col("first")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"))
     return sized.select("row", "doc_id", "size", "source_size", "target"), schedule
