@@ -1,10 +1,8 @@
 """The stored observation table and materialised reports.
 
-The log is a Parquet table partitioned by ``obs_date`` (UTC date), so period
-reports read only the partitions they cover.  Appends go through Spark's
-output committer: a failed insert leaves no rows behind, though a reader that
-looks while files move into place can see part of one.  An append to the table
-never deduplicates.
+The log is a Parquet table that grows by whole loads (see :mod:`waitlens.sources.loads`): readers see
+all rows of a load or none.  Within a load it is partitioned by ``obs_date`` (UTC date), so period
+reports read only the partitions they cover.  An append to the table never deduplicates.
 
 Daily reports are written partitioned by ``local_date`` with dynamic partition
 overwrite, so rerunning a report for some days replaces those days and leaves
@@ -24,20 +22,30 @@ from waitlens.operators.enrich import labelled_readings
 from waitlens.operators.ingest import POLL_OUTCOMES_CTE, counts_from, observations_from, poll_outcomes, rejected_from
 from waitlens.plans import heatmap, timetable
 from waitlens.sources.dims import bounded_broadcast
+from waitlens.sources.loads import LOAD, new_load_name, publish
 from waitlens.sources.log import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, read_or_empty
 
 #: Column telling stored-log rows ('log') from rows ingested from polls ('poll').
 SOURCE_COLUMN = "source"
 
+#: Whether a new table's partitions are listed in the catalog (then a load would appear date by date) or found in its folder.
+CATALOG_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
+
 def create_log_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the observation table if it does not exist; an existing table keeps its rows."""
-    spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {table} (
-          obs_id BIGINT, entity_id STRING, entity_name STRING, wait_minutes INT, status STRING,
-          observed_at TIMESTAMP_NTZ, {SOURCE_COLUMN} STRING, obs_date DATE)
-        USING parquet
-        PARTITIONED BY (obs_date)
-        LOCATION '{location}'""")
+    before = spark.conf.get(CATALOG_PARTITIONS)
+    spark.conf.set(CATALOG_PARTITIONS, "false")
+    try:
+        spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {table} (
+              obs_id BIGINT, entity_id STRING, entity_name STRING, wait_minutes INT, status STRING,
+              observed_at TIMESTAMP_NTZ, {SOURCE_COLUMN} STRING, {LOAD} STRING, obs_date DATE)
+            USING parquet
+            PARTITIONED BY ({LOAD}, obs_date)
+            LOCATION '{location}'""")
+    finally:
+        spark.conf.set(CATALOG_PARTITIONS, before)
 
 
 #: Order of rows inside written files: by date, ride and time, so each row group
@@ -45,13 +53,21 @@ def create_log_table(spark: SparkSession, table: str, location: str) -> None:
 CLUSTER_COLUMNS = ("entity_id", "observed_at")
 
 
-def append_to_log(spark: SparkSession, rows: DataFrame, table: str, source: str) -> None:
-    """Append typed observation rows (without deduplication) in one committed insert."""
-    columns = spark.table(table).columns
+def table_location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def append_to_log(spark: SparkSession, rows: DataFrame, table: str, source: str, load: str | None = None) -> None:
+    """Append typed observation rows (without deduplication) as one load, which readers see whole or not at all.
+
+    Giving a load the name of one that the table holds already adds nothing.
+    """
     out = rows.withColumn(SOURCE_COLUMN, F.lit(source))
     if "obs_date" not in rows.columns:
         out = out.withColumn("obs_date", tf.date_of("observed_at"))
-    out.select(*columns).sortWithinPartitions("obs_date", *CLUSTER_COLUMNS).write.insertInto(table)
+    out = out.select(*[c for c in spark.table(table).columns if c != LOAD]).sortWithinPartitions("obs_date", *CLUSTER_COLUMNS)
+    publish(out, table_location(spark, table), load or new_load_name(), "obs_date")
+    spark.catalog.refreshTable(table)
 
 
 def read_log_table(spark: SparkSession, table: str) -> DataFrame:
