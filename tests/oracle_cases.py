@@ -5,6 +5,7 @@ from __future__ import annotations
 from waitlens import jobs
 from waitlens.operators import aggregates, catalog, history, ingest, quality, sequences, snapshot
 from waitlens.plans import board, crowds, heatmap, store, timetable, trend
+from waitlens.streaming import live
 
 CASES = {
     "typed_scan": (jobs.typed_scan, history.TYPED_SCAN_SQL),
@@ -64,4 +65,10 @@ CASES = {
     "stale_settings_names": (jobs.stale_settings_names, catalog.STALE_SETTINGS_NAMES_SQL),
     "park_crowd_calendar": (jobs.park_crowd_calendar, crowds.PARK_CROWD_CALENDAR_SQL),
     "nightly_refresh": (jobs.nightly_refresh, store.NIGHTLY_REFRESH_SQL),
+    "live_reports": (jobs.live_reports, live.LIVE_TIMETABLE_SQL),
+    "stream_waits_vs_usual": (jobs.stream_waits_vs_usual, live.WAITS_VS_USUAL_SQL),
+    "stream_low_wait_alerts": (jobs.stream_low_wait_alerts, live.LOW_WAIT_ALERTS_SQL),
+    "kept_board": (jobs.kept_board, board.CURRENT_BOARD_SQL),
+    "kept_entity_stats": (jobs.kept_entity_stats, aggregates.ENTITY_STATS_SQL),
+    "kept_renames": (jobs.kept_renames, catalog.ENTITY_RENAMES_SQL),
 }

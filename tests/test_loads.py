@@ -48,7 +48,7 @@ def test_load_that_stops_halfway_leaves_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
         loads.publish(broken.repartition(4, "obs_id"), table, "second", "obs_date")
     with pytest.raises(Exception, match="made to fail"):
-        loads.publish_by_date(broken.repartition(4, "obs_id"), str(tmp_path / "dates"), "second", "obs_date")
+        loads.publish_in_parts(broken.repartition(4, "obs_id"), str(tmp_path / "dates"), "second", "obs_date")
     assert os.listdir(table) == ["load=first"] and not list(tmp_path.glob("dates/*"))
     assert not loads.publish(log, table, "first", "obs_date")
     assert loads.read_loads(spark, table, OBSERVATION_SCHEMA).count() == 12
@@ -57,11 +57,11 @@ def test_load_that_stops_halfway_leaves_nothing(spark, tmp_path):
 def test_only_wanted_dates_are_read(spark, tmp_path):
     table, log = str(tmp_path / "log"), fx.log(spark)
     days = sorted({r.obs_date for r in log.collect()})
-    assert loads.read_dates(spark, table, OBSERVATION_SCHEMA, "obs_date", days).count() == 0
-    loads.publish_by_date(log, table, "a", "obs_date")
-    loads.publish_by_date(log, table, "b", "obs_date")
-    loads.publish_by_date(log, table, "a", "obs_date")
-    first = loads.read_dates(spark, table, OBSERVATION_SCHEMA, "obs_date", days[:1])
+    assert loads.read_in_parts(spark, table, OBSERVATION_SCHEMA, "obs_date", days).count() == 0
+    loads.publish_in_parts(log, table, "a", "obs_date")
+    loads.publish_in_parts(log, table, "b", "obs_date")
+    loads.publish_in_parts(log, table, "a", "obs_date")
+    first = loads.read_in_parts(spark, table, OBSERVATION_SCHEMA, "obs_date", days[:1])
     assert {os.path.basename(os.path.dirname(os.path.dirname(f))) for f in first.inputFiles()} == {f"obs_date={days[0]}"}
     assert first.count() == 2 * log.where(F.col("obs_date") == days[0]).count()
     assert loads.read_loads(spark, table, OBSERVATION_SCHEMA).count() == 24

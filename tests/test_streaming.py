@@ -1,4 +1,4 @@
-"""Streams equal batch after several micro-batches and a restart; replays are not double counted."""
+"""Streams equal batch after several micro-batches and a restart; replays are not counted twice."""
 
 from __future__ import annotations
 
@@ -12,10 +12,11 @@ from oracle import normalise
 from waitlens.operators import aggregates as agg
 from waitlens.operators import ingest, snapshot
 from waitlens.operators.enrich import labelled_readings
+from waitlens.plans import kept, store
+from waitlens.sources.log import OBSERVATION_COLUMNS
 from waitlens.sources.polls import ENVELOPE_SCHEMA
-from waitlens.streaming import aggregates as sagg
 from waitlens.streaming import ingest as sing
-from waitlens.streaming import snapshot as ssnap
+from waitlens.streaming.kept import start_keeping
 
 
 def _land(df, folder, parts):
@@ -28,52 +29,34 @@ def _drain(queries):
         q.awaitTermination()
 
 
-def test_snapshot_and_aggregates_stream_equals_batch(spark, scratch):
+def test_kept_tables_equal_batch_after_restarts(spark, scratch):
     # made-up rows: the fixture log plus a late back-fill and a tie arriving in the second round
     extra = [(13, "a", "Alpha", 25, "OPERATING", "2024-01-15 00:30:00"),
              (14, "b", "Beta", 70, "OPERATING", "2024-01-14 23:00:00")]
     stored = fx.stored(spark, extra)
     landing, work = f"{scratch}/landing", f"{scratch}/work"
-    labels = fx.labels(spark)
+    tables = (kept.NEWEST, kept.SLOTS, kept.DAYS)
     rounds = [[F.col("obs_id") <= 4, F.col("obs_id").between(5, 8)], [F.col("obs_id").between(9, 12), F.col("obs_id") > 12]]
     for parts in rounds:
         _land(stored, landing, parts)
-        _drain([
-            ssnap.start_snapshot(spark, landing, f"{work}/snap", f"{work}/ck", available_now=True, max_files_per_trigger=1),
-            sagg.start_slot_sums(spark, landing, f"{work}/slots", f"{work}/ck", labels, available_now=True,
-                                 max_files_per_trigger=1),
-            sagg.start_daily_stats(spark, landing, f"{work}/daily", f"{work}/ck", available_now=True,
-                                   max_files_per_trigger=1),
-        ])
-    log = fx.log(spark, extra)
-    assert normalise(ssnap.read_snapshot(spark, f"{work}/snap").collect()) == \
-        normalise(snapshot.latest_rows(log).drop("obs_date").collect())
-    batch_slots = agg.slot_means(labelled_readings(log, labels)).select("local_date", "slot", "label", "mean_wait",
-                                                                       "readings")
-    assert normalise(sagg.read_slot_means(spark, f"{work}/slots").collect()) == normalise(batch_slots.collect())
-    assert normalise(sagg.read_daily_stats(spark, f"{work}/daily").collect()) == \
-        normalise(sagg.daily_stats(log).collect())
-
-
-def test_replayed_batch_is_not_counted_twice(spark, scratch):
-    log = fx.log(spark)
-    table = f"{scratch}/daily"
-    sagg.upsert_daily_stats(log.where(F.col("obs_id") <= 6), 0, table)
-    sagg.upsert_daily_stats(log.where(F.col("obs_id") > 6), 1, table)
-    sagg.upsert_daily_stats(log.where(F.col("obs_id") > 6), 1, table)
-    assert normalise(sagg.read_daily_stats(spark, table).collect()) == normalise(sagg.daily_stats(log).collect())
-
-
-def test_half_written_version_is_ignored_and_replayed(spark, scratch):
-    log, table = fx.log(spark), f"{scratch}/daily"
-    first, second = log.where(F.col("obs_id") <= 6), log.where(F.col("obs_id") > 6)
-    sagg.upsert_daily_stats(first, 0, table)
-    # A crash left rows of the second batch behind before the version was committed.
-    partial = sagg.daily_stats(second).limit(1).withColumn("version", F.lit(1).cast("bigint"))
-    partial.write.mode("append").partitionBy("local_date", "version").parquet(table)
-    assert normalise(sagg.read_daily_stats(spark, table).collect()) == normalise(sagg.daily_stats(first).collect())
-    sagg.upsert_daily_stats(second, 1, table)
-    assert normalise(sagg.read_daily_stats(spark, table).collect()) == normalise(sagg.daily_stats(log).collect())
+        _drain([start_keeping(spark, landing, f"{work}/kept", f"{work}/ck", tables, available_now=True, max_files_per_trigger=1)])
+    log, labels = fx.log(spark, extra), fx.labels(spark)
+    assert normalise(kept.snapshot_rows(kept.read_parts(spark, f"{work}/kept", kept.NEWEST)).collect()) == \
+        normalise(snapshot.latest_rows(log).select(*OBSERVATION_COLUMNS).collect())
+    batch_slots = agg.slot_means(labelled_readings(log, labels))
+    assert normalise(kept.slot_means(kept.read_parts(spark, f"{work}/kept", kept.SLOTS), labels).select(*batch_slots.columns).collect()) == \
+        normalise(batch_slots.collect())
+    days = kept.day_parts(log)
+    assert normalise(kept.read_kept(spark, f"{work}/kept", kept.DAYS).select(*days.columns).collect()) == normalise(days.collect())
+
+
+def test_replayed_batch_completes_what_a_stop_left_out(spark, scratch):
+    log, root = fx.log(spark), f"{scratch}/kept"
+    kept.keep(log, root, "query-0", [kept.DAYS])
+    for _ in range(2):
+        kept.keep(log, root, "query-0", [kept.DAYS, kept.SLOTS])
+    assert kept.read_kept(spark, root, kept.DAYS).agg(F.sum("rows")).first()[0] == 12
+    assert kept.read_kept(spark, root, kept.SLOTS).agg(F.sum("readings")).first()[0] == log.where("wait_minutes is not null").count()
 
 
 def test_stream_ingest_equals_batch_with_late_and_repeated_polls(spark, scratch):
@@ -102,10 +85,10 @@ def test_stream_ingest_equals_batch_with_late_and_repeated_polls(spark, scratch)
     for parts in rounds:
         _land(polls, landing, parts)
         _drain([sing.start_ingest(spark, landing, f"{work}/polls", f"{work}/ck", available_now=True, max_files_per_trigger=1)])
-    got = sing.read_ingested(spark, f"{work}/polls").drop("obs_date")
+    got = store.read_ingested(spark, f"{work}/polls").drop("obs_date")
     assert normalise(got.collect()) == normalise(ingest.ingest_payloads(polls).collect())
-    rej = sing.read_rejected(spark, f"{work}/polls")
+    rej = store.read_rejected(spark, f"{work}/polls")
     want_rej = ingest.rejected_polls(polls).where(F.col("rejected")).drop("rejected")
     assert normalise(rej.collect()) == normalise(want_rej.collect())
-    counts = sing.read_counts(spark, f"{work}/polls")
+    counts = store.read_counts(spark, f"{work}/polls")
     assert normalise(counts.collect()) == normalise(ingest.poll_counts(polls).collect())

@@ -23,13 +23,13 @@ from waitlens.functions import time as tf
 from waitlens.operators import aggregates as agg
 from waitlens.operators import catalog, history, ingest, quality, sequences, snapshot
 from waitlens.operators.enrich import labelled_readings
-from waitlens.plans import board, clusters, crowds, forecast, heatmap, store, timetable, trend
+from waitlens.plans import board, clusters, crowds, forecast, heatmap, kept, store, timetable, trend
 from waitlens.sources import dims
 from waitlens.sources import log as logsrc
 from waitlens.sources import polls as polls_src
-from waitlens.streaming import aggregates as s_aggs
 from waitlens.streaming import ingest as s_ingest
-from waitlens.streaming import snapshot as s_snapshot
+from waitlens.streaming import kept as s_kept
+from waitlens.streaming import live
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -401,8 +401,8 @@ def ingest_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Ingest every landed poll: write the observation rows, per-poll counts and rejects; return the rows."""
     ws.prepare(spark)
     out_dir = out_dir or ws.new_run_dir(spark, "ingest")
-    stored = store.ingest_polls(spark, ingest.poll_outcomes(_polls(spark, tables_dir)), out_dir)
-    return stored.select("poll_id", "item_pos", "obs_id", "entity_id", "entity_name", "wait_minutes", "status",
+    store.ingest_polls(spark, _polls(spark, tables_dir), out_dir)
+    return store.read_ingested(spark, out_dir).select("poll_id", "item_pos", "obs_id", "entity_id", "entity_name", "wait_minutes", "status",
                          "observed_at")
 
 
@@ -498,32 +498,38 @@ def stream_ingest(spark: SparkSession, tables_dir: str, landing: str | None = No
                   available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest landed polls as a stream into the observation log (rejects kept apart)."""
     tables = _ingested(spark, tables_dir, landing, work_dir, available_now, max_files_per_trigger)
-    return s_ingest.read_ingested(spark, tables).drop("obs_date")
+    return store.read_ingested(spark, tables).drop("obs_date")
 
 
 def stream_rejected_polls(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rejected polls and their reasons, once per poll, as landed responses stream in."""
-    return s_ingest.read_rejected(spark, _ingested(spark, tables_dir, landing, work_dir, available_now, max_files_per_trigger))
+    return store.read_rejected(spark, _ingested(spark, tables_dir, landing, work_dir, available_now, max_files_per_trigger))
 
 
 def stream_poll_counts(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Saved and operating counts per poll, once per poll, as landed responses stream in."""
-    return s_ingest.read_counts(spark, _ingested(spark, tables_dir, landing, work_dir, available_now, max_files_per_trigger))
+    return store.read_counts(spark, _ingested(spark, tables_dir, landing, work_dir, available_now, max_files_per_trigger))
+
+
+def _kept_by_stream(spark: SparkSession, tables_dir: str, table: kept.Kept, landing: str | None, work_dir: str | None, available_now: bool,
+                    max_files_per_trigger: int | None) -> str:
+    """Keep one table current from the log read as a stream; returns the folder of kept tables."""
+    ws.prepare(spark)
+    work = _stream_dirs(spark, f"stream_{table.name}", work_dir)
+    query = s_kept.start_keeping(spark, landing or table_path(tables_dir, "wait_log"), f"{work}/kept", f"{work}/checkpoints", [table],
+                                 available_now=available_now, max_files_per_trigger=max_files_per_trigger)
+    if available_now:
+        _await([query])
+    return f"{work}/kept"
 
 
 def stream_latest(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
                   available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """The newest-row snapshot kept current from the log read as a stream."""
-    ws.prepare(spark)
-    work = _stream_dirs(spark, "stream_latest", work_dir)
-    q = s_snapshot.start_snapshot(spark, landing or table_path(tables_dir, "wait_log"), f"{work}/snapshot",
-                                  f"{work}/checkpoints", available_now=available_now,
-                                  max_files_per_trigger=max_files_per_trigger)
-    if available_now:
-        _await([q])
-    return s_snapshot.read_snapshot(spark, f"{work}/snapshot")
+    root = _kept_by_stream(spark, tables_dir, kept.NEWEST, landing, work_dir, available_now, max_files_per_trigger)
+    return kept.snapshot_rows(kept.read_parts(spark, root, kept.NEWEST)).drop("obs_date")
 
 
 def stream_current_board(spark: SparkSession, tables_dir: str, landing: str | None = None,
@@ -537,27 +543,91 @@ def stream_current_board(spark: SparkSession, tables_dir: str, landing: str | No
 def stream_slot_means(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-day 10-minute slot means kept current from the log read as a stream; late rows merge."""
-    ws.prepare(spark)
-    work = _stream_dirs(spark, "stream_slot_means", work_dir)
-    q = s_aggs.start_slot_sums(spark, landing or table_path(tables_dir, "wait_log"), f"{work}/slot_sums",
-                               f"{work}/checkpoints", _labels(spark, tables_dir), available_now=available_now,
-                               max_files_per_trigger=max_files_per_trigger)
-    if available_now:
-        _await([q])
-    return s_aggs.read_slot_means(spark, f"{work}/slot_sums")
+    root = _kept_by_stream(spark, tables_dir, kept.SLOTS, landing, work_dir, available_now, max_files_per_trigger)
+    return kept.slot_means(kept.read_parts(spark, root, kept.SLOTS), _labels(spark, tables_dir))
 
 
 def daily_stats_upsert(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The per-day, per-ride statistics table, upserted batch by batch from the log."""
+    """The per-day, per-ride statistics table, brought up to date batch by batch from the log."""
+    root = _kept_by_stream(spark, tables_dir, kept.DAYS, landing, work_dir, available_now, max_files_per_trigger)
+    return kept.read_kept(spark, root, kept.DAYS)
+
+
+def _live(spark: SparkSession, tables_dir: str, name: str, start, landing: str | None, work_dir: str | None, available_now: bool,
+          max_files_per_trigger: int | None, *inputs: DataFrame) -> str:
+    """Run a job that follows landed polls and return the folder of its tables."""
     ws.prepare(spark)
-    work = _stream_dirs(spark, "daily_stats", work_dir)
-    q = s_aggs.start_daily_stats(spark, landing or table_path(tables_dir, "wait_log"), f"{work}/daily_stats",
-                                 f"{work}/checkpoints", available_now=available_now,
-                                 max_files_per_trigger=max_files_per_trigger)
+    work = _stream_dirs(spark, name, work_dir)
+    query = start(spark, landing or table_path(tables_dir, "feed_polls"), f"{work}/tables", f"{work}/checkpoints", *inputs,
+                  available_now=available_now, max_files_per_trigger=max_files_per_trigger)
     if available_now:
-        _await([q])
-    return s_aggs.read_daily_stats(spark, f"{work}/daily_stats")
+        _await([query])
+    return f"{work}/tables"
+
+
+def live_reports(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
+                 available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take in landed polls and renew the stored reports of the days they touch; returns those days' timetables."""
+    tables = _live(spark, tables_dir, "live_reports", live.start_live_reports, landing, work_dir, available_now, max_files_per_trigger,
+                   _log(spark, tables_dir), _labels(spark, tables_dir))
+    return logsrc.read_or_empty(spark, f"{tables}/reports/timetable", live.TIMETABLE_SCHEMA).select(*live.TIMETABLE_SCHEMA.fieldNames())
+
+
+def stream_waits_vs_usual(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each open ride's wait beside what is usual for its weekday and hour, as polls arrive."""
+    return live.read_compared(spark, _live(spark, tables_dir, "waits_vs_usual", live.start_comparison, landing, work_dir, available_now,
+                                           max_files_per_trigger, _log(spark, tables_dir)))
+
+
+def stream_low_wait_alerts(spark: SparkSession, tables_dir: str, landing: str | None = None, work_dir: str | None = None,
+                           available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rides on saved selections whose queue has become short, as polls arrive."""
+    return live.read_alerts(spark, _live(spark, tables_dir, "low_wait_alerts", live.start_alerts, landing, work_dir, available_now,
+                                         max_files_per_trigger, _lists(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- kept tables
+#
+# These answer from tables that every load of the log keeps up.  By default they load the whole log
+# first; give ``root`` to read tables that are kept up already.
+
+
+def _kept_root(spark: SparkSession, tables_dir: str, root: str | None, table: kept.Kept) -> str:
+    ws.prepare(spark)
+    if root is None:
+        root = ws.new_run_dir(spark, f"kept_{table.name}")
+        kept.append_to_kept_log(_log(spark, tables_dir), root, tables=[table])
+    return root
+
+
+def kept_board(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The current board from each day's newest rows."""
+    newest = kept.read_parts(spark, _kept_root(spark, tables_dir, root, kept.NEWEST), kept.NEWEST)
+    return board.board_from_snapshot(kept.snapshot_rows(newest), _labels(spark, tables_dir))
+
+
+def kept_entity_stats(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Mean, longest, shortest and count per label over all days, from the slot sums."""
+    slots = kept.read_parts(spark, _kept_root(spark, tables_dir, root, kept.SLOTS), kept.SLOTS)
+    return kept.label_stats(slots, _labels(spark, tables_dir))
+
+
+def kept_renames(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every name of every ride with its sightings, from the kept catalog."""
+    return kept.renames(kept.read_kept(spark, _kept_root(spark, tables_dir, root, kept.NAMES), kept.NAMES))
+
+
+def kept_wait_percentiles(spark: SparkSession, tables_dir: str, root: str | None = None, first_day: dt.date | None = None,
+                          last_day: dt.date | None = None) -> DataFrame:
+    """Median and 90th percentile per label and local hour of any period, from daily sketches."""
+    waits = kept.read_parts(spark, _kept_root(spark, tables_dir, root, kept.WAITS), kept.WAITS)
+    if first_day is not None:
+        waits = waits.where(F.col("local_date") >= F.lit(first_day))
+    if last_day is not None:
+        waits = waits.where(F.col("local_date") <= F.lit(last_day))
+    return kept.wait_percentiles(waits, _labels(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- models
@@ -617,5 +687,6 @@ def park_crowd_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take in the landed polls and renew the summary of every local day that they touch."""
     ws.prepare(spark)
-    return store.nightly_refresh(spark, _log(spark, tables_dir), _polls(spark, tables_dir), _labels(spark, tables_dir),
-                                 out_dir or ws.new_run_dir(spark, "nightly_refresh"))
+    path = table_path(tables_dir, "wait_log")
+    return store.nightly_refresh(spark, lambda days: logsrc.scan_chosen_days(spark, path, days), _polls(spark, tables_dir),
+                                 _labels(spark, tables_dir), out_dir or ws.new_run_dir(spark, "nightly_refresh"))

@@ -33,7 +33,12 @@ def _label_cells(means: DataFrame, keys: list) -> DataFrame:
 
 def heatmap_report(readings: DataFrame) -> DataFrame:
     """Every local day: labels with readings x hours with readings, mean wait or NULL."""
-    cells = _label_cells(_cell_means(readings, ["local_date"]), ["local_date"])
+    return heatmap_of(_cell_means(readings, ["local_date"]))
+
+
+def heatmap_of(means: DataFrame) -> DataFrame:
+    """The heatmap of hourly means (local_date, label, hour, mean_wait) that are known already."""
+    cells = _label_cells(means, ["local_date"])
     return cells.select("local_date", "label", F.explode("_hours").alias("hour"), "_cells").select(
         "local_date", "label", "hour", F.element_at("_cells", F.col("hour")).alias("mean_wait"))
 

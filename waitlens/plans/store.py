@@ -11,8 +11,11 @@ the others alone.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,8 +24,7 @@ from waitlens.operators import aggregates as agg
 from waitlens.operators.enrich import labelled_readings
 from waitlens.operators.ingest import POLL_OUTCOMES_CTE, counts_from, observations_from, poll_outcomes, rejected_from
 from waitlens.plans import heatmap, timetable
-from waitlens.sources.dims import bounded_broadcast
-from waitlens.sources.loads import LOAD, new_load_name, publish
+from waitlens.sources.loads import LOAD, new_load_name, publish, publish_in_parts, read_in_parts
 from waitlens.sources.log import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, read_or_empty
 
 #: Column telling stored-log rows ('log') from rows ingested from polls ('poll').
@@ -141,8 +143,6 @@ FROM wait_log
 """
 
 
-POLL_KEY_SCHEMA = T.StructType([T.StructField("poll_id", T.LongType())])
-
 #: Layout of observation rows written by poll ingestion (the log columns plus their poll key).
 INGESTED_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -150,38 +150,68 @@ INGESTED_SCHEMA = T.StructType([
     *OBSERVATION_SCHEMA.fields,
 ])
 
+#: Polls whose outcome is stored lie in parts of so many consecutive poll numbers.
+POLLS_IN_PART = 10_000
+POLL_PART = "poll_part"
+
+REJECTED_SCHEMA = T.StructType([
+    T.StructField("poll_id", T.LongType()), T.StructField("feed_id", T.StringType()), T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("http_status", T.IntegerType()), T.StructField("reason", T.StringType()), T.StructField("rejected", T.BooleanType())])
+
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("poll_id", T.LongType()), T.StructField("feed_id", T.StringType()), T.StructField("observed_at", T.TimestampNTZType()),
+    T.StructField("accepted", T.BooleanType()), T.StructField("saved", T.LongType()), T.StructField("operating", T.LongType())])
+
+
+def values_of(rows: DataFrame, value: Column) -> list:
+    """The distinct values of a coarse column, such as the dates of a batch."""
+    return sorted(r[0] for r in rows.select(value).distinct().collect())
+
 
-def append_new_polls(rows: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Append the rows of polls that the table at ``path`` does not hold yet."""
-    held = read_or_empty(rows.sparkSession, path, POLL_KEY_SCHEMA).distinct()
-    fresh = rows.join(held, "poll_id", "left_anti").select(*rows.columns)
-    if partition_col is None:
-        fresh.write.mode("append").parquet(path)
-        return
-    order = [partition_col, *[c for c in CLUSTER_COLUMNS if c in rows.columns]]
-    (fresh.hint("rebalance", partition_col).sortWithinPartitions(*order)
-     .write.mode("append").partitionBy(partition_col).parquet(path))
+def without_held(rows: DataFrame, path: str, load: str, column: str, values: list) -> DataFrame:
+    """``rows`` without the polls that other loads have stored already, looked up in the given parts only."""
+    schema = T.StructType([T.StructField("poll_id", T.LongType())])
+    held = read_in_parts(rows.sparkSession, path, schema, column, values).where(F.col(LOAD) != load).select("poll_id").distinct()
+    return rows.join(held, "poll_id", "left_anti").select(*rows.columns)
 
 
-def ingest_polls(spark: SparkSession, outcomes: DataFrame, out_dir: str) -> DataFrame:
-    """Append accepted rows to ``out_dir/log`` (by obs_date), rejected polls and, last, per-poll counts.
+def ingest_polls(spark: SparkSession, polls: DataFrame, out_dir: str, load: str | None = None) -> None:
+    """Append landed polls to ``out_dir/log`` (by obs_date), ``rejected`` and, last, ``poll_counts`` (by poll number).
 
-    ``outcomes`` is :func:`waitlens.operators.ingest.poll_outcomes` of the
-    landed polls; it is kept in memory (spilling to disk) while the three
-    outputs are written, so responses are decoded once.  Polls with a count are
-    done, and a later copy of them adds nothing.  After a run that stopped halfway,
-    the next one over the same polls adds what is missing.
+    Polls with a count are done, and a later copy of them adds nothing; only the parts that hold the
+    batch's own poll numbers and dates are read for that.  Outcomes are kept in memory (spilling to disk)
+    while the outputs are written, so responses are decoded once.  Readers see all of a poll's rows or none.
+    After a run that stopped halfway, the next one over the same polls adds what is missing.
     """
-    done = read_or_empty(spark, f"{out_dir}/poll_counts", POLL_KEY_SCHEMA).distinct()
-    outcomes = outcomes.join(done, "poll_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    load = load or new_load_name()
+    part = F.floor(F.col("poll_id") / POLLS_IN_PART).cast("long").alias(POLL_PART)
+    parts = values_of(polls, part)
+    fresh = without_held(polls, f"{out_dir}/poll_counts", load, POLL_PART, parts)
+    outcomes = poll_outcomes(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = observations_from(outcomes).withColumn("obs_date", tf.date_of("observed_at"))
-        append_new_polls(rows.select(*INGESTED_SCHEMA.fieldNames()), f"{out_dir}/log", "obs_date")
-        append_new_polls(rejected_from(outcomes), f"{out_dir}/rejected")
-        append_new_polls(counts_from(outcomes), f"{out_dir}/poll_counts")
+        rows = observations_from(outcomes).withColumn("obs_date", tf.date_of("observed_at")).select(*INGESTED_SCHEMA.fieldNames())
+        rows = without_held(rows, f"{out_dir}/log", load, "obs_date", values_of(fresh, tf.date_of("received_at")))
+        publish_in_parts(rows.hint("rebalance", "obs_date").sortWithinPartitions("obs_date", *CLUSTER_COLUMNS), f"{out_dir}/log", load, "obs_date")
+        rejected = without_held(rejected_from(outcomes), f"{out_dir}/rejected", load, POLL_PART, parts)
+        for name, found in (("rejected", rejected), ("poll_counts", counts_from(outcomes))):
+            publish_in_parts(found.withColumn(POLL_PART, part).repartition(POLL_PART), f"{out_dir}/{name}", load, POLL_PART)
     finally:
         outcomes.unpersist()
-    return read_or_empty(spark, f"{out_dir}/log", INGESTED_SCHEMA)
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Observation rows of all accepted polls."""
+    return read_or_empty(spark, f"{out_dir}/log", INGESTED_SCHEMA).select(*INGESTED_SCHEMA.fieldNames())
+
+
+def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected polls with the reason; polls that were merely empty are left out."""
+    return read_or_empty(spark, f"{out_dir}/rejected", REJECTED_SCHEMA).select(*REJECTED_SCHEMA.fieldNames()).where("rejected").drop("rejected")
+
+
+def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Saved and operating counts of every poll."""
+    return read_or_empty(spark, f"{out_dir}/poll_counts", COUNTS_SCHEMA).select(*COUNTS_SCHEMA.fieldNames())
 
 
 #: Stored rows, then poll rows keyed past the largest stored obs_id.
@@ -231,20 +261,24 @@ def split_outliers(spark: SparkSession, marked: DataFrame, out_dir: str) -> Data
     return read_partitioned(spark, f"{out_dir}/quarantine", schema)
 
 
-def nightly_refresh(spark: SparkSession, older: DataFrame, polls: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, older: Callable[[list[dt.date]], DataFrame], polls: DataFrame, labels: DataFrame,
+                    out_dir: str) -> DataFrame:
     """Ingest landed polls into the tables below ``out_dir`` and renew the summaries of the days they touch.
 
-    The stored log is ``older``, a typed log that stays as it is, and the rows of
-    all polls ingested so far.  Touched days are those of ``polls`` whether or not an
+    The stored log is the rows of all polls ingested so far and an older log, which stays as it is; ``older`` reads given local
+    days of it.  No other day is read.  Touched days are those of ``polls`` whether or not an
     earlier run already took them in, so a run can be repeated after a crash.
     """
-    ingested = ingest_polls(spark, poll_outcomes(polls), out_dir)
-    day = tf.local_date("observed_at").alias("local_date")
-    touched = bounded_broadcast(ingested.join(polls.select("poll_id").distinct(), "poll_id", "left_semi").select(day).distinct())
-    log = older.select(*OBSERVATION_COLUMNS).union(ingested.select(*OBSERVATION_COLUMNS))
-    summary = agg.daily_summary(labelled_readings(log, labels).join(touched, "local_date", "left_semi"))
+    ingest_polls(spark, polls, out_dir)
+    dates = values_of(polls, tf.date_of("received_at"))
+    ingested = read_in_parts(spark, f"{out_dir}/log", INGESTED_SCHEMA, "obs_date", dates)
+    touched = values_of(ingested.join(polls.select("poll_id").distinct(), "poll_id", "left_semi"), tf.local_date("observed_at"))
+    spanned = {(dt.datetime.combine(day, dt.time()) + dt.timedelta(hours=h - tf.LOCAL_OFFSET_HOURS)).date() for day in touched for h in (0, 23)}
+    known = read_in_parts(spark, f"{out_dir}/log", OBSERVATION_SCHEMA, "obs_date", spanned).select(*OBSERVATION_COLUMNS)
+    readings = labelled_readings(older(touched).select(*OBSERVATION_COLUMNS).union(known), labels)
+    summary = agg.daily_summary(readings.where(F.col("local_date").isin(touched)))
     write_partitioned(summary, f"{out_dir}/summary", "local_date")
-    return read_partitioned(spark, f"{out_dir}/summary", summary.schema).join(touched, "local_date", "left_semi")
+    return read_partitioned(spark, f"{out_dir}/summary", summary.schema).where(F.col("local_date").isin(touched))
 
 
 NIGHTLY_REFRESH_SQL = POLL_OUTCOMES_CTE + """

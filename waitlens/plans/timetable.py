@@ -63,7 +63,12 @@ def gap_filled_cells(means: DataFrame, keys: list, minutes: int) -> DataFrame:
 
 def timetable_report(readings: DataFrame, minutes: int = DEFAULT_SLOT_MINUTES) -> DataFrame:
     """Every local day's timetable in long form, with levels, captions and cell text."""
-    table = gap_filled_cells(slot_means(readings, minutes), ["local_date"], minutes)
+    return timetable_of(slot_means(readings, minutes), minutes)
+
+
+def timetable_of(means: DataFrame, minutes: int = DEFAULT_SLOT_MINUTES) -> DataFrame:
+    """The timetable of slot means that are known already."""
+    table = gap_filled_cells(means, ["local_date"], minutes)
     caption = F.when(F.col("is_footer"), F.lit(FOOTER_CAPTION)).otherwise(tf.slot_caption("slot"))
     return table.select("local_date", "slot", "label", "is_footer", "mean_wait",
                         bands.congestion_level("mean_wait").alias("level"), caption.alias("caption"),

@@ -6,15 +6,14 @@ is ever read.  A load has a name: adding it again changes nothing, so a job or
 micro-batch that is repeated after a crash cannot count its rows twice.
 
 Two layouts exist.  :func:`publish` puts a whole load in one folder, ``load=<name>``.
-:func:`publish_by_date` puts each date's rows in ``<date column>=<date>/load=<name>``; a date's rows
-appear at once, and later jobs list only the dates that they need.
+:func:`publish_in_parts` puts the rows of each value of a column, such as a date, in
+``<column>=<value>/load=<name>``; the rows of a value appear at once, and later jobs list only the values that they need.
 
 The rename is atomic where the file system makes it so, as local disks and HDFS do.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Iterable
 
@@ -71,15 +70,15 @@ def publish(rows: DataFrame, table_dir: str, load: str, partition_by: str | None
     return True
 
 
-def publish_by_date(rows: DataFrame, table_dir: str, load: str, date_column: str) -> None:
-    """Add ``rows`` to the table date by date; a date that holds load ``load`` already stays as it is."""
+def publish_in_parts(rows: DataFrame, table_dir: str, load: str, column: str) -> None:
+    """Add ``rows`` to the table value by value of ``column``; a value that holds load ``load`` already stays as it is."""
     folder, staged = Folder(rows.sparkSession, table_dir), f"_staged-{new_load_name()}"
     try:
-        rows.write.partitionBy(date_column).parquet(f"{folder.path}/{staged}")
-        for date in folder.names(staged):
-            if date.startswith(f"{date_column}=") and not folder.has(f"{date}/{LOAD}={load}"):
-                folder.make(date)
-                folder.move(f"{staged}/{date}", f"{date}/{LOAD}={load}")
+        rows.write.partitionBy(column).parquet(f"{folder.path}/{staged}")
+        for part in folder.names(staged):
+            if part.startswith(f"{column}=") and not folder.has(f"{part}/{LOAD}={load}"):
+                folder.make(part)
+                folder.move(f"{staged}/{part}", f"{part}/{LOAD}={load}")
     finally:
         folder.remove(staged)
 
@@ -93,10 +92,10 @@ def read_loads(spark: SparkSession, table_dir: str, schema: T.StructType) -> Dat
     return read_or_empty(spark, table_dir, with_load(schema))
 
 
-def read_dates(spark: SparkSession, table_dir: str, schema: T.StructType, date_column: str, dates: Iterable[dt.date]) -> DataFrame:
-    """Rows of some dates of a table written by :func:`publish_by_date`; no other date is listed or read."""
-    folder = Folder(spark, table_dir)
-    held = [f"{folder.path}/{name}" for name in (f"{date_column}={date}" for date in sorted(set(dates))) if folder.has(name)]
+def read_in_parts(spark: SparkSession, table_dir: str, schema: T.StructType, column: str, values: Iterable) -> DataFrame:
+    """Rows of some values of ``column`` in a table written by :func:`publish_in_parts`; no other part is listed or read."""
+    folder, wanted = Folder(spark, table_dir), with_load(schema)
+    held = [f"{folder.path}/{part}" for part in (f"{column}={value}" for value in sorted(set(values))) if folder.has(part)]
     if not held:
-        return spark.createDataFrame([], with_load(schema))
-    return spark.read.schema(with_load(schema)).option("basePath", folder.path).parquet(*held).select(*with_load(schema).fieldNames())
+        return spark.createDataFrame([], wanted)
+    return spark.read.schema(wanted).option("basePath", folder.path).parquet(*held).select(*wanted.fieldNames())

@@ -111,3 +111,18 @@ def scan_local_days(spark: SparkSession, path: str, first_day: dt.date, last_day
     """Typed log rows whose local date lies in first_day..last_day."""
     start, end = tf.local_day_bounds_utc(first_day, last_day, offset_hours)
     return scan_log(spark, path, start, end, end_inclusive=False)
+
+
+def scan_chosen_days(spark: SparkSession, path: str, days: list[dt.date], offset_hours: int = tf.LOCAL_OFFSET_HOURS) -> DataFrame:
+    """Typed log rows whose local date is one of ``days``; neighbouring days make one range for the scan."""
+    ranges: list[list[dt.date]] = []
+    for day in sorted(set(days)):
+        if ranges and day - ranges[-1][1] == dt.timedelta(days=1):
+            ranges[-1][1] = day
+        else:
+            ranges.append([day, day])
+    wanted = F.lit(False)
+    for first, last in ranges:
+        start, end = map(tf.as_text_bound, tf.local_day_bounds_utc(first, last, offset_hours))
+        wanted = wanted | ((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+    return typed_log(read_stored_log(spark, path).where(wanted))

@@ -1,7 +1,7 @@
 """Continuous ingestion of landed polls into the observation log.
 
 Landed responses are read as a file stream.  Each micro-batch is judged like a
-batch of polls (the earliest-landed copy of each poll counts) and appended to
+batch of polls (the earliest-landed copy of each poll counts) and appended as one load to
 three tables: observation rows by date, polls without rows, and per-poll counts.
 A poll is done once its count is written, so a copy that lands later adds
 nothing, however late, and a batch replayed after a crash adds what was missing.
@@ -9,43 +9,47 @@ nothing, however late, and a batch replayed after a crash adds what was missing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waitlens.operators.ingest import poll_outcomes
-from waitlens.plans.store import INGESTED_SCHEMA, ingest_polls
-from waitlens.sources.log import read_or_empty
+from waitlens.functions import time as tf
+from waitlens.plans.store import INGESTED_SCHEMA, ingest_polls, values_of
+from waitlens.sources.loads import LOAD, read_in_parts
 from waitlens.sources.polls import stream_polls
 
 #: The collector's poll interval, used as the default trigger.
 POLL_INTERVAL = "300 seconds"
 
 
-def start_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                 available_now: bool = False, trigger: str = POLL_INTERVAL,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start ingestion into ``out_dir/log``, ``out_dir/rejected`` and ``out_dir/poll_counts``."""
+def load_name(batch: DataFrame, batch_id: int) -> str:
+    """The load that a micro-batch makes: the same again if the batch is replayed, also after a restart."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId') or 'batch'}-{batch_id:09d}"
 
-    def ingest(batch: DataFrame, _: int) -> None:
-        ingest_polls(batch.sparkSession, poll_outcomes(batch), out_dir)
 
-    polls = stream_polls(spark, landing_dir, max_files_per_trigger)
-    writer = (polls.writeStream.foreachBatch(ingest)
-              .option("checkpointLocation", f"{checkpoint_dir}/ingest"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+def start_batches(rows: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = False,
+                  trigger: str = POLL_INTERVAL) -> StreamingQuery:
+    """Give every micro-batch to ``take``, every ``trigger`` or until the input is exhausted."""
+    writer = rows.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Observation rows of all accepted polls."""
-    return read_or_empty(spark, f"{out_dir}/log", INGESTED_SCHEMA).select(*INGESTED_SCHEMA.fieldNames())
+def take_in(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """Ingest a micro-batch of landed polls; returns the observations that it added to ``out_dir/log``."""
+    spark, load = batch.sparkSession, load_name(batch, batch_id)
+    ingest_polls(spark, batch, out_dir, load)
+    dates = values_of(batch, tf.date_of("received_at"))
+    return read_in_parts(spark, f"{out_dir}/log", INGESTED_SCHEMA, "obs_date", dates).where(F.col(LOAD) == load).drop(LOAD)
 
 
-def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rejected polls with the reason; polls that were merely empty are left out."""
-    return spark.read.parquet(f"{out_dir}/rejected").where("rejected").drop("rejected")
+def start_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                 available_now: bool = False, trigger: str = POLL_INTERVAL,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start ingestion into ``out_dir/log``, ``out_dir/rejected`` and ``out_dir/poll_counts``."""
 
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        ingest_polls(batch.sparkSession, batch, out_dir, load_name(batch, batch_id))
 
-def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Saved and operating counts of every poll."""
-    return spark.read.parquet(f"{out_dir}/poll_counts")
+    return start_batches(stream_polls(spark, landing_dir, max_files_per_trigger), ingest, f"{checkpoint_dir}/ingest", available_now, trigger)
