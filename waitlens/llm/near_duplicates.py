@@ -9,7 +9,8 @@ which finds the original among many edited copies.
 
 The hubs join most of a bucket cheaply, but not texts that share a template and are
 alike only in pairs.  Members of buckets that still hold several classes meet again by
-their rarest shingles: similar texts always have one of these in common.
+their rarest shingles: similar texts always have one of these in common.  There each first
+tries one other holder of every such shingle, which joins most; only texts that are still apart meet all others.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.llm.common import map_batches, stored, sums_between, text_slices
@@ -32,12 +33,6 @@ SIMILARITY = 0.8
 TABLES, PICKED = 32, 4
 #: Shingles that a table looks at per document before it picks the smallest; fewer than PICKED of them are rarer than 1e-9.
 EXPECTED = 28
-#: Shingles in more texts than this are ordered by that number; the rest count as equally rare.
-COMMON = 16
-#: Common shingles that a task holds at most.
-MOST_COMMON = 1 << 20
-#: Bits that rule out most dissimilar pairs of short texts before their texts are fetched.
-PARITIES = 256
 MULTIPLIERS = np.random.default_rng(20).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -166,84 +161,67 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                          for (a, new_a), (b, new_b) in zip(*sides, strict=True)]
                 yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b")
     return map_batches(both, run, "a long, b long")
 
 
-def parities(shingles: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
-    """PARITIES bits a text, as 64-bit integers: whether an odd number of its shingles fall on the bit.
+def rare_groups(texts: DataFrame) -> DataFrame:
+    """(group_a, group_b, node, class, size, left): the rarest shingles of each of ``texts`` (node, class, text).
 
-    Every bit in which two sets differ stands for at least one shingle that only one of them has.
+    A similar text shares at least SIMILARITY of a text's set.  So if all sets are in one order, here by number of
+    holders, the first shared shingle of a similar pair has as many shingles at or after it in both sets; ``left`` is that number.
+    Shingles that exactly the same texts hold, as those of one passage, form one group, so that a pair meets once for them all.
+    Texts that repeat shingles also take part with their distinct ones.
     """
-    odd = np.bincount(doc * PARITIES + (shingles >> np.uint64(40)).astype(np.int64) % PARITIES, minlength=n_docs * PARITIES) % 2
-    return np.packbits(odd.astype(bool).reshape(n_docs, PARITIES), axis=1).view(np.int64)
 
+    def occur(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, most=4 << 20):
+            shingles, counts, new = labelled_shingles(batch.column("text"))
+            doc = np.repeat(np.arange(len(counts)), counts)
+            repeats = np.bincount(doc[~new], minlength=len(counts)) > 0
+            for distinct, rows in ((False, np.arange(len(doc))), (True, np.flatnonzero(new & repeats[doc]))):
+                own = doc[rows]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(name).take(pa.array(own)) for name in ("node", "class")), pa.array(np.full(len(own), distinct)),
+                     pa.array(shingles[rows].view(np.int64)), pa.array(np.bincount(own, minlength=len(counts))[own])],
+                    names=["node", "class", "distinct", "shingle", "size"])
 
-def rarest_shingles(shingles: np.ndarray, doc: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rarest shingles of each text, of which it shares one with every similar text.
+    found = stored(map_batches(texts.select("node", "class", "text"), occur,
+                               "node long, class long, distinct boolean, shingle long, size long"), "shingles")
+    holders = found.groupBy("shingle").agg(
+        F.count("*").alias("holders"), (F.min("class") != F.max("class")).alias("between_classes"),
+        *[F.bit_xor(F.xxhash64(F.lit(seed), "node", "distinct")).alias(name) for seed, name in ((1, "group_a"), (2, "group_b"))])
+    order = Window.partitionBy("node", "distinct").orderBy("holders", "shingle")
+    placed = found.join(holders, "shingle").withColumn("left", F.col("size") - F.row_number().over(order) + 1)
+    early = placed.where((F.col("left") >= SIMILARITY * F.col("size") - 1e-6) & F.col("between_classes"))
+    return early.groupBy("group_a", "group_b", "node", "class", "distinct", "size").agg(F.max("left").alias("left"))
 
-    Returns their places, the size of their text's set, and how many of the set come no
-    earlier when it is ordered by ``holders``.  A similar text shares SIMILARITY of the
-    set at least, so the first shared shingle has as many at or after it.
-    """
-    order = np.lexsort((shingles, holders, doc))
-    sizes = np.bincount(doc)
-    size = sizes[doc[order]]
-    left = size - np.arange(len(doc)) + (np.cumsum(sizes) - sizes)[doc[order]]
-    early = left >= SIMILARITY * size - 1e-6
-    return order[early], size[early], left[early]
 
+def can_be_similar(one: str, other: str) -> Column:
+    """Whether two sets that first meet here, the first no larger than the second, have enough shingles left."""
+    left, size, larger = F.col(f"{one}.left"), F.col(f"{one}.size"), F.col(f"{other}.size")
+    return (size <= larger) & ((1 + SIMILARITY) * F.least(left, f"{other}.left") >= SIMILARITY * (size + larger) - 1e-6)
 
-def pairs_by_rare_shingles(texts: DataFrame, n_shingles: int) -> DataFrame:
-    """Pairs (a, b) of ``texts`` (node, class, text) from different classes that can be similar, and all that are.
 
-    ``n_shingles`` is the number of shingles in all texts.
-    """
+def pairs_with_one_holder(groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every text with one other holder of each of its groups."""
+    member = F.struct(F.xxhash64("node", "group_a").alias("chance"), "node", "class", "size", "left")
+    chosen = groups.groupBy("group_a", "group_b").agg(F.min(member).alias("m")).select("group_a", "group_b", "m.*")
+    both = groups.alias("s").join(chosen.alias("l"), ["group_a", "group_b"])
+    return distinct_pairs(both.where((F.col("s.class") != F.col("l.class")) & (can_be_similar("s", "l") | can_be_similar("l", "s"))))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=4 << 20):
-            found, times = np.unique(labelled_shingles(batch.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["shingle", "holders"])
 
-    least = max(COMMON, n_shingles // MOST_COMMON)
-    common = map_batches(texts.select("text"), count, "shingle long, holders long").groupBy("shingle").agg(
-        F.sum("holders").alias("holders")).where(F.col("holders") > least).toArrow().sort_by("shingle")
-    known, times = (np.append(common[name].to_numpy(), last) for name, last in (("shingle", np.iinfo(np.int64).max), ("holders", 0)))
+def pairs_between_classes(groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts from different classes that can be similar, and all that are."""
+    small, large = groups.alias("s"), groups.alias("l")
+    same = [F.col(f"s.{name}") == F.col(f"l.{name}") for name in ("group_a", "group_b")]
+    once = F.struct("s.size", "s.node") < F.struct("l.size", "l.node")
+    return distinct_pairs(small.join(large, same[0] & same[1] & (F.col("s.class") != F.col("l.class")) & once & can_be_similar("s", "l")))
 
-    bit_names = [f"bits_{i}" for i in range(PARITIES // 64)]
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=4 << 20):
-            shingles, counts, new = labelled_shingles(batch.column("text"))
-            doc, signed = np.repeat(np.arange(len(counts)), counts), shingles.view(np.int64)
-            at = np.searchsorted(known, signed)
-            holders = np.where(known[at] == signed, times[at], 0)
-            # Texts that repeat shingles are also compared by their distinct ones.
-            repeats = np.bincount(doc[~new], minlength=len(counts)) > 0
-            for rows in (np.arange(len(doc)), np.flatnonzero(new & repeats[doc])):
-                places, size, left = rarest_shingles(shingles[rows], doc[rows], holders[rows])
-                own = pa.array(doc[rows][places])
-                bits = parities(shingles[rows], doc[rows], len(counts))[doc[rows][places]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed[rows][places]), batch.column("node").take(own), batch.column("class").take(own), pa.array(size), pa.array(left),
-                     *map(pa.array, bits.T.copy())], names=["shingle", "node", "class", "size", "left", *bit_names])
-
-    schema = ", ".join(f"{name} long" for name in ("shingle", "node", "class", "size", "left", *bit_names))
-    rare = stored(map_batches(texts.select("node", "class", "text"), pick, schema), "rare-shingles")
-    # Most holders of a shingle are often in one class already: members of that class never meet each other.
-    main = rare.groupBy("shingle", "class").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "class"))["class"].alias("main"), F.count("*").alias("classes")).where("classes > 1").drop("classes")
-    rare = stored(rare.join(main, "shingle").withColumn("outside", F.col("class") != F.col("main")).drop("main"), "shared-shingles")
-    # The smaller set of a similar pair shares even more of itself, so fewer of its shingles need a look.
-    small = rare.where((1 + SIMILARITY) * F.col("left") >= 2 * SIMILARITY * F.col("size") - 1e-6).alias("s")
-    large = rare.withColumn("meets", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))))).alias("l")
-    enough = (1 + SIMILARITY) * F.least("s.left", "l.left") >= SIMILARITY * (F.col("s.size") + F.col("l.size")) - 1e-6
-    differ = sum((F.bit_count(F.col(f"s.{name}").bitwiseXOR(F.col(f"l.{name}"))) for name in bit_names), F.lit(0))
-    enough &= (1 + SIMILARITY) * differ <= (1 - SIMILARITY) * (F.col("s.size") + F.col("l.size")) + 1e-6
-    met = small.join(large, (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.outside") == F.col("l.meets")) & enough
-                     & (F.col("s.class") != F.col("l.class")) & (F.col("s.size") <= F.col("l.size")))
+def distinct_pairs(met: DataFrame) -> DataFrame:
     return met.select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")).distinct()
 
 
@@ -272,19 +250,21 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """(doc_id, class_id): documents are in one class if a chain of similar texts links them.
 
     ``class_id`` is the smallest id in the class.  Equal texts always share a class; a null
-    text is in a class of its own.  Rows that share an id are judged each by its text.
+    text is in a class of its own.  Rows that share an id are judged each by its text, and classes apart may then have one ``class_id``.
     """
     rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     sketched = stored(sketches(rows), "sketches")
+    # Ids may repeat, so texts have numbers of their own.
     distinct = stored(sketched.groupBy("text_key").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"),
-        F.first("keys").alias("keys")), "distinct-texts")
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"),
+        F.first("keys").alias("keys")).withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
     slots = distinct.where("n_shingles > 0").select("node", "copies", "n_shingles", F.explode("keys").alias("key"))
     shared = slots.groupBy("key").agg(F.count("*").alias("members"), F.max(F.struct("copies", "node", "n_shingles")).alias("most_copied"),
                                       F.max(F.struct(F.xxhash64("node", "key"), "node", "n_shingles")).alias("any"))
     crowded = stored(slots.join(shared.where("members > 1"), "key"), "buckets")
-    members = crowded.select(F.col("node").alias("doc_id")).distinct()
-    texts = stored(rows.join(members, "doc_id", "left_semi").where("text is not null").dropDuplicates(["doc_id"]), "bucket-texts")
+    members = distinct.join(crowded.select("node").distinct(), "node", "left_semi").select("node", "text_key", F.col("first_id").alias("id"))
+    own_text = rows["doc_id"].eqNullSafe(members["id"]) & (F.md5(rows["text"].cast("binary")) == members["text_key"])
+    texts = stored(rows.join(members, own_text).select("node", "text").dropDuplicates(["node"]), "bucket-texts")
 
     def with_hub(buckets: DataFrame, *hubs: str) -> DataFrame:
         """Distinct pairs of a bucket's member with each of its hubs, if their lengths allow enough similarity."""
@@ -307,13 +287,20 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     classed = crowded.where("members > 2").select("key", "node", "n_shingles").join(joined, "node", "left").select(
         "key", "node", "n_shingles", F.coalesce("component", "node").alias("class"))
     mixed_keys = classed.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first <> last").select("key")
-    unsettled = stored(classed.join(mixed_keys, "key", "left_semi").select("node", "class", "n_shingles").distinct(), "unsettled")
-    n_shingles = unsettled.agg(F.sum("n_shingles")).first()[0]
-    if n_shingles:
-        met = pairs_by_rare_shingles(unsettled.join(texts.withColumnRenamed("doc_id", "node"), "node"), n_shingles)
-        more = stored(verified(stored(met.join(tried.union(again), ["a", "b"], "left_anti"), "pairs"), texts), "links")
-        if not more.isEmpty():
-            joined = components(links.union(more))
-    classes = distinct.join(joined, "node", "left").select("text_key", F.coalesce("component", "node").alias("class_id"))
+    unsettled = stored(classed.join(mixed_keys, "key", "left_semi").select("node", "class").distinct(), "unsettled")
+    if not unsettled.isEmpty():
+        groups, tried = stored(rare_groups(unsettled.join(texts, "node")), "rare-shingles"), tried.union(again)
+        for pairs in (pairs_with_one_holder, pairs_between_classes):
+            met = stored(pairs(groups).join(tried, ["a", "b"], "left_anti"), "pairs")
+            more = stored(verified(met, texts), "links")
+            if not more.isEmpty():
+                links = links.union(more)
+                joined = components(links)
+                groups = groups.join(joined, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
+            tried = tried.union(met)
+    linked = distinct.select("node", "first_id").join(joined, "node")
+    first_ids = linked.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    named = linked.join(first_ids, "component").select("node", "class_id")
+    classes = distinct.join(named, "node", "left").select("text_key", F.coalesce("class_id", "first_id").alias("class_id"))
     own = rows.where("text is null").select("doc_id", F.col("doc_id").alias("class_id"))
     return sketched.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "class_id").union(own)
