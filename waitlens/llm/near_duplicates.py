@@ -228,22 +228,26 @@ def distinct_pairs(met: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node that each linked node can reach.
 
-    Each round gives every node the smallest component among its neighbours, then that
-    node's own component, so the rounds grow with the logarithm of a chain's length.
+    Each round every node takes the name of a node at most two links away, that with the smallest hash, and links within
+    one name are dropped.  So a star is done in one round, and what is left of a chain shrinks by a constant share.
     """
-    edges = stored(links.union(links.select("b", "a")).toDF("node", "next").distinct(), "edges")
-    found = stored(edges.groupBy("node").agg(F.least(F.min("next"), F.first("node")).alias("component")), "components")
-    while True:
-        near = edges.join(found.select(F.col("node").alias("next"), "component"), "next").groupBy("node").agg(
-            F.min("component").alias("nearest"))
-        better = found.join(near, "node").select("node", F.least("component", "nearest").alias("reached"), F.col("component").alias("old"))
-        jump = found.select(F.col("node").alias("reached"), F.col("component").alias("further"))
-        # A component is itself a node, as every node is an end of some link.
-        step = stored(better.join(jump, "reached").select(
-            "node", F.least("reached", "further").alias("component"), "old"), "components")
-        found = step.select("node", "component")
-        if step.where("component <> old").isEmpty():
-            return found
+    edges = stored(links.toDF("node", "next").union(links.select("b", "a")).distinct(), "edges")
+    found, seed = edges.select("node", F.col("node").alias("component")).distinct(), 0
+    while not edges.isEmpty():
+        seed += 1
+        chance = [F.struct(F.xxhash64(F.lit(seed), name).alias("chance"), F.col(name).alias("name")) for name in ("node", "next")]
+        near = edges.groupBy("node").agg(F.least(F.min(chance[1]), F.min(chance[0])).alias("near"))
+        named = stored(edges.join(near.withColumnRenamed("node", "next"), "next").groupBy("node").agg(F.min("near")["name"].alias("name")), "names")
+        found = stored(renamed(found, "component", named), "components")
+        edges = stored(renamed(renamed(edges, "node", named), "next", named).where("node <> next").distinct(), "edges")
+    least = found.groupBy("component").agg(F.min("node").alias("least"))
+    return stored(found.join(least, "component").select("node", F.col("least").alias("component")), "components")
+
+
+def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """``rows`` with the values of ``column`` replaced by the new names that ``names`` (old, new) has for them."""
+    new = names.toDF(column, "new_name")
+    return rows.join(new, column, "left").withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -282,25 +286,23 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     again = stored(again, "pairs")
     links = links.union(stored(verified(again, texts), "links"))
     joined = components(links)
+    placed = stored(distinct.join(joined, "node", "left").select(
+        "node", "text_key", "first_id", F.coalesce("component", "node").alias("class")), "classes")
 
     # Buckets of two are settled; larger ones may hold similar texts that no hub resembles.
-    classed = crowded.where("members > 2").select("key", "node", "n_shingles").join(joined, "node", "left").select(
-        "key", "node", "n_shingles", F.coalesce("component", "node").alias("class"))
+    classed = crowded.where("members > 2").select("key", "node").join(placed.select("node", "class"), "node")
     mixed_keys = classed.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first <> last").select("key")
     unsettled = stored(classed.join(mixed_keys, "key", "left_semi").select("node", "class").distinct(), "unsettled")
     if not unsettled.isEmpty():
         groups, tried = stored(rare_groups(unsettled.join(texts, "node")), "rare-shingles"), tried.union(again)
         for pairs in (pairs_with_one_holder, pairs_between_classes):
             met = stored(pairs(groups).join(tried, ["a", "b"], "left_anti"), "pairs")
-            more = stored(verified(met, texts), "links")
-            if not more.isEmpty():
-                links = links.union(more)
-                joined = components(links)
-                groups = groups.join(joined, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
+            similar = stored(verified(met, texts), "links")
+            between = renamed(renamed(similar, "a", unsettled), "b", unsettled).distinct()
+            merged = components(between)
+            unsettled, groups, placed = (renamed(rows, "class", merged) for rows in (unsettled, groups, placed))
             tried = tried.union(met)
-    linked = distinct.select("node", "first_id").join(joined, "node")
-    first_ids = linked.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    named = linked.join(first_ids, "component").select("node", "class_id")
-    classes = distinct.join(named, "node", "left").select("text_key", F.coalesce("class_id", "first_id").alias("class_id"))
+    first_ids = placed.groupBy("class").agg(F.min("first_id").alias("class_id"))
+    classes = placed.join(first_ids, "class").select("text_key", "class_id")
     own = rows.where("text is null").select("doc_id", F.col("doc_id").alias("class_id"))
     return sketched.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "class_id").union(own)
