@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from waitlens.llm import nearest_vectors, web_archive
+from waitlens.llm import nearest_vectors, queries, web_archive
 
 
 def test_loser_tree_merges_sorted_runs():
@@ -37,6 +37,23 @@ def test_archives_round_trip_with_revisits(spark):
     assert len(history) == len(pages)
 
 
+def test_any_page_id_is_archived(spark, scratch):
+    # Pages made up for the test; the second half repeats the first one's payloads.
+    ids = [0, -1, 2**62, 10**12, -(2**62), 7]
+    pages = [(i, f"http://site{n % 2}.example/{n}", f"<p>page {n % 3}</p>" * 20) for n, i in enumerate(ids)] + [(None, None, None), (8, "x", "")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3).write.parquet(f"{scratch}/pages.parquet")
+    found = queries.archived_pages(spark, scratch)
+    assert found.columns[:5] == ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    rows = [tuple(r)[:5] for r in found.collect()]
+    expected = []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        first = min(i for i, _, other in pages if other == html and i is not None) if html else None
+        kind = ("revisit", first) if html and first != page_id else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert sorted(rows, key=str) == sorted(expected, key=str)
+
+
 def test_nearest_vectors_recall_ties_and_odd_rows(spark):
     values = np.random.default_rng(3).normal(size=(600, 24)) * np.linspace(0.5, 2, 600)[:, None]
     rows = [(i, v.tolist()) for i, v in enumerate(values)]

@@ -74,12 +74,13 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives, read them back, and list every capture in order of address and time.
 
-    The table has no capture times, so pages count as captured one second apart in id order.
+    The table has no capture times, so pages count as captured in id order.
     """
     pages = read_table(spark, tables_dir, "pages")
-    archives = web_archive.write_archives(pages, pages["page_id"], pages["url"], pages["html"], F.timestamp_seconds("page_id"))
+    archives = web_archive.write_archives(pages, pages["page_id"], pages["url"], pages["html"],
+                                          web_archive.times_by_id(pages, "page_id"))
     index = stored(web_archive.read_runs(spark, archives), "capture-runs")
-    return web_archive.capture_history(web_archive.resolved(index)).select(
+    return web_archive.capture_history(stored(web_archive.resolved(index), "resolved-runs")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "position")
 
 

@@ -1,7 +1,8 @@
 """Web archives: WARC files of captured pages, and a globally ordered index of them.
 
 Spark's text sink writes the records, whose last line feed is the sink's own line
-end, so archives are committed like any other output.  Reading an archive back
+end, so archives are committed like any other output.  Pages are written where they are read; only
+digests are shuffled to find equal payloads.  Reading an archive back
 gives a run of index rows sorted by URL key and time.  Rows are then dealt out by
 ranges of those keys, and each range merges its part of every run with a loser
 tree; one range after the other, they are the capture history of every page.
@@ -11,23 +12,32 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlens.llm.common import map_batches
+from waitlens.llm.common import map_batches, stored
 from waitlens.session import new_run_dir
+from waitlens.sources.dims import bounded_broadcast
 
 #: Smallest payload for which equal copies become revisit records.
 LEAST_REVISIT = 100
 #: Payload bytes that an archive file holds on average.
 ARCHIVE_BYTES = 16 << 20
+#: Longest span of made-up capture times.
+MOST_SECONDS = 5_000_000_000
+#: Index rows that one task merges on average.
+MERGED_ROWS = 100_000
 HEADER_END = b"\r\n\r\n"
 
+#: Date of records without a capture time.
+NO_TIME = "1970-01-01T00:00:00Z"
+
 INDEX = ("archive string, position long, url_key string, captured_at timestamp, url string, page_id long, "
          "record_type string, refers_to long, payload_bytes long, payload_digest string")
 INDEX_SCHEMA = pa.schema([
@@ -41,7 +51,8 @@ def with_originals(pages: DataFrame) -> DataFrame:
     pages = pages.withColumn("digest", F.sha2(F.col("payload").cast("binary"), 256))
     copies = pages.where(F.octet_length("payload") >= LEAST_REVISIT).groupBy("digest").agg(
         F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    return pages.join(copies, "digest", "left")
+    # Few payloads repeat as a rule; if many do, the pages themselves are shuffled once.
+    return pages.join(bounded_broadcast(stored(copies, "repeated-payloads")), "digest", "left")
 
 
 def warc_record(url: Column, original: Column) -> Column:
@@ -59,7 +70,7 @@ def warc_record(url: Column, original: Column) -> Column:
     return F.concat(
         F.lit("WARC/1.1" + line), F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")), F.lit(line),
         F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">" + line),
-        F.lit("WARC-Date: "), F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(line),
+        F.lit("WARC-Date: "), F.coalesce(F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(NO_TIME)), F.lit(line),
         F.lit("WARC-Target-URI: "), address, F.lit(line), refers,
         F.lit("WARC-Payload-Digest: sha256:"), F.col("digest"), F.lit(line),
         F.lit("Content-Type: application/http; msgtype=response" + line),
@@ -70,13 +81,20 @@ def write_archives(pages: DataFrame, page_id: Column, url: Column, payload: Colu
     """Write one record per row and return the folder of the archives.  A null payload is empty."""
     rows = pages.select(page_id.cast("long").alias("page_id"), url.alias("url"), F.coalesce(payload, F.lit("")).alias("payload"),
                         captured_at.alias("captured_at"))
-    total = rows.agg(F.coalesce(F.sum(F.octet_length("payload")), F.lit(0))).first()[0]
+    total, count = rows.agg(F.sum(F.octet_length("payload")), F.count("*")).first()
     records = with_originals(rows).select(warc_record(F.col("url"), F.col("original")).alias("value"))
     path = f"{new_run_dir(pages.sparkSession, 'archives')}/warc"
-    records.repartition(1 + total // ARCHIVE_BYTES).write.text(path)
+    records.write.option("maxRecordsPerFile", max(1, count * ARCHIVE_BYTES // max(total or 0, 1))).text(path)
     return path
 
 
+def times_by_id(pages: DataFrame, page_id: str) -> Column:
+    """Capture times for pages that have none: in order of their ids, a second apart, or less if the ids span more than MOST_SECONDS."""
+    first, last = pages.agg(F.min(page_id), F.max(page_id)).first()
+    seconds = (F.col(page_id).cast("double") - float(first or 0)) * min(1.0, MOST_SECONDS / max((last or 0) - (first or 0), 1))
+    return F.timestamp_seconds(F.floor(seconds))
+
+
 def url_key(url: str) -> str:
     """The address with its host reversed, so that pages of one site and its parts sort together."""
     found = re.match(r"(?:[a-z][a-z0-9+.-]*://)?(?:www\d*\.)?([^/?#:]*)(?::\d+)?(.*)", url.lower(), re.DOTALL)
@@ -118,7 +136,7 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
     return map_batches(files, run, INDEX)
 
 
-def merge_runs(runs: list[list[dict]]) -> Iterator[dict]:
+def merge_runs(runs: Iterable[Iterable[dict]]) -> Iterator[dict]:
     """Merge sorted runs with a loser tree: each node keeps the loser of its match, and the winner goes up.
 
     After a row leaves, only the matches on its run's way to the root are played again.
@@ -126,7 +144,7 @@ def merge_runs(runs: list[list[dict]]) -> Iterator[dict]:
     heads = [iter(run) for run in runs]
     rows = [next(head, None) for head in heads]
     keys = [None if row is None else sort_key(row) for row in rows]
-    count = len(runs)
+    count = len(heads)
     losers = [-1] * max(count, 1)
 
     def beats(a: int, b: int) -> bool:
@@ -156,26 +174,38 @@ def merge_runs(runs: list[list[dict]]) -> Iterator[dict]:
 def capture_history(runs: DataFrame) -> DataFrame:
     """All index rows in order of URL key and capture time, over all partitions."""
 
+    def rows_of(blocks: list[pa.RecordBatch]) -> Iterator[dict]:
+        """The rows of one run, a few at a time."""
+        for block in blocks:
+            for first in range(0, block.num_rows, 256):
+                yield from block.slice(first, 256).to_pylist()
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[str, list[dict]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                parts.setdefault(row["archive"], []).append(row)
-        for part in parts.values():  # a shuffle keeps a run's order within each of its blocks, not across them
-            part.sort(key=sort_key)
-        merged = merge_runs(list(parts.values()))
+        parts: dict[str, list[pa.RecordBatch]] = {}
+        for batch in batches:  # one run after the other, each in order
+            ends = [*(pc.indices_nonzero(pc.not_equal(batch["archive"][1:], batch["archive"][:-1])).to_numpy() + 1), batch.num_rows]
+            first = 0
+            for end in map(int, ends):
+                parts.setdefault(batch["archive"][first].as_py(), []).append(batch.slice(first, end - first))
+                first = end
+        merged = merge_runs(map(rows_of, parts.values()))
         while block := list(islice(merged, 10_000)):
             yield pa.RecordBatch.from_pylist(block, schema=INDEX_SCHEMA)
 
-    return runs.repartitionByRange("url_key", "captured_at", "archive", "position").mapInArrow(merge, INDEX)
+    ranges = max(runs.sparkSession.sparkContext.defaultParallelism, runs.count() // MERGED_ROWS)
+    dealt = runs.repartitionByRange(ranges, "url_key", "captured_at", "archive", "position")
+    # A shuffle mixes the blocks of a run; the sort, which can spill, puts each run's part in order again.
+    return dealt.sortWithinPartitions("archive", "url_key", "captured_at", "position").mapInArrow(merge, INDEX)
 
 
 def resolved(index: DataFrame) -> DataFrame:
     """Index rows whose revisits carry the size and digest of the payload that they refer to."""
+    revisits = index.where("record_type = 'revisit'")
     full = index.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest"))
-    wanted = index.where("record_type = 'revisit'").select("refers_to").distinct()
+    wanted = revisits.select("refers_to").distinct()
     originals = full.join(wanted, "refers_to", "left_semi").dropDuplicates(["refers_to"])
-    return index.join(originals, "refers_to", "left").withColumns({
+    filled = revisits.join(originals, "refers_to", "left").withColumns({
         "payload_bytes": F.coalesce("full_bytes", "payload_bytes"),
-        "payload_digest": F.coalesce("full_digest", "payload_digest")}).drop("full_bytes", "full_digest")
+        "payload_digest": F.coalesce("full_digest", "payload_digest")}).select(*index.columns)
+    return index.where("record_type <> 'revisit'").union(filled)
