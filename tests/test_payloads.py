@@ -7,6 +7,9 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from waitlens.functions import payload as pf
 from waitlens.operators import ingest
 from waitlens.sources.polls import ENVELOPE_SCHEMA
 
@@ -130,3 +133,11 @@ def test_json_lines_landing_reads_like_parquet(spark, tmp_path):
     assert polls.schema == ENVELOPE_SCHEMA
     got = {r.poll_id: r.reason for r in ingest.poll_outcomes(polls).collect()}
     assert got == {1: None, 2: "fetch_failed"}
+
+
+def test_waits_of_any_kind(spark):
+    # Values made up for the test.
+    waits = {"15": 15, "12.5": 12, '"15"': 15, '"12.5"': 12, '" 7 "': 7, '"soon"': None, "true": None, "false": None, "null": None, "-3.9": -3,
+             '""': None, "1e2": 100, "99999999999": None, "[5]": None, '"NaN"': None}
+    rows = spark.createDataFrame([(w, '{"queue": {"STANDBY": {"waitTime": %s}}}' % w) for w in waits], "wait string, item string")
+    assert {r.wait: r.got for r in rows.select("wait", pf.standby_wait(F.parse_json("item")).alias("got")).collect()} == waits

@@ -70,10 +70,10 @@ def is_observed_type(item) -> Column:
 def standby_wait(item) -> Column:
     """queue.STANDBY.waitTime as an integer.
 
-    Numbers truncate toward zero (12.5 -> 12), numeric text parses ("15" -> 15);
-    other text, null, and a missing, null or empty level give NULL.
+    Numbers truncate toward zero (12.5 -> 12), and so does numeric text ("15" -> 15, "12.5" -> 12);
+    other text, true, false, null, and a missing, null or empty level give NULL.
     """
-    return F.try_variant_get(_col(item), "$.queue.STANDBY.waitTime", "int")
+    return text(item, "queue.STANDBY.waitTime").try_cast("decimal(38,6)").try_cast("int")
 
 
 def item_status(item) -> Column:

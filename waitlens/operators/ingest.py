@@ -240,7 +240,7 @@ WITH landed AS (
          CASE WHEN json_type(item, '$.status') IS NULL THEN 'UNKNOWN'
               ELSE json_extract_string(item, '$.status') END AS status,
          CASE json_type(item, '$.queue.STANDBY.waitTime')
-              WHEN 'VARCHAR' THEN TRY_CAST(json_extract_string(item, '$.queue.STANDBY.waitTime') AS INTEGER)
+              WHEN 'VARCHAR' THEN TRY_CAST(trunc(TRY_CAST(json_extract_string(item, '$.queue.STANDBY.waitTime') AS DECIMAL(38,6))) AS INTEGER)
               WHEN 'BIGINT' THEN TRY_CAST(json_extract(item, '$.queue.STANDBY.waitTime') AS INTEGER)
               WHEN 'UBIGINT' THEN TRY_CAST(json_extract(item, '$.queue.STANDBY.waitTime') AS INTEGER)
               WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract(item, '$.queue.STANDBY.waitTime') AS DOUBLE)) AS INTEGER)
