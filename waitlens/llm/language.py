@@ -9,6 +9,7 @@ are sums over words, a batch scores each distinct word once.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +29,8 @@ FEATURES = 1 << 18
 LONGEST = 4
 #: About so many labelled rows of each language are drawn for training.
 TRAINING_ROWS = 600
+#: Characters that a text gives to training; of a longer one, a stretch from a chance place is learned.
+TRAINING_CHARACTERS = 20_000
 #: Weight of a text's n-grams together, before IDF.
 TEXT_WEIGHT = 20.0
 RATE, SMOOTHING, L1, L2, PASSES = 0.5, 1.0, 0.02, 0.001, 2
@@ -142,6 +145,7 @@ def predict(model: Model, texts: pa.Array) -> tuple[list[str], np.ndarray]:
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> Model | None:
     """Train on a sample of the labelled rows: about TRAINING_ROWS of each language, or all if there are fewer.
 
+    One task learns from the sample, whose size TRAINING_CHARACTERS bounds, and returns the model.
     None if no row has both a text and a language.
     """
     labelled = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"), docs[lang].alias("lang")).where(
@@ -151,9 +155,17 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
         return None
     shares = F.create_map(*[F.lit(x) for item in counts.items() for x in (item[0], min(1.0, TRAINING_ROWS / item[1]))])
     drawn = F.pmod(F.xxhash64(F.lit("train"), "doc_id", "text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000
-    sample = sorted(labelled.where(drawn).select("text", "lang").collect())
-    order = np.random.default_rng(2).permutation(len(sample)).tolist()
-    return train([sample[i][0] for i in order], [sample[i][1] for i in order]) if sample else None
+    start = F.pmod(F.xxhash64(F.lit("start"), "text"), F.greatest(F.length("text") - TRAINING_CHARACTERS, F.lit(0)) + 1) + 1
+    sample = labelled.where(drawn).select(F.substr("text", start.cast("int"), F.lit(TRAINING_CHARACTERS)).alias("text"), "lang")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["text"], row["lang"]) for batch in batches for row in batch.to_pylist())
+        if rows:
+            texts, languages = zip(*(rows[i] for i in np.random.default_rng(2).permutation(len(rows))), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(list(texts), list(languages)))])], names=["model"])
+
+    learned = map_batches(sample.repartition(1), learn, "model binary").collect()
+    return pickle.loads(learned[0]["model"]) if learned else None
 
 
 def identified(docs: DataFrame, text: Column, model: Model | None) -> DataFrame:
