@@ -36,6 +36,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A table as the source of a file stream, which accepts a single file only as a pattern."""
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logsrc.typed_log(logsrc.read_stored_log(spark, table_path(tables_dir, "wait_log")))
 
@@ -486,7 +492,7 @@ def _ingested(spark: SparkSession, tables_dir: str, landing: str | None, work_di
     """Run streaming ingestion and return the folder of its tables."""
     ws.prepare(spark)
     work = _stream_dirs(spark, "stream_ingest", work_dir)
-    query = s_ingest.start_ingest(spark, landing or table_path(tables_dir, "feed_polls"), f"{work}/tables",
+    query = s_ingest.start_ingest(spark, landing or stream_path(tables_dir, "feed_polls"), f"{work}/tables",
                                   f"{work}/checkpoints", available_now=available_now,
                                   max_files_per_trigger=max_files_per_trigger)
     if available_now:
@@ -518,7 +524,7 @@ def _kept_by_stream(spark: SparkSession, tables_dir: str, table: kept.Kept, land
     """Keep one table current from the log read as a stream; returns the folder of kept tables."""
     ws.prepare(spark)
     work = _stream_dirs(spark, f"stream_{table.name}", work_dir)
-    query = s_kept.start_keeping(spark, landing or table_path(tables_dir, "wait_log"), f"{work}/kept", f"{work}/checkpoints", [table],
+    query = s_kept.start_keeping(spark, landing or stream_path(tables_dir, "wait_log"), f"{work}/kept", f"{work}/checkpoints", [table],
                                  available_now=available_now, max_files_per_trigger=max_files_per_trigger)
     if available_now:
         _await([query])
@@ -559,7 +565,7 @@ def _live(spark: SparkSession, tables_dir: str, name: str, start, landing: str |
     """Run a job that follows landed polls and return the folder of its tables."""
     ws.prepare(spark)
     work = _stream_dirs(spark, name, work_dir)
-    query = start(spark, landing or table_path(tables_dir, "feed_polls"), f"{work}/tables", f"{work}/checkpoints", *inputs,
+    query = start(spark, landing or stream_path(tables_dir, "feed_polls"), f"{work}/tables", f"{work}/checkpoints", *inputs,
                   available_now=available_now, max_files_per_trigger=max_files_per_trigger)
     if available_now:
         _await([query])
