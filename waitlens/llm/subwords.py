@@ -31,12 +31,12 @@ class SubwordEncoder:
 
     ``drops_space`` is for vocabularies that ignore white space and case; the
     others treat a space as the first letter of the word after it.  Strings of
-    special tokens in a text are ordinary text.
+    special tokens in a text get the ids of those tokens, as the library gives them.
     """
 
     def __init__(self, path: str, drops_space: bool):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.drops_space = drops_space
         self.letters = byte_letters()
         small = "a-zß-öø-ÿ"
@@ -53,6 +53,8 @@ class SubwordEncoder:
         cut = pc.replace_substring_regex(cut, "([A-Za-z])([.,])", rf"\1{mark}\2")
         if not self.drops_space:  # a run of white space is cut by rules of its own: leave such texts whole
             cut = pc.if_else(pc.match_substring_regex(texts, f"[{SPACES}][{SPACES}]"), texts, cut)
+        for token in self.special:  # in any case, as lower case could make one of what is none
+            cut = pc.if_else(pc.match_substring(texts, token, ignore_case=True), texts, cut)
         lists = pc.split_pattern(cut, mark)
         pieces = lists.flatten().dictionary_encode()
         ids, lengths = self.encode_pieces(pieces.dictionary)
