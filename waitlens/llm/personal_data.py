@@ -12,33 +12,42 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from ipaddress import ip_address
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waitlens.llm.common import map_batches, text_slices
+from waitlens.llm.labelled_lines import parsed
 
 KINDS = ("email", "ip", "card", "phone")
 #: Labels of words: none, or one of KINDS.
 LABELS = len(KINDS) + 1
 #: Hash buckets of word shapes; a word sees its own shape and those of its neighbours.
 SHAPES = 4096
+#: What makes a shape of a word, in this order: pattern, replacement.
+SHORTENED = (
+    ("^[0-9A-Fa-f]{0,4}(:[0-9A-Fa-f]{0,4}){3,7}$", ":"), ("[.,;:!?]+$", ""), (r"\p{Lu}{2,}", "A"), (r"\p{L}{2,}", "a"),
+    (r"^(\(?)0", r"\1o"), ("[0-9]", "9"), ("9{5,}", "99999"))
 #: Labelled lines that the model learns from, at most.
 TRAINING_LINES = 2000
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-EMAIL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-@")
+LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 #: Stretches that can hold one of the patterns below; no match reaches beyond them.
-NUMBERS = re.compile(r"[+0-9][\x20().+0-9-]{5,}[0-9]")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+NUMBERS = re.compile(r"[+0-9][\x20().+0-9-]{6,}+")
+#: A match never starts inside a run of digits, as it would have started with the run.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: What stands for an at sign in addresses, also of those who hide them from programs.
+AT_SIGN = re.compile(r"@|[\[(] ?at ?[\])]", re.IGNORECASE)
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
                                   T.StructField("kind", T.StringType())]))
@@ -67,17 +76,26 @@ def is_sound(kind: str, text: str) -> bool:
     return 10 <= len(digits) <= 15
 
 
-def pattern_spans(text: str) -> list[tuple[int, int, int]]:
-    """(start, order of kind, end) of every match of the fixed patterns."""
-    found, at = [], text.find("@")
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Every match of an address: what stands before an at sign, and a domain after it.
+
+    Each sign is looked at once, so the time is in proportion to the text.
+    """
+    done, at = 0, text.find("@")
     while at >= 0:
-        start, end = at, at
-        while start and text[start - 1] in EMAIL_CHARS:
+        start = at
+        while start > done and text[start - 1] in LOCAL_CHARS:
             start -= 1
-        while end < len(text) and text[end] in EMAIL_CHARS:
-            end += 1
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text, start, end)]
-        at = text.find("@", end)
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        done = domain.end() if domain else at + 1
+        if domain:
+            yield start, done
+        at = text.find("@", done)
+
+
+def pattern_spans(text: str) -> list[tuple[int, int, int]]:
+    """(start, order of kind, end) of every match of the fixed patterns."""
+    found = [(start, 0, end) for start, end in email_spans(text)]
     for stretch in NUMBERS.finditer(text):
         for order, pattern in ((1, IP), (2, CARD), (3, PHONE)):
             found += [(m.start(), order, m.end()) for m in pattern.finditer(text, *stretch.span()) if is_sound(KINDS[order], m[0])]
@@ -85,9 +103,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def word_shapes(words: pa.Array) -> np.ndarray:
-    """Bucket of each word's shape: letters as a or, for capitals, A; digits as 9; runs of either shortened."""
+    """Bucket of each word's shape: letters as a or, for capitals, A; digits as 9; runs of either shortened.
+
+    Hexadecimal groups between colons, as in IPv6, have a shape of their own.  A leading zero stays,
+    as phone numbers often have one, and a stop at the end goes.
+    """
     shapes = pc.utf8_slice_codeunits(words, 0, 64)
-    for pattern, short in ((r"\p{Lu}{2,}", "A"), (r"\p{L}{2,}", "a"), ("[0-9]", "9"), ("9{5,}", "99999")):
+    for pattern, short in SHORTENED:
         shapes = pc.replace_substring_regex(shapes, pattern, short)
     shapes = shapes.dictionary_encode()
     buckets = [crc32(shape.encode()) % (SHAPES - 1) + 1 for shape in shapes.dictionary.to_pylist()]
@@ -233,20 +255,10 @@ def train(lines: list[str], spans: list[list[tuple[int, int, str]]], passes: int
     return field
 
 
-def labelled_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """A small table (line, spans) to learn from: lines with an at sign or a digit, labelled by the fixed patterns.
-
-    It holds at most TRAINING_LINES lines; a table labelled by hand can take its place.
-    """
-    lines = docs.where(docs[text].isNotNull()).select(F.explode(F.split(docs[text], "\n")).alias("line"))
-    lines = lines.where(F.col("line").rlike("[@0-9]") & (F.length("line") < 1000)).limit(TRAINING_LINES)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = [[{"start": s, "end": e, "kind": KINDS[k]} for s, k, e in pattern_spans(line)] for line in batch.column("line").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("line"), pa.array(spans, ARROW_SPANS)], names=["line", "spans"])
-
-    return lines.mapInArrow(run, T.StructType([T.StructField("line", T.StringType()), T.StructField("spans", SPANS)]))
+def labelled_table(spark: SparkSession) -> DataFrame:
+    """The lines labelled by hand, as a table (line, spans)."""
+    rows = [(line, [{"start": start, "end": end, "kind": kind} for start, end, kind in spans]) for line, spans in parsed()]
+    return spark.createDataFrame(rows, T.StructType([T.StructField("line", T.StringType()), T.StructField("spans", SPANS)]))
 
 
 def fit(labelled: DataFrame) -> Field:
@@ -257,12 +269,17 @@ def fit(labelled: DataFrame) -> Field:
 
 def plausible(kind: str, text: str) -> bool:
     """Whether words that the field labels can hold such data at all."""
-    digits = sum(c in "0123456789" for c in text)
     if kind == "email":
-        return 0 < text.find("@") < len(text) - 1
+        return AT_SIGN.search(text, 1, len(text) - 1) is not None
     if kind == "ip":
-        return text.count(".") == 3 and is_sound("ip", text) if re.fullmatch(r"[0-9.]*[0-9]", text) and ".." not in text and text[0] != "." else False
-    return is_sound("card", text) if kind == "card" else 7 <= digits <= 15
+        try:
+            return bool(ip_address(text))
+        except ValueError:
+            return False
+    if kind == "card":
+        return is_sound("card", text)
+    # Numbers in a row are no phone number unless something marks them as one.
+    return 9 <= sum(c in "0123456789" for c in text) <= 15 and (text[0] in "+(0" or any(c in text for c in "-./") or text.count(" ") == 2)
 
 
 def field_spans(field: Field, joined: str) -> list[tuple[int, int, int]]:
@@ -280,6 +297,8 @@ def field_spans(field: Field, joined: str) -> list[tuple[int, int, int]]:
             start += 1
         while start < end and not joined[end - 1].isalnum():
             end -= 1
+        if joined.startswith("(", start, end) and ")" not in joined[start:end]:
+            start += 1
         if start < end and plausible(KINDS[kind], joined[start:end]):
             found.append((start, kind, end))
     return found

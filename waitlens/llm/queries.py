@@ -114,7 +114,7 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the basic spans, and all spans."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = personal_data.fit(personal_data.labelled_lines(docs))
+    model = personal_data.fit(personal_data.labelled_table(spark))
     found = personal_data.find_personal_data(docs, model)
     return span_digest(found, F.col("basic_spans"), F.col("personal_spans"), personal_data.KINDS)
 
