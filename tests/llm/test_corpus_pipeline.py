@@ -27,3 +27,17 @@ def test_one_row_of_each_class_stays(spark):
     kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [(1, first), (2, third), (3, second)]
+
+
+def test_columns_that_stages_use_themselves_stay(spark):
+    # Texts made up for the test; every stage but the last is to return the table's own columns and values.
+    vocabulary = [f"{a}{b}" for a in ("the", "and", "with", "house") for b in ("", "s", "ed", "ing", "er")]
+    rows = [(i, " ".join(np.random.default_rng(i).choice(vocabulary, 80)), "en", "s", 7, "a", "b", "c", i) for i in range(30)]
+    docs = spark.createDataFrame(rows, ("doc_id long, text string, lang string, source string, n_chars long, quality string, "
+                                        "language string, secret_spans string, row_number long"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert len(found) == 30
+        assert all((r.quality, r.language, r.secret_spans, r.row_number) == ("a", "b", "c", r.doc_id) for r in found)

@@ -3,8 +3,9 @@
 Counts of each document become a vector of transformed statistics.  For every
 language and source, the minimum covariance determinant method finds the mean and
 covariance of the most concentrated three quarters of the vectors; documents far
-from it are rejected.  Groups too small for that are judged by an estimate over their
-language, or over all documents.  Everything is a DataFrame expression.
+from it are rejected.  The fewer documents a group has, the more its estimate leans
+on that of its language, and this in turn on that of all documents.  Everything is a
+DataFrame expression.
 """
 
 from __future__ import annotations
@@ -81,8 +82,10 @@ LEAST_SPREAD = (0.02, 0.15, 0.25, 1.0)
 ROUNDS = 3
 #: Share of a group's documents on which its estimate rests.
 CORE_SHARE = 0.75
-#: Documents that an estimate needs; smaller groups are judged by that of their language or of all documents.
-LEAST_GROUP = 40
+#: Documents with which an estimate weighs as much as the wider one that it leans on.
+HALF_WEIGHT = 40
+#: Spread of each statistic in texts at large, on which the estimate over all documents leans.
+USUAL_SPREAD = (0.1, 0.5, 0.3, 1.5)
 #: Squared distance beyond which a document is rejected; normal vectors pass it about once in 10**11.
 CUTOFF = 56.0
 #: Median of the squared distance of normal vectors with four components.
@@ -121,7 +124,7 @@ def squared_distance() -> Column:
 
 
 def concentrated_estimates(vectors: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean, factored covariance and scale of every group with enough rows.
+    """Number of rows n, mean m_i, covariance c_i_j and scale of every group.
 
     It starts from medians and quartiles, then repeats: take the core share nearest
     to the estimate, and estimate anew from it.  Each round's estimates are a
@@ -129,7 +132,7 @@ def concentrated_estimates(vectors: DataFrame, keys: list[str]) -> DataFrame:
     """
     size = range(len(LEAST_SPREAD))
     quartiles = [F.percentile_approx(f"x_{i}", [0.25, 0.5, 0.75]).alias(f"q_{i}") for i in size]
-    start = vectors.groupBy(*keys).agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= LEAST_GROUP)
+    start = vectors.groupBy(*keys).agg(*quartiles)
     spread = [F.greatest((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(LEAST_SPREAD[i])) for i in size]
     estimate = start.select(*keys, *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in size],
                             *[(spread[i] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)])
@@ -141,30 +144,37 @@ def concentrated_estimates(vectors: DataFrame, keys: list[str]) -> DataFrame:
         means = [F.avg(f"x_{i}").alias(f"m_{i}") for i in size]
         products = [F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i in size for j in range(i + 1)]
         estimate = inner.groupBy(*keys).agg(*means, *products)
-    estimate = stored(factored(estimate), "estimates")
-    measured = vectors.join(bounded_broadcast(estimate), keys).withColumn("distance", squared_distance())
+    estimate = stored(estimate, "estimates")
+    measured = vectors.join(bounded_broadcast(factored(estimate)), keys).withColumn("distance", squared_distance())
     # The core is tighter than its group: scale by the median that normal vectors would have.
-    scale = measured.groupBy(*keys).agg(F.greatest(F.percentile_approx("distance", 0.5) / USUAL_MEDIAN, F.lit(1.0)).alias("scale"))
+    scale = measured.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.greatest(F.percentile_approx("distance", 0.5) / USUAL_MEDIAN, F.lit(1.0)).alias("scale"))
     return stored(estimate.join(scale, keys), "estimates")
 
 
-def with_pools(groups: DataFrame) -> DataFrame:
-    """Groups (lang_key, source_key, n) with the level of the estimate that judges them, and the levels they count in.
-
-    Level 2 is the group itself, 1 its language, 0 all documents.  Only estimates that some group needs are made.
-    """
-    languages = stored(groups.groupBy("lang_key").agg(F.sum("n").alias("n_lang"), F.min("n").alias("n_least")), "languages")
-    rare_language = not languages.where(F.col("n_lang") < LEAST_GROUP).isEmpty()
-    large, enough = F.col("n") >= LEAST_GROUP, F.col("n_lang") >= LEAST_GROUP
-    counts_in = F.array(F.when(large, 2), F.when(enough & (F.col("n_least") < LEAST_GROUP), 1), F.lit(0 if rare_language else None).cast("int"))
-    return stored(groups.join(languages, "lang_key").select(
-        "lang_key", "source_key", F.when(large, 2).when(enough, 1).otherwise(0).alias("level"), F.array_compact(counts_in).alias("counts_in")), "pools")
+def leaning(narrow: DataFrame, wide: DataFrame, keys: list[str]) -> DataFrame:
+    """The estimates of ``narrow``, each moved towards that of ``wide`` with the same keys, the more the fewer rows it rests on."""
+    values = [c for c in wide.columns if c not in (*keys, "n")]
+    weight = F.col("n") / (F.col("n") + HALF_WEIGHT)
+    joined = narrow.join(bounded_broadcast(wide.select(*keys, *[F.col(c).alias(f"wide_{c}") for c in values])), keys)
+    return joined.select(*[c for c in narrow.columns if c not in values],
+                         *[(weight * F.col(c) + (1 - weight) * F.col(f"wide_{c}")).alias(c) for c in values])
 
 
-def pool_keys(level: Column) -> list[Column]:
-    """The keys of the estimate at ``level``: what it pools is empty."""
-    return [level.alias("level"), F.when(level >= 1, F.col("lang_key")).otherwise("").alias("pool_lang"),
-            F.when(level == 2, F.col("source_key")).otherwise("").alias("pool_source")]
+def group_estimates(vectors: DataFrame) -> DataFrame:
+    """The factored estimate that judges each group (lang_key, source_key)."""
+    # Every vector counts in its group, its language and the whole, where the keys that do not matter are empty.
+    levels = vectors.withColumn("level", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))))
+    levels = levels.withColumns({"lang_key": F.when(F.col("level") > 0, F.col("lang_key")).otherwise(""),
+                                 "source_key": F.when(F.col("level") > 1, F.col("source_key")).otherwise(""), "whole": F.lit(0)})
+    estimates = concentrated_estimates(levels, ["level", "whole", "lang_key", "source_key"])
+    whole, languages, groups = (estimates.where(F.col("level") == level).drop("level") for level in range(3))
+    size = range(len(USUAL_SPREAD))
+    usual = whole.select("whole", *[F.col(f"m_{i}") for i in size], F.lit(1.0).alias("scale"),
+                         *[F.lit(USUAL_SPREAD[i] ** 2 if i == j else 0.0).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)])
+    whole = leaning(whole.drop("lang_key", "source_key"), usual, ["whole"])
+    languages = leaning(languages.drop("source_key"), whole, ["whole"])
+    return stored(factored(leaning(groups, languages.drop("whole"), ["lang_key"])), "estimates")
 
 
 def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
@@ -173,9 +183,7 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str
 
     ``quality`` holds the counts, ``base_failed`` (too few words, or too many of them
     repeated), ``distance`` and ``kept``.  Null languages or sources form groups of
-    their own, as does the empty string with them.  Only a table with fewer than
-    LEAST_GROUP documents that pass the fixed rules is judged by those rules alone.
-    An empty table gives an empty result.
+    their own, as does the empty string with them.  An empty table gives an empty result.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "quality"]
     body = docs.select(*[docs[c] for c in keep], F.struct(
@@ -186,13 +194,9 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str
     failed = (n_words < 20) | (100 * repeated > 30 * n_words)
     keys = [F.col("quality.lang_key").alias("lang_key"), F.col("quality.source_key").alias("source_key")]
     vector = [x.alias(f"x_{i}") for i, x in enumerate(statistics("quality.counts"))]
-    pools = bounded_broadcast(with_pools(body.groupBy(*keys).agg(F.count_if(~failed).alias("n"))))
-    vectors = body.where(~failed).select(*keys, *vector).join(pools, ["lang_key", "source_key"]).withColumn("counts_in", F.explode("counts_in"))
-    vectors = vectors.select(*pool_keys(F.col("counts_in")), *[f"x_{i}" for i in range(len(vector))])
-    estimates = concentrated_estimates(vectors, ["level", "pool_lang", "pool_source"])
+    estimates = group_estimates(body.where(~failed).select(*keys, *vector))
     rows = body.select(F.struct(*keep).alias("row") if keep else F.struct(F.lit(1)).alias("row"), "quality", failed.alias("failed"), *keys, *vector)
-    rows = rows.join(pools, ["lang_key", "source_key"]).select("row", "quality", "failed", *pool_keys(F.col("level")), *[f"x_{i}" for i in range(len(vector))])
-    rows = rows.join(bounded_broadcast(estimates), ["level", "pool_lang", "pool_source"], "left")
+    rows = rows.join(bounded_broadcast(estimates), ["lang_key", "source_key"], "left")
     distance = squared_distance() / F.col("scale")
     verdict = F.struct("quality.counts.*", F.col("failed").alias("base_failed"), distance.alias("distance"),
                        (~F.col("failed") & (F.coalesce(distance, F.lit(0.0)) <= CUTOFF)).alias("kept"))
