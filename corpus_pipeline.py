@@ -20,9 +20,17 @@ from waitlens.llm.common import read_table, stored
 LEAST_SCORE = 0.5
 
 
+def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns of these names, which a stage needs itself, under longer ones; and how to rename them back."""
+    free = "_" * max(map(len, docs.columns))
+    own = {c: free + c for c in docs.columns if c.lower() in names}
+    return docs.withColumnsRenamed(own), {new: old for old, new in own.items()}
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or lie far from their language and source."""
-    return quality.judged(docs).where("quality.kept").drop("quality")
+    docs, names = set_aside(docs, "quality")
+    return quality.judged(docs).where("quality.kept").select(*docs.columns).withColumnsRenamed(names)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +41,9 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     model = language.fit(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = language.identified(docs, docs["text"], model)
-    return named.where((F.col("language.lang") != language.UNDETERMINED) & (F.col("language.score") >= LEAST_SCORE)).drop("language")
+    docs, names = set_aside(docs, "language")
+    known = (F.col("language.lang") != language.UNDETERMINED) & (F.col("language.score") >= LEAST_SCORE)
+    return language.identified(docs, docs["text"], model).where(known).select(*docs.columns).withColumnsRenamed(names)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,17 +51,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are numbered first, as ids may repeat or lack.
     """
+    docs, names = set_aside(docs, "row_number")
     rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
     classes = near_duplicates.near_duplicate_classes(rows, "row_number").toDF("row_number", "class_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"].alias("row_number")
     kept = classes.join(rows.select("row_number", "doc_id"), "row_number").groupBy("class_id").agg(first)
-    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns).withColumnsRenamed(names)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mark; no document goes."""
+    docs, names = set_aside(docs, "secret_spans")
     found = secrets.find_secrets(docs).withColumn("text", secrets.redact(F.col("text"), F.col("secret_spans")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns).withColumnsRenamed(names)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
