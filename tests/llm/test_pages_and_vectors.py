@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from waitlens.llm import nearest_vectors, queries, web_archive
@@ -88,3 +89,23 @@ def test_long_vectors_do_not_hide_others_and_few_are_all_found(spark):
         scores[query] = -np.inf
         shares.append(len(near & set(np.argsort(-scores)[:20].tolist())) / 20)
     assert len(shares) == 40 and min(shares) >= 0.7 and np.mean(shares) >= 0.95
+
+
+@pytest.mark.parametrize("count", [15, 500, 2_000, 16_384])
+def test_tables_find_the_nearest_at_every_size_without_ranking_all(count):
+    values = np.random.default_rng(count).normal(size=(count, 64))
+    values /= np.sqrt(np.square(values).sum(axis=1))[:, None]
+    queries = values[:200]
+    found = nearest_vectors.found_in_tables(queries, *nearest_vectors.tables_of(values), k=20)
+    best = np.argsort(-(queries @ values.T), axis=1)[:, :21]
+    assert np.take_along_axis(found, best, axis=1).mean() >= 0.95
+    assert found.all() if count < 20 else found.mean() < 0.7
+
+
+def test_few_long_vectors_are_found_from_wide_angles():
+    values = np.random.default_rng(5).normal(size=(3_000, 64))
+    values[:60] *= 30
+    queries = values[1_000:1_200]
+    found = nearest_vectors.found_in_tables(queries, *nearest_vectors.tables_of(values), k=20)
+    best = np.argsort(-(queries @ values.T), axis=1)[:, :20]
+    assert np.take_along_axis(found, best, axis=1).mean() >= 0.95
