@@ -12,7 +12,7 @@ Means are rounded half to even, as the reports show them (12.5 -> 12,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.functions import bands
@@ -141,13 +141,12 @@ def data_availability(log: DataFrame, offset_hours: int = tf.LOCAL_OFFSET_HOURS)
     counts = days.groupBy("local_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("wait_minutes").alias("readings"))
-    calendar = (counts.agg(F.min("local_date").alias("lo"), F.max("local_date").alias("hi"))
-                .where(F.col("lo").isNotNull())
-                .select(F.explode(F.sequence("lo", "hi")).alias("local_date")))
-    full = calendar.join(counts, "local_date", "left").select(
-        "local_date",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"))
+    # Each day brings the days without rows that follow it; there is one row per day by now.
+    following = F.lead("local_date").over(Window.orderBy("local_date"))
+    spanned = counts.where(F.col("local_date").isNotNull()).withColumn("last", F.coalesce(F.date_sub(following, 1), "local_date")).withColumn(
+        "day", F.explode(F.sequence("local_date", "last")))
+    has_rows = F.col("day") == F.col("local_date")
+    full = spanned.select(F.col("day").alias("local_date"), *[F.when(has_rows, F.col(c)).otherwise(0).alias(c) for c in ("rows", "readings")])
     state = (F.when(F.col("rows") == 0, F.lit("no_rows"))
              .when(F.col("readings") == 0, F.lit("only_null_waits"))
              .otherwise(F.lit("has_readings")))
