@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from waitlens import jobs
-from waitlens.operators import aggregates, catalog, history, ingest, quality, sequences, snapshot
-from waitlens.plans import board, crowds, heatmap, store, timetable, trend
+from waitlens.operators import aggregates, catalog, history, ingest, performances, quality, sequences, snapshot
+from waitlens.plans import board, crowds, heatmap, spillover, store, timetable, trend
 from waitlens.streaming import live
 
 CASES = {
@@ -64,6 +64,8 @@ CASES = {
     "wait_outliers": (jobs.wait_outliers, quality.WAIT_OUTLIERS_SQL),
     "stale_settings_names": (jobs.stale_settings_names, catalog.STALE_SETTINGS_NAMES_SQL),
     "park_crowd_calendar": (jobs.park_crowd_calendar, crowds.PARK_CROWD_CALENDAR_SQL),
+    "breakdown_spillover": (jobs.breakdown_spillover, spillover.BREAKDOWN_SPILLOVER_SQL),
+    "show_schedule": (jobs.show_schedule, performances.SHOW_SCHEDULE_SQL),
     "nightly_refresh": (jobs.nightly_refresh, store.NIGHTLY_REFRESH_SQL),
     "live_reports": (jobs.live_reports, live.LIVE_TIMETABLE_SQL),
     "stream_waits_vs_usual": (jobs.stream_waits_vs_usual, live.WAITS_VS_USUAL_SQL),

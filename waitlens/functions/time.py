@@ -48,6 +48,18 @@ def parse_fetched_at(text) -> Column:
     return _col(text).try_cast("timestamp_ntz")
 
 
+#: ISO 8601 date and time with its zone: the wall clock, then Z or sign, hours and minutes of the offset.
+ZONED = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(?:Z|([+-]\d{2})(?::?(\d{2}))?)$"
+
+
+def parse_zoned(text) -> Column:
+    """ISO 8601 text with a zone to a UTC wall-clock TIMESTAMP_NTZ; text without a zone, or unreadable, gives NULL."""
+    wall, hours, minutes = (F.regexp_extract(_col(text), ZONED, group) for group in (1, 2, 3))
+    size = F.coalesce(F.abs(hours.try_cast("int")), F.lit(0)) * 60 + F.coalesce(minutes.try_cast("int"), F.lit(0))
+    ahead = F.when(hours.startswith("-"), -size).otherwise(size)
+    return wall.try_cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(0), ahead, F.lit(0))
+
+
 def shift_hours(ts, hours: int) -> Column:
     """Add a fixed number of hours to a TIMESTAMP_NTZ."""
     return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(0), F.lit(0))

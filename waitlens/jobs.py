@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from waitlens import session as ws
 from waitlens.functions import time as tf
 from waitlens.operators import aggregates as agg
-from waitlens.operators import catalog, history, ingest, quality, sequences, snapshot
+from waitlens.operators import catalog, history, ingest, performances, quality, sequences, snapshot
 from waitlens.operators.enrich import labelled_readings
-from waitlens.plans import board, clusters, crowds, forecast, heatmap, kept, store, timetable, trend
+from waitlens.plans import board, clusters, crowds, forecast, heatmap, kept, spillover, store, timetable, trend
 from waitlens.sources import dims
 from waitlens.sources import log as logsrc
 from waitlens.sources import polls as polls_src
@@ -690,6 +690,18 @@ def park_crowd_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crowds.park_crowd_calendar(_log(spark, tables_dir), _polls(spark, tables_dir))
 
 
+def breakdown_spillover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which queues grow when a ride breaks down, so that visitors and staff know where its guests go."""
+    ws.prepare(spark)
+    return spillover.breakdown_spillover(_log(spark, tables_dir), _polls(spark, tables_dir))
+
+
+def show_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The performances of every show on each local day, as last announced."""
+    ws.prepare(spark)
+    return performances.show_schedule(_polls(spark, tables_dir))
+
+
 def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take in the landed polls and renew the summary of every local day that they touch."""
     ws.prepare(spark)

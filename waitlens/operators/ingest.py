@@ -27,7 +27,9 @@ unique increasing poll_id below 2**43 and fewer than 2**20 items per poll.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.functions import payload as pf
@@ -50,8 +52,8 @@ def _size(arr):
     return F.when(arr.isNotNull(), F.size(arr))
 
 
-def decode(polls: DataFrame) -> DataFrame:
-    """Per landed row: parse flags, item count, outcome reason and compact kept items.
+def decode(polls: DataFrame, more: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """Per landed row: parse flags, item count, outcome reason and compact kept items, with ``more`` fields by name.
 
     Each step is its own projection, so the body is parsed once and the kept
     items are filtered once however many checks read them.
@@ -78,7 +80,8 @@ def decode(polls: DataFrame) -> DataFrame:
             pf.text(s["item"], "id").alias("entity_id"),
             pf.text(s["item"], "name").alias("entity_name"),
             pf.standby_wait(s["item"]).alias("wait_minutes"),
-            pf.item_status(s["item"]).alias("status"))).alias("_compact"))
+            pf.item_status(s["item"]).alias("status"),
+            *[read(s["item"]).alias(name) for name, read in (more or {}).items()])).alias("_compact"))
     reason = (F.when(~F.col("has_body"), F.lit("fetch_failed"))
               .when(~F.col("is_json"), F.lit("not_json"))
               .when(F.col("_bad_live"), F.lit("live_data_null"))
@@ -91,9 +94,12 @@ def decode(polls: DataFrame) -> DataFrame:
         "*", F.when(F.col("reason").isNull(), F.col("_compact")).alias("items")).drop("_compact")
 
 
-def poll_outcomes(polls: DataFrame) -> DataFrame:
-    """One row per distinct poll_id, from its first landed copy, plus delivery facts."""
-    d = decode(polls)
+def poll_outcomes(polls: DataFrame, more: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """One row per distinct poll_id, from its first landed copy, plus delivery facts.
+
+    ``more`` names further fields of the kept items and how to read each from an item.
+    """
+    d = decode(polls, more)
     first = F.struct("feed_id", "received_at", "http_status", "has_body", "is_json", "_n_items", "reason", "items")
     per_poll = d.groupBy("poll_id").agg(
         F.min_by(first, F.col("landed_at")).alias("p"),
