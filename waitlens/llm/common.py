@@ -54,7 +54,9 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 def gather_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions start, start + 1, ... of every range, one range after the other."""
     before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()), dtype=np.int64)
+    places = np.repeat(starts - before, lengths)
+    places += np.arange(len(places), dtype=places.dtype)
+    return places
 
 
 def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -104,9 +104,10 @@ def write_token_files(docs: DataFrame, doc_id: Column, text: Column, tokenizer:
             ids, sizes = encoder(tokenizer, False).encode(batch.column("text"))
             sizes = sizes + 1
             ends = np.cumsum(sizes)
-            closed = np.zeros(int(ends[-1]), np.uint32)
-            closed[ends - 1] = end_id
-            closed[np.delete(np.arange(len(closed)), ends - 1)] = ids
+            closed, inside = np.full(int(ends[-1]), end_id, np.uint32), np.ones(int(ends[-1]), bool)
+            inside[ends - 1] = False
+            closed[inside] = ids
+            del ids, inside
             first = 0
             while first < len(sizes):
                 begin = int(ends[first] - sizes[first])
