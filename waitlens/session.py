@@ -20,8 +20,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.files.maxPartitionBytes": "8m",
 }
 
+#: Spark's own size of a scan task.  A logged row takes 3 bytes in a file but about 200 in memory, so such a task would sort and group on disk.
+DEFAULT_SCAN_BYTES = 128 << 20
+
 
 def build_session(master: str | None = None, app_name: str = "waitlens", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
@@ -34,14 +38,16 @@ def build_session(master: str | None = None, app_name: str = "waitlens", conf: d
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, and let feed responses repeat a key.
+    """Pin the session time zone to UTC, let feed responses repeat a key, and keep scan tasks small enough for memory.
 
     waitlens' own expressions do not depend on it; the pin keeps anything a
     caller adds on top consistent.  Partition overwrites are requested per write,
-    so the session's overwrite mode is left alone.
+    so the session's overwrite mode is left alone, and so is a size of scan tasks that the caller has chosen.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if spark.conf.get("spark.sql.files.maxPartitionBytes") == f"{DEFAULT_SCAN_BYTES}b":
+        spark.conf.set("spark.sql.files.maxPartitionBytes", RECOMMENDED_CONF["spark.sql.files.maxPartitionBytes"])
     return spark
 
 
