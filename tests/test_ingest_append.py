@@ -92,3 +92,20 @@ def test_poll_number_without_row_key_is_an_error(spark):
     outcomes = ingest.poll_outcomes(spark.createDataFrame([poll(1 << 43, 0, 5)], ENVELOPE_SCHEMA))
     with pytest.raises(Exception, match="no row key"):
         ingest.observations_from(outcomes).select(F.max("obs_id")).collect()
+
+
+def test_small_batch_takes_few_tasks_whatever_the_shuffle_partitions(spark, tmp_path):
+    prepare(spark)
+    before, tracker = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.statusTracker()
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.sparkContext.setJobGroup("small batch", "small batch")
+    try:
+        dates = store.ingest_polls(spark, spark.createDataFrame([poll(1, 0, 5)], ENVELOPE_SCHEMA), str(tmp_path / "polls"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("small batch") for stage in tracker.getJobInfo(job).stageIds]
+    # Stages whose output was there already are listed without having run.
+    assert max(stage.numCompletedTasks for stage in stages if stage) < 64
+    assert dates == [dt.date(2024, 1, 15)]
+    assert sorted(f.name for f in (tmp_path / "polls").iterdir()) == ["log", "poll_counts", "rejected"]

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waitlens.functions import time as tf
-from waitlens.plans.store import INGESTED_SCHEMA, ingest_polls, values_of
+from waitlens.plans.store import INGESTED_SCHEMA, ingest_polls
 from waitlens.sources.loads import LOAD, read_in_parts
 from waitlens.sources.polls import stream_polls
 
@@ -39,8 +38,7 @@ def start_batches(rows: DataFrame, take: Callable[[DataFrame, int], None], check
 def take_in(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     """Ingest a micro-batch of landed polls; returns the observations that it added to ``out_dir/log``."""
     spark, load = batch.sparkSession, load_name(batch, batch_id)
-    ingest_polls(spark, batch, out_dir, load)
-    dates = values_of(batch, tf.date_of("received_at"))
+    dates = ingest_polls(spark, batch, out_dir, load)
     return read_in_parts(spark, f"{out_dir}/log", INGESTED_SCHEMA, "obs_date", dates).where(F.col(LOAD) == load).drop(LOAD)
 
 

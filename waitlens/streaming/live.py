@@ -8,6 +8,7 @@ Polls may land in any order and more than once; the stored results end up the sa
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from waitlens.operators.enrich import with_local_time
 from waitlens.operators.ingest import POLL_OUTCOMES_CTE
 from waitlens.plans import board, heatmap, kept, timetable
 from waitlens.plans.store import INGESTED_SCHEMA, values_of, write_partitioned
+from waitlens.session import run_together
 from waitlens.sources.dims import bounded_broadcast
 from waitlens.sources.loads import publish, publish_in_parts, read_in_parts
 from waitlens.sources.log import read_or_empty
@@ -37,16 +39,17 @@ TIMETABLE_SCHEMA = T.StructType([
 
 
 def renew_reports(spark: SparkSession, out_dir: str, labels: DataFrame, days: list[dt.date]) -> None:
-    """Write timetable, heatmap and summary of some local days anew, from the kept slots of those days only."""
-    parts = kept.read_parts(spark, out_dir, kept.SLOTS).where(F.col("local_date").isin(days))
-    slots = kept.SLOTS.merge(parts).persist()
-    try:
-        for name, report in (("timetable", timetable.timetable_of(kept.slot_means(slots, labels))),
-                             ("heatmap", heatmap.heatmap_of(kept.hourly_means(slots, labels, "local_date"))),
-                             ("summary", kept.label_stats(slots, labels, "local_date"))):
-            write_partitioned(report, f"{out_dir}/reports/{name}", "local_date")
-    finally:
-        slots.unpersist()
+    """Write the board, and timetable, heatmap and summary of some local days, anew from kept tables; no other day's slots are read.
+
+    Each report sums the parts of its slots by itself, so they need not be merged and held first.
+    """
+    slots = kept.read_parts(spark, out_dir, kept.SLOTS).where(F.col("local_date").isin(days))
+    reports = {"timetable": timetable.timetable_of(kept.slot_means(slots, labels)),
+               "heatmap": heatmap.heatmap_of(kept.hourly_means(slots, labels, "local_date")),
+               "summary": kept.label_stats(slots, labels, "local_date")}
+    open_now = board.board_from_snapshot(kept.snapshot_rows(kept.read_parts(spark, out_dir, kept.NEWEST)), labels)
+    run_together(spark, lambda: open_now.write.mode("overwrite").parquet(f"{out_dir}/reports/board"),
+                 *[partial(write_partitioned, report, f"{out_dir}/reports/{name}", "local_date") for name, report in reports.items()])
 
 
 def start_live_reports(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, older: DataFrame, labels: DataFrame,
@@ -59,14 +62,11 @@ def start_live_reports(spark: SparkSession, landing_dir: str, out_dir: str, chec
     kept.keep(older, out_dir, HISTORY, tables)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         added = take_in(batch, batch_id, out_dir)
         kept.keep(added, out_dir, load_name(batch, batch_id), tables)
         days = values_of(added, tf.local_date("observed_at"))
         if days:
-            renew_reports(session, out_dir, labels, days)
-            open_now = board.board_from_snapshot(kept.snapshot_rows(kept.read_parts(session, out_dir, kept.NEWEST)), labels)
-            open_now.write.mode("overwrite").parquet(f"{out_dir}/reports/board")
+            renew_reports(batch.sparkSession, out_dir, labels, days)
 
     return start_batches(stream_polls(spark, landing_dir, max_files_per_trigger), refresh, f"{checkpoint_dir}/live_reports", available_now, trigger)
 
