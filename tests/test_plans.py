@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scan, batch reports stay in the JVM, the snapshot limits map-side."""
+"""Physical plans: filters reach the scan, batch reports stay in the JVM, the snapshot never sorts or shuffles the log."""
 
 from __future__ import annotations
 
@@ -21,7 +21,11 @@ def test_period_scan_pushes_time_bounds(spark):
 def test_snapshot_limits_groups_before_shuffle(spark):
     df = jobs.latest_snapshot(spark, tables_dir("sf0.001"))
     df.collect()
-    assert "WindowGroupLimit" in plan_of(df)
+    plan = plan_of(df).split("== Initial Plan ==")[0]
+    above_join, below_join = plan.split("BroadcastHashJoin", 1)
+    assert "LeftSemi" in below_join.split("\n")[0] and "BroadcastExchange" in below_join
+    log_side = below_join.split("BroadcastQueryStage")[0]
+    assert "Scan parquet" in log_side and "Sort" not in log_side and "Exchange" not in log_side
 
 
 def test_reports_use_no_python(spark):

@@ -1,15 +1,14 @@
 """Newest observation per ride and first/last sightings.
 
 The snapshot keeps *every* row at a ride's newest time (ties and repeated
-readings included) and rides that left the feed long ago.  It is written as a
-``rank() == 1`` filter, which Spark plans as a per-partition group limit before
-the shuffle: each task forwards only its newest rows per ride, so even a ride
-holding a third of the log sends a handful of rows across the network.
+readings included) and rides that left the feed long ago.  Each ride's newest time
+is found first and then looked up in a second scan, so no task sorts the log,
+and even a ride holding a third of it sends a handful of rows across the network.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.operators.enrich import TYPED_LOG_CTE, ranked
@@ -17,8 +16,9 @@ from waitlens.operators.enrich import TYPED_LOG_CTE, ranked
 
 def latest_rows(log: DataFrame) -> DataFrame:
     """All rows at each entity's largest observed_at (no status test, ties kept)."""
-    w = Window.partitionBy("entity_id").orderBy(F.col("observed_at").desc())
-    return log.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    newest = log.groupBy(F.col("entity_id").alias("_id")).agg(F.max("observed_at").alias("_newest"))
+    at_newest = F.col("entity_id").eqNullSafe(F.col("_id")) & F.col("observed_at").eqNullSafe(F.col("_newest"))
+    return log.join(F.broadcast(newest), at_newest, "left_semi")
 
 
 def latest_snapshot(log: DataFrame) -> DataFrame:
