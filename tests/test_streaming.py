@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
+import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -50,6 +53,17 @@ def test_kept_tables_equal_batch_after_restarts(spark, scratch):
     assert normalise(kept.read_kept(spark, f"{work}/kept", kept.DAYS).select(*days.columns).collect()) == normalise(days.collect())
 
 
+def test_files_much_older_than_others_still_count(spark, scratch):
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    for part, age in ((F.col("obs_id") > 6, 0), (F.col("obs_id") <= 6, 30 * 86_400)):
+        known = set(glob.glob(f"{landing}/*.parquet"))
+        _land(fx.stored(spark), landing, [part])
+        for file in set(glob.glob(f"{landing}/*.parquet")) - known:
+            os.utime(file, (time.time() - age,) * 2)
+        _drain([start_keeping(spark, landing, f"{work}/kept", f"{work}/ck", (kept.DAYS,), available_now=True)])
+    assert kept.read_kept(spark, f"{work}/kept", kept.DAYS).agg(F.sum("rows")).first()[0] == 12
+
+
 def test_replayed_batch_completes_what_a_stop_left_out(spark, scratch):
     log, root = fx.log(spark), f"{scratch}/kept"
     kept.keep(log, root, "query-0", [kept.DAYS])

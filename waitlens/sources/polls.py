@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: A file counts as landed however old it is beside newer ones; by default, streams pass over those more than a week older.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
     T.StructField("feed_id", T.StringType()),
@@ -36,7 +39,7 @@ def read_polls_json(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_polls(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed responses read as a stream from a folder of Parquet files."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -13,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waitlens.plans.kept import Kept, keep
 from waitlens.sources.log import STORED_LOG_SCHEMA, typed_log
+from waitlens.sources.polls import ANY_AGE
 from waitlens.streaming.ingest import POLL_INTERVAL, load_name, start_batches
 
 
 def start_keeping(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str, tables: Sequence[Kept], available_now: bool = False,
                   trigger: str = POLL_INTERVAL, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``tables`` below ``root`` current from stored-log files landing in ``source_dir``."""
-    reader = spark.readStream.schema(STORED_LOG_SCHEMA)
+    reader = spark.readStream.schema(STORED_LOG_SCHEMA).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
