@@ -10,6 +10,7 @@ from waitlens import jobs
 from waitlens.operators import aggregates as agg
 from waitlens.operators.enrich import labelled_readings
 from waitlens.plans import store
+from waitlens.sources.loads import publish_in_parts
 
 
 def test_create_twice_keeps_rows_and_append_keeps_repeats(spark, tmp_path):
@@ -56,3 +57,17 @@ def test_outliers_and_clean_log_hold_every_row_once(spark, data_root, tmp_path):
     every = jobs.typed_scan(spark, f"{data_root}/sf0.01").select("obs_id")
     together = kept.union(outliers.select("obs_id"))
     assert together.count() == every.count() and together.exceptAll(every).isEmpty()
+
+
+def test_known_polls_are_looked_up_in_few_tasks(spark, tmp_path):
+    counts = spark.range(60).select(F.col("id").alias("poll_id"), (F.col("id") % 30).alias(store.POLL_PART))
+    polls, path = spark.range(50, 70).withColumnRenamed("id", "poll_id"), str(tmp_path / "counts")
+
+    def fresh():
+        return store.without_held(polls, path, "now", store.POLL_PART, range(30))
+
+    assert "Join" not in fresh()._jdf.queryExecution().optimizedPlan().toString() and fresh().count() == 20
+    for load in ("a", "b"):
+        publish_in_parts(counts, path, load, store.POLL_PART)
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in fresh()._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.poll_id for r in fresh().collect()) == [*range(60, 70)]

@@ -169,9 +169,13 @@ def values_of(rows: DataFrame, value: Column) -> list:
 
 
 def without_held(rows: DataFrame, path: str, load: str, column: str, values: list) -> DataFrame:
-    """``rows`` without the polls that other loads have stored already, looked up in the given parts only."""
-    schema = T.StructType([T.StructField("poll_id", T.LongType())])
-    held = read_in_parts(rows.sparkSession, path, schema, column, values).where(F.col(LOAD) != load).select("poll_id").distinct()
+    """``rows`` without the polls that other loads have stored already, looked up in the given parts only.
+
+    Parts and loads make many small files, so each task reads its share of them all.
+    """
+    spark, schema = rows.sparkSession, T.StructType([T.StructField("poll_id", T.LongType())])
+    held = read_in_parts(spark, path, schema, column, values).where(F.col(LOAD) != load).select("poll_id")
+    held = held.coalesce(spark.sparkContext.defaultParallelism).distinct()
     return rows.join(held, "poll_id", "left_anti").select(*rows.columns)
 
 

@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from waitlens.sources.log import read_or_empty
+from waitlens.sources.log import no_rows, read_or_empty
 
 LOAD = "load"
 
@@ -97,5 +97,5 @@ def read_in_parts(spark: SparkSession, table_dir: str, schema: T.StructType, col
     folder, wanted = Folder(spark, table_dir), with_load(schema)
     held = [f"{folder.path}/{part}" for part in (f"{column}={value}" for value in sorted(set(values))) if folder.has(part)]
     if not held:
-        return spark.createDataFrame([], wanted)
+        return no_rows(spark, wanted)
     return spark.read.schema(wanted).option("basePath", folder.path).parquet(*held).select(*wanted.fieldNames())

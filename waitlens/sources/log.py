@@ -68,12 +68,17 @@ def typed_log(stored: DataFrame) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame that the planner knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet rows at ``path``; empty when nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
 
 
 def restrict_stored_period(stored: DataFrame, start: dt.datetime | None = None,
