@@ -41,3 +41,9 @@ def test_scan_reads_only_needed_columns(spark):
     plan = plan_of(df)
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "attraction_name" not in read_schema and "wait_minutes" not in read_schema
+
+
+def test_boards_of_selections_never_sort_the_log(spark):
+    df = jobs.watch_list_board(spark, tables_dir("sf0.001"))
+    df.collect()
+    assert "WindowGroupLimit" not in plan_of(df)
