@@ -141,3 +141,14 @@ def test_waits_of_any_kind(spark):
              '""': None, "1e2": 100, "99999999999": None, "[5]": None, '"NaN"': None}
     rows = spark.createDataFrame([(w, '{"queue": {"STANDBY": {"waitTime": %s}}}' % w) for w in waits], "wait string, item string")
     assert {r.wait: r.got for r in rows.select("wait", pf.standby_wait(F.parse_json("item")).alias("got")).collect()} == waits
+
+
+def test_elements_that_are_no_objects_are_passed_over(spark):
+    obs, reasons = run(spark, [json.dumps({"liveData": ["text", 5, None, [item()], item()]})])
+    assert [(r.item_pos, r.wait_minutes) for r in obs[1]] == [(4, 10)] and reasons[1] is None
+
+
+def test_documents_are_not_copied_to_read_their_items(spark):
+    polls = spark.createDataFrame([(1, "feed", RECEIVED, RECEIVED, 200, body(item()))], ENVELOPE_SCHEMA)
+    plan = ingest.decode(polls)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in plan and "$[0], VariantType" not in plan

@@ -42,9 +42,6 @@ ITEM_POS_BITS = 20
 REJECT_REASONS = ("fetch_failed", "not_json", "live_data_null", "missing_field", "status_null")
 EMPTY_REASON = "empty"
 
-def _kept_item(item):
-    return pf.is_observed_type(item)
-
 
 def _size(arr):
     """Array length, NULL for a NULL array whatever the legacy size setting."""
@@ -58,29 +55,23 @@ def decode(polls: DataFrame, more: Mapping[str, Callable[[Column], Column]] | No
     Each step is its own projection, so the body is parsed once and the kept
     items are filtered once however many checks read them.
     """
-    parsed = polls.select("poll_id", "feed_id", "received_at", "landed_at", "http_status",
-                          F.col("body").isNotNull().alias("has_body"), pf.parse_body("body").alias("_v"))
-    listed = parsed.select("poll_id", "feed_id", "received_at", "landed_at", "http_status", "has_body",
-                           F.col("_v").isNotNull().alias("is_json"),
-                           pf.field("_v", "liveData").alias("_live"), pf.live_data("_v").alias("_items"))
-    kept = listed.select(
-        "*", F.filter(F.transform("_items", lambda x, i: F.struct(i.alias("pos"), x.alias("item"))),
-                      lambda s: _kept_item(s["item"])).alias("_kept"))
+    listed = pf.with_live_data(polls, "poll_id", "feed_id", "received_at", "landed_at", "http_status",
+                               F.col("body").isNotNull().alias("has_body")).withColumnRenamed("_is_json", "is_json")
+    # Each item is read once, into a struct; the item itself goes along only for further fields.
+    found = F.transform("_items", lambda x, i: F.struct(i.alias("pos"), pf.item_fields(x).alias("has"), *([x.alias("item")] if more else [])))
+    kept = listed.select("*", F.filter(found, lambda s: pf.is_observed_type(s["has"])).alias("_kept"))
     checked = kept.select(
-        "poll_id", "feed_id", "received_at", "landed_at", "http_status", "has_body", "is_json",
-        (F.col("_live").isNotNull() & (F.is_variant_null("_live") | F.col("_items").isNull())).alias("_bad_live"),
+        "poll_id", "feed_id", "received_at", "landed_at", "http_status", "has_body", "is_json", "_bad_live",
         _size("_items").alias("_n_items"),
         F.coalesce(_size("_kept"), F.lit(0)).alias("_n_kept"),
-        F.coalesce(F.exists("_kept", lambda s: pf.is_absent_or_null(s["item"], "id")
-                            | pf.is_absent_or_null(s["item"], "name")), F.lit(False)).alias("_broken"),
-        F.coalesce(F.exists("_kept", lambda s: pf.is_json_null(s["item"], "status")), F.lit(False))
-        .alias("_null_status"),
+        F.coalesce(F.exists("_kept", lambda s: s["has"]["id"].isNull() | s["has"]["name"].isNull()), F.lit(False)).alias("_broken"),
+        F.coalesce(F.exists("_kept", lambda s: F.is_variant_null(s["has"]["status"])), F.lit(False)).alias("_null_status"),
         F.transform("_kept", lambda s: F.struct(
             s["pos"].alias("item_pos"),
-            pf.text(s["item"], "id").alias("entity_id"),
-            pf.text(s["item"], "name").alias("entity_name"),
-            pf.standby_wait(s["item"]).alias("wait_minutes"),
-            pf.item_status(s["item"]).alias("status"),
+            s["has"]["id"].alias("entity_id"),
+            s["has"]["name"].alias("entity_name"),
+            pf.whole_minutes(pf.text(s["has"]["queue"], "STANDBY.waitTime")).alias("wait_minutes"),
+            pf.status_text(s["has"]["status"]).alias("status"),
             *[read(s["item"]).alias(name) for name, read in (more or {}).items()])).alias("_compact"))
     reason = (F.when(~F.col("has_body"), F.lit("fetch_failed"))
               .when(~F.col("is_json"), F.lit("not_json"))
@@ -122,8 +113,7 @@ def payload_source(polls: DataFrame) -> DataFrame:
 
 def payload_items(polls: DataFrame) -> DataFrame:
     """Every item of every decodable poll (any entityType), with the fields the collector reads."""
-    v = pf.parse_body("body")
-    d = polls.select("poll_id", "landed_at", pf.live_data(v).alias("_items"))
+    d = pf.with_live_data(polls, "poll_id", "landed_at").select("poll_id", "landed_at", "_items")
     audit = F.transform("_items", lambda x, i: F.struct(
         i.alias("item_pos"),
         pf.text(x, "id").alias("entity_id"),
