@@ -23,11 +23,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
-#: Spark's own size of a scan task.  A logged row takes 3 bytes in a file but about 200 in memory, so such a task would sort and group on disk.
-DEFAULT_SCAN_BYTES = 128 << 20
+#: Spark's own sizes of scan tasks: the most bytes of one, and what each further file counts beside its bytes.
+#: A logged row takes 3 bytes in a file but about 200 in memory, so a task of that size would sort and group on disk.
+DEFAULT_SCAN_SIZES = {"spark.sql.files.maxPartitionBytes": 128 << 20, "spark.sql.files.openCostInBytes": 4 << 20}
 
 
 def build_session(master: str | None = None, app_name: str = "waitlens", conf: dict | None = None) -> SparkSession:
@@ -45,12 +47,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     waitlens' own expressions do not depend on it; the pin keeps anything a
     caller adds on top consistent.  Partition overwrites are requested per write,
-    so the session's overwrite mode is left alone, and so is a size of scan tasks that the caller has chosen.
+    so the session's overwrite mode is left alone, and so are sizes of scan tasks that the caller has chosen.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    if spark.conf.get("spark.sql.files.maxPartitionBytes") == f"{DEFAULT_SCAN_BYTES}b":
-        spark.conf.set("spark.sql.files.maxPartitionBytes", RECOMMENDED_CONF["spark.sql.files.maxPartitionBytes"])
+    for key, size in DEFAULT_SCAN_SIZES.items():
+        if spark.conf.get(key) == f"{size}b":
+            spark.conf.set(key, RECOMMENDED_CONF[key])
     return spark
 
 
