@@ -47,3 +47,11 @@ def test_boards_of_selections_never_sort_the_log(spark):
     df = jobs.watch_list_board(spark, tables_dir("sf0.001"))
     df.collect()
     assert "WindowGroupLimit" not in plan_of(df)
+
+
+def test_downtime_sorts_the_log_once(spark):
+    df = jobs.downtime_episodes(spark, tables_dir("sf0.001"))
+    df.collect()
+    plan = plan_of(df).split("== Initial Plan ==")[0]
+    log_shuffle = plan.split("Scan parquet")[0].rsplit("[plan_id=", 1)[1].split("]")[0]
+    assert plan.count(f"[plan_id={log_shuffle}]") == 1
