@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 import fixtures as fx
@@ -9,8 +11,11 @@ from oracle import normalise
 from waitlens import jobs
 from waitlens.operators import aggregates as agg
 from waitlens.operators.enrich import labelled_readings
+from waitlens.operators.ingest import poll_outcomes
 from waitlens.plans import store
 from waitlens.sources.loads import publish_in_parts
+from waitlens.sources.log import OBSERVATION_SCHEMA, no_rows
+from waitlens.sources.polls import ENVELOPE_SCHEMA
 
 
 def test_create_twice_keeps_rows_and_append_keeps_repeats(spark, tmp_path):
@@ -26,6 +31,35 @@ def test_create_twice_keeps_rows_and_append_keeps_repeats(spark, tmp_path):
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def appended_keys(spark, table, location, typed):
+    """Keys of the rows of one made-up poll, appended after ``typed``."""
+    body = '{"liveData": [{"id": "a", "name": "A", "entityType": "ATTRACTION", "status": "DOWN"}]}'
+    polls = spark.createDataFrame([(0, "f", dt.datetime(2024, 1, 20), dt.datetime(2024, 1, 20), 200, body)], ENVELOPE_SCHEMA)
+    combined = store.append_polls_to_log(spark, typed, poll_outcomes(polls), table, location)
+    return sorted(r.obs_id for r in combined.where("source = 'poll'").collect())
+
+
+def test_poll_rows_get_keys_above_all_stored_ones(spark, tmp_path):
+    table, location, log = "obs_log_test_keys", str(tmp_path / "log"), fx.log(spark)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    top = log.agg(F.max("obs_id")).first()[0]
+    assert appended_keys(spark, table, location, log.limit(0)) == [0]
+    assert appended_keys(spark, table, location, log) == [0, top + 1]
+    assert appended_keys(spark, table, location, log.where("obs_id = 1")) == [0, top + 1, top + 2]
+    assert appended_keys(spark, table, location, no_rows(spark, OBSERVATION_SCHEMA)) == [0, top + 1, top + 2, top + 3]
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_loaded_rows_are_not_read_again_for_their_largest_key(spark, tmp_path, monkeypatch):
+    table, held = "obs_log_test_read", []
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    aggregate = type(fx.log(spark)).agg
+    monkeypatch.setattr(type(fx.log(spark)), "agg", lambda rows, *of: held.append(rows.count()) or aggregate(rows, *of))
+    assert appended_keys(spark, table, str(tmp_path / "log"), fx.log(spark))
+    assert sum(held) == 0
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def test_rerun_replaces_only_covered_days(spark, tmp_path):
     out_dir = str(tmp_path / "reports")
     readings = labelled_readings(fx.log(spark), fx.no_labels(spark))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,12 +89,14 @@ def append_polls_to_log(spark: SparkSession, typed: DataFrame, outcomes: DataFra
     """Load the stored log, then append the rows ingested from polls with ids above every stored id.
 
     Poll rows keep the ingestion order of their keys, shifted past the largest
-    stored obs_id so the combined table has unique keys.
+    stored obs_id so the combined table has unique keys.  The largest key of the loaded rows
+    is noted while they are written, so only rows that the table held before are read for it.
     """
     create_log_table(spark, table, location)
-    append_to_log(spark, typed, table, "log")
-    top = spark.table(table).agg(F.max("obs_id")).first()[0]
-    base = (top + 1) if top is not None else 0
+    held = spark.table(table).agg(F.max("obs_id")).first()[0]
+    loaded = Observation()
+    append_to_log(spark, typed.observe(loaded, F.max("obs_id").alias("top")), table, "log")
+    base = max((top for top in (held, loaded.get.get("top")) if top is not None), default=-1) + 1
     polled = observations_from(outcomes).withColumn("obs_id", F.col("obs_id") + F.lit(base))
     append_to_log(spark, polled.select(*OBSERVATION_COLUMNS[:-1]), table, "poll")
     return read_log_table(spark, table)
